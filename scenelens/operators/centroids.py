@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.functions import vectors as V
+from scenelens.session import ship_package
 
 # Largest number of classes a centroid model may hold.
 MAX_CLASSES = 100_000
@@ -77,6 +78,7 @@ class CentroidModel:
         """struct(predicted_label, distance): least rounded squared distance,
         ties to the smaller label."""
         labels, matrix = list(self.labels), self.matrix
+        ship_package()
 
         @F.pandas_udf(
             T.StructType(
@@ -106,6 +108,7 @@ class CentroidModel:
         """array<double>: cosine to each centroid, in :meth:`label_array` order."""
         matrix = self.matrix
         c_norm = np.maximum(np.linalg.norm(matrix, axis=1), eps)
+        ship_package()
 
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def _cosines(vectors: pd.Series) -> pd.Series:
@@ -129,6 +132,7 @@ def centroid_comparison(model: CentroidModel, vec_col: str = "embedding",
     labels, matrix = list(model.labels), model.matrix
     c_norm = np.maximum(np.linalg.norm(matrix, axis=1), eps)
     position = {label: i for i, label in enumerate(labels)}
+    ship_package()
 
     @F.pandas_udf(
         T.StructType(

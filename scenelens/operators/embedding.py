@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.functions import pixels as P
+from scenelens.session import ship_package
 
 
 class QuadrantMeans:
@@ -84,6 +85,7 @@ def embed(image: Column, model=None, batch_size: int = 32) -> Column:
 
     Images of equal size are batched together, at most `batch_size` at a time.
     """
+    ship_package()
     model = model if model is not None else QuadrantMeans()
     input_size = model.input_size
 
@@ -110,6 +112,7 @@ def embed(image: Column, model=None, batch_size: int = 32) -> Column:
 
 def tensor(image: Column) -> Column:
     """array<double>: the normalised channel-first tensor, no resize."""
+    ship_package()
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _tensor_udf(images: pd.DataFrame) -> pd.Series:
@@ -136,6 +139,7 @@ RESIZED = T.StructType(
 
 def resize(image: Column, height: int = 224, width: int = 224) -> Column:
     """Bilinear resize of an image-row column to height x width, as RGB bytes."""
+    ship_package()
 
     @F.pandas_udf(RESIZED)
     def _resize(images: pd.DataFrame) -> pd.DataFrame:

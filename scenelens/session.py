@@ -28,3 +28,38 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of `job` below the shared folder."""
     return posixpath.join(shared_dir(spark), "scenelens", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable on Python workers (once per application).
+
+    Arrow-batched steps run our functions in Python workers on every
+    executor; when the package is not installed there, a zip of it is added
+    with `addPyFile`, as `--py-files` would.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    import scenelens
+
+    root = os.path.dirname(os.path.abspath(scenelens.__file__))
+    fd, archive = tempfile.mkstemp(prefix="scenelens-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.functions import npz
+from scenelens.session import ship_package
 
 EMBEDDING_WIDTH = 512
 _CHUNK_ROWS = 4096
@@ -123,6 +124,7 @@ def archive_members(archives: DataFrame) -> DataFrame:
 
     An archive that cannot be opened gives one row with status 'unreadable'.
     """
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
@@ -133,6 +135,7 @@ def archive_rows(archives: DataFrame) -> DataFrame:
     finite (no NaN or infinity), zero (all values 0). Nothing is validated
     or dropped yet; see :func:`valid_vectors` and :func:`archive_quarantine`.
     """
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInArrow(_unpack_rows, ROW_SCHEMA)
 
 
@@ -239,4 +242,5 @@ def _stats_fn(width: int):
 def archive_stats(archives: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """One row per archive from a single pass over its bytes: readable,
     members, refused (pickled) members, valid and invalid vector rows."""
+    ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInArrow(_stats_fn(width), STATS_SCHEMA)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scenelens.session import ship_package
+
 
 def is_decodable(image: str = "image") -> Column:
     """Image present, at least 1x1, one or three channels, and exactly
@@ -55,8 +57,14 @@ CHANNEL_SUMS = T.StructType(
 )
 
 
+def rgb_channel_sums(image: Column) -> Column:
+    """struct(r_sum, g_sum, b_sum, first_rgb) of a colour image-row column."""
+    ship_package()
+    return _rgb_channel_sums(image)
+
+
 @F.pandas_udf(CHANNEL_SUMS)
-def rgb_channel_sums(images: pd.DataFrame) -> pd.DataFrame:
+def _rgb_channel_sums(images: pd.DataFrame) -> pd.DataFrame:
     """Reorder BGR bytes to RGB; per channel sums and the top-left pixel."""
     out = {"r_sum": [], "g_sum": [], "b_sum": [], "first_rgb": []}
     for h, w, data in zip(images["height"], images["width"], images["data"]):

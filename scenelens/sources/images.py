@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from scenelens.functions import pixels as P
 from scenelens.functions import png
 from scenelens.operators.bounded import broadcast_if_small
+from scenelens.session import ship_package
 from scenelens.sources.tables import IMAGE_STRUCT
 
 DECODED_SCHEMA = T.StructType(
@@ -113,6 +114,7 @@ def decode_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     counts. Columns named in `keep` pass through unchanged.
     """
     keep = tuple(keep)
+    ship_package(files.sparkSession)
     schema = T.StructType(DECODED_SCHEMA.fields + [files.schema[name] for name in keep])
     return files.select("path", "length", "content", *keep).mapInArrow(_decode_fn(keep), schema)
 
