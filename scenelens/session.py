@@ -13,15 +13,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write tables, models, checkpoints and quarantines below it, so
     executors on any node can read them back and lost executors can be
-    replaced without losing state.
+    replaced without losing state. When no checkpoint folder is named, the
+    session's SQL warehouse folder (also shared storage) is used instead.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("name a shared folder for job outputs in spark.checkpoint.dir")
+        path = posixpath.join(warehouse, "scenelens-work")
     return path
 
 
