@@ -358,3 +358,26 @@ def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("other").alias("mean_other"),
         F.sum((F.col("other") > F.col("own")).cast("long")).alias("n_closer_other"),
     )
+
+
+def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 10, probes: int = 3) -> DataFrame:
+    """For every test vector, about the k training vectors of highest cosine,
+    comparing each query only with its nearest cells of training vectors."""
+    from scenelens.operators.neighbours import top_k_cosine
+
+    split = split_archive_vectors(spark, data_dir).persist()
+    queries = split.where(F.col("split") == "test").select(
+        F.col("archive").alias("query_archive"),
+        F.col("label").alias("query_label"),
+        F.col("position").alias("query_position"),
+        "embedding",
+    )
+    candidates = split.where(F.col("split") == "train").select(
+        F.col("archive").alias("match_archive"),
+        F.col("label").alias("match_label"),
+        F.col("position").alias("match_position"),
+        F.col("embedding").alias("_cv"),
+    )
+    q_keys = ["query_archive", "query_label", "query_position"]
+    c_keys = ["match_archive", "match_label", "match_position"]
+    return top_k_cosine(queries, candidates, k, q_keys, c_keys, "embedding", "_cv", exact=False, probes=probes)

@@ -275,3 +275,84 @@ def mislabel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_c.best").alias("nearest_cosine"),
         (F.col("_c.best") - F.col("_c.own")).alias("margin"),
     )
+
+
+# ------------------------------------------------------ similar images
+
+
+def similar_images_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every incoming image, the k labelled images of highest cosine (exact)."""
+    from scenelens.operators.neighbours import top_k_cosine
+
+    incoming = incoming_images(_files(spark, data_dir)).select(
+        F.col("path").alias("query_path"), EMB.embed(F.col("image")).alias("embedding")
+    )
+    labelled = _image_features(spark, data_dir).select(
+        F.col("path").alias("match_path"), F.col("label").alias("match_label"), F.col("embedding").alias("_cv")
+    )
+    return top_k_cosine(
+        incoming, labelled, k, ["query_path"], ["match_path"], "embedding", "_cv", exact=True
+    ).select("query_path", "rank", "match_path", "match_label", "cosine")
+
+
+# ------------------------------------------------- incremental refresh
+
+
+REFRESH_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+        T.StructField("embedding", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataFrame, table_dir: str,
+                     since=None, until=None, model=None) -> str:
+    """Embed labelled files modified in [since, until) and upsert them by path.
+
+    The table lives in numbered versions below `table_dir`; each run reads
+    the latest version, replaces the rows of changed paths, adds new paths,
+    writes the next version, and records its cut-off in `table_dir/runs`.
+    Returns the new version's folder.
+    """
+    changed = files
+    if since is not None:
+        changed = changed.where(F.col("modified_at") >= F.lit(since))
+    if until is not None:
+        changed = changed.where(F.col("modified_at") < F.lit(until))
+    fresh, _ = image_features(changed, class_folders, model)
+    fresh = fresh.select("path", "label", "modified_at", "embedding")
+    runs_dir = posixpath.join(table_dir, "runs")
+    try:
+        runs = spark.read.parquet(runs_dir)
+        version = runs.agg(F.max("version")).first()[0] + 1
+    except Exception:
+        version = 1
+    if version > 1:
+        current = spark.read.schema(REFRESH_SCHEMA).parquet(posixpath.join(table_dir, f"version={version - 1}"))
+        kept = current.join(fresh.select("path"), "path", "left_anti")
+        merged = kept.unionByName(fresh)
+    else:
+        merged = fresh
+    out = posixpath.join(table_dir, f"version={version}")
+    merged.write.mode("overwrite").parquet(out)
+    cutoff = until if until is not None else None
+    spark.createDataFrame(
+        [(version, since, cutoff)], "version int, since timestamp_ntz, until timestamp_ntz"
+    ).write.mode("append").parquet(runs_dir)
+    return out
+
+
+def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
+    """Build the table from files modified before the cut-off, then merge
+    the files modified at or after it."""
+    import datetime
+
+    instant = datetime.datetime.fromisoformat(cutoff)
+    table_dir = run_dir(spark, "incremental_feature_refresh")
+    files, folders = _files(spark, data_dir), _folders(spark, data_dir)
+    refresh_features(spark, files, folders, table_dir, until=instant)
+    last = refresh_features(spark, files, folders, table_dir, since=instant)
+    return spark.read.schema(REFRESH_SCHEMA).parquet(last)
