@@ -262,3 +262,98 @@ def source_frame_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_capture",
         "last_capture",
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what some of these jobs return, over the input
+# tables registered as views under their own names. Tests run them with
+# DuckDB and compare.
+
+_DISTINCT_REVIEWS_SQL = """
+reviews AS (
+    SELECT DISTINCT ON (review_id) review_id, frame_id, reviewer, label FROM frame_reviews
+),
+flagged AS (
+    SELECT r.*, lower(regexp_replace(r.label, '^\\s+|\\s+$', '', 'g')) AS norm_label,
+           coalesce(lower(regexp_replace(r.label, '^\\s+|\\s+$', '', 'g'))
+                    IN (SELECT label FROM class_folders), false) AS usable
+    FROM reviews r
+),
+label_counts AS (
+    SELECT frame_id, norm_label, count(*) AS n FROM flagged WHERE usable GROUP BY frame_id, norm_label
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY frame_id ORDER BY n DESC, norm_label) AS rk,
+           sum(n) OVER (PARTITION BY frame_id) AS total,
+           count(*) OVER (PARTITION BY frame_id) AS n_labels
+    FROM label_counts
+),
+truth AS (
+    SELECT frame_id, norm_label AS label, total AS n_reviews, n AS n_agree, n_labels > 1 AS conflict
+    FROM ranked WHERE rk = 1
+)
+"""
+
+FRAME_GROUND_TRUTH_SQL = "WITH " + _DISTINCT_REVIEWS_SQL + """
+SELECT frame_id, label, n_reviews, n_agree, conflict FROM truth
+"""
+
+REVIEWER_AGREEMENT_SQL = "WITH " + _DISTINCT_REVIEWS_SQL + """
+SELECT f.reviewer,
+       sum(CASE WHEN f.usable THEN 1 ELSE 0 END) AS n_reviews,
+       sum(CASE WHEN f.usable AND f.norm_label = t.label THEN 1 ELSE 0 END) AS n_agree,
+       sum(CASE WHEN f.usable AND f.norm_label = t.label THEN 1 ELSE 0 END)::DOUBLE
+           / sum(CASE WHEN f.usable THEN 1 ELSE 0 END) AS share,
+       sum(CASE WHEN f.usable THEN 0 ELSE 1 END) AS n_unusable
+FROM flagged f LEFT JOIN truth t ON f.frame_id = t.frame_id
+GROUP BY f.reviewer
+HAVING sum(CASE WHEN f.usable THEN 1 ELSE 0 END) > 0
+"""
+
+_FRAME_CHECKS_SQL = """
+frames AS (
+    SELECT DISTINCT ON (frame_id) * FROM video_frames
+),
+checked AS (
+    SELECT *,
+           coalesce(image IS NOT NULL AND image.height >= 1 AND image.width >= 1
+                    AND image.nChannels IN (1, 3)
+                    AND octet_length(image.data) = image.height * image.width * image.nChannels,
+                    false) AS decodable,
+           (epoch_us(received_at) - epoch_us(captured_at)) / 1e6 AS lag_seconds
+    FROM frames
+)
+"""
+
+SOURCE_FRAME_SUMMARY_SQL = "WITH " + _FRAME_CHECKS_SQL + """,
+delivered AS (SELECT source_id, count(*) AS n_rows FROM video_frames GROUP BY source_id),
+per_source AS (
+    SELECT source_id,
+           count(*) AS n_frames,
+           count(DISTINCT clip_id) AS n_clips,
+           sum(CASE WHEN decodable THEN 0 ELSE 1 END) AS n_invalid,
+           sum(CASE WHEN lag_seconds > 3600 THEN 1 ELSE 0 END) AS n_late,
+           min(captured_at) AS first_capture,
+           max(captured_at) AS last_capture
+    FROM checked GROUP BY source_id
+)
+SELECT s.source_id, s.name,
+       coalesce(d.n_rows, 0) AS n_rows,
+       coalesce(p.n_frames, 0) AS n_frames,
+       coalesce(d.n_rows, 0) - coalesce(p.n_frames, 0) AS n_repeated,
+       coalesce(p.n_clips, 0) AS n_clips,
+       coalesce(p.n_invalid, 0) AS n_invalid,
+       coalesce(p.n_late, 0) AS n_late,
+       p.first_capture, p.last_capture
+FROM video_sources s
+LEFT JOIN delivered d ON s.source_id = d.source_id
+LEFT JOIN per_source p ON s.source_id = p.source_id
+"""
+
+FRAME_STREAM_INGEST_SQL = "WITH " + _FRAME_CHECKS_SQL + """
+SELECT frame_id, source_id, clip_id, frame_no, captured_at, received_at, lag_seconds,
+       image.height AS height, image.width AS width, image.nChannels AS n_channels
+FROM checked
+WHERE decodable AND source_id IN (SELECT source_id FROM video_sources)
+"""

@@ -356,3 +356,12 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str
     refresh_features(spark, files, folders, table_dir, until=instant)
     last = refresh_features(spark, files, folders, table_dir, since=instant)
     return spark.read.schema(REFRESH_SCHEMA).parquet(last)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+LABELLED_FOLDER_SCAN_SQL = """
+SELECT f.path, regexp_extract(f.path, '/([^/]*)/[^/]*$', 1) AS folder, c.label, f.length
+FROM image_files f
+JOIN class_folders c ON regexp_extract(f.path, '/([^/]*)/[^/]*$', 1) = c.folder
+"""
