@@ -45,11 +45,16 @@ ROWS_PER_CELL = 64
 
 
 def _with_scaled(df: DataFrame, vec_col: str, out_col: str, eps: float = V.COSINE_EPS) -> DataFrame:
-    """Add v / max(|v|, eps) as `out_col` (the length is computed once per row)."""
-    return (
-        df.withColumn("_len", F.greatest(V.norm(vec_col), F.lit(eps)))
-        .withColumn(out_col, F.transform(F.col(vec_col), lambda x: x.cast("double") / F.col("_len")))
-        .drop("_len")
+    """Add v / max(|v|, eps) as `out_col`.
+
+    The length enters the element-wise division as a repeated array, so it
+    is computed once per row rather than once per element (a lambda that
+    referred to it directly would have the length inlined into its body).
+    """
+    length = F.greatest(V.norm(vec_col), F.lit(eps))
+    lengths = F.array_repeat(length, F.size(vec_col))
+    return df.withColumn(
+        out_col, F.zip_with(F.col(vec_col), lengths, lambda x, n: x.cast("double") / n)
     )
 
 
