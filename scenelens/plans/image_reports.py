@@ -365,3 +365,37 @@ SELECT f.path, regexp_extract(f.path, '/([^/]*)/[^/]*$', 1) AS folder, c.label,
 FROM image_files f
 JOIN class_folders c ON regexp_extract(f.path, '/([^/]*)/[^/]*$', 1) = c.folder
 """
+
+
+# ------------------------------------------------------- duplicate files
+
+
+def duplicate_files(files: DataFrame, class_folders: DataFrame) -> DataFrame:
+    """Non-empty files whose bytes equal another file's, with the copies' labels.
+
+    One row per such path: path, digest (SHA-256 of the content), folder,
+    label (null outside class folders), n_copies (paths with that content),
+    n_labels (distinct labels among them) and conflict (copies filed under
+    more than one class). Copies are counted with a partial aggregation per
+    digest and joined back; a digest shared by very many files is split by
+    adaptive skew handling instead of landing whole in one task.
+    """
+    folders = class_folders.select(F.col("folder").alias("_folder"), "label")
+    hashed = (
+        files.where(F.col("length") > 0)
+        .select("path", F.sha2(F.col("content"), 256).alias("digest"))
+        .withColumn("folder", I.folder_of("path"))
+        .join(F.broadcast(folders), F.col("folder") == F.col("_folder"), "left")
+        .drop("_folder")
+    )
+    groups = hashed.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.countDistinct("label").alias("n_labels")
+    ).where(F.col("n_copies") > 1)
+    return hashed.join(groups, "digest").select(
+        "path", "digest", "folder", "label", "n_copies", "n_labels",
+        (F.col("n_labels") > 1).alias("conflict"),
+    )
+
+
+def duplicate_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duplicate_files(_files(spark, data_dir), _folders(spark, data_dir))

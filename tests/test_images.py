@@ -103,3 +103,30 @@ def test_image_jobs_on_odd_tables(spark, odd):
     files = spark.read.parquet(os.path.join(odd, "image_files.parquet")).select("path")
     assert decode.join(quarantine, "path").count() == 0
     assert decode.union(quarantine).distinct().count() == files.distinct().count()
+
+
+def test_duplicate_files_brute_force(spark, sf001):
+    import hashlib
+    from collections import defaultdict
+
+    import pyarrow.parquet as pq
+
+    files = pq.read_table(os.path.join(sf001, "image_files.parquet")).to_pylist()
+    folders = {r["folder"]: r["label"] for r in pq.read_table(os.path.join(sf001, "class_folders.parquet")).to_pylist()}
+    groups = defaultdict(list)
+    for f in files:
+        if f["length"] > 0:
+            folder = f["path"].rsplit("/", 2)[-2]
+            groups[hashlib.sha256(f["content"]).hexdigest()].append((f["path"], folders.get(folder)))
+    expected = {}
+    for digest, members in groups.items():
+        if len(members) > 1:
+            labels = {label for _, label in members if label is not None}
+            for path, label in members:
+                expected[path] = (digest, label, len(members), len(labels), len(labels) > 1)
+    got = {
+        r.path: (r.digest, r.label, r.n_copies, r.n_labels, r.conflict)
+        for r in image_reports.duplicate_image_files(spark, sf001).collect()
+    }
+    assert got == expected
+    assert expected
