@@ -141,3 +141,24 @@ def vector_roundtrip(df: DataFrame, vec_col: str = "embedding") -> DataFrame:
         V.norm("_back").alias("norm"),
         (F.col("_back") == F.col(vec_col)).alias("same"),
     )
+
+
+def random_split(df: DataFrame, weights=(0.7, 0.3), seed: int = DEFAULT_SEED) -> DataFrame:
+    """Spark's seeded `randomSplit`, tagged 'train' / 'test'.
+
+    Its assignment depends on partitioning and row order as well as the
+    seed; :func:`with_split` does not and is the default.
+    """
+    train, test = df.randomSplit(list(weights), seed)
+    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+
+
+def union_collections(*collections: DataFrame) -> DataFrame:
+    """One data set from several per-class collections; duplicates are kept
+    and columns are matched by name."""
+    if not collections:
+        raise ValueError("nothing to union")
+    out = collections[0]
+    for more in collections[1:]:
+        out = out.unionByName(more, allowMissingColumns=True)
+    return out

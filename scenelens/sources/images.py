@@ -131,3 +131,37 @@ def incoming_batch(path: str | Column = "path") -> Column:
     """The folder right below an 'Incoming' directory, or null."""
     col = F.col(path) if isinstance(path, str) else path
     return F.when(col.contains("/Incoming/"), F.regexp_extract(col, r"/Incoming/([^/]*)/", 1))
+
+
+def scan_image_folder(spark, root: str, pattern: str | None = None) -> DataFrame:
+    """List and read every file below `root` as rows of the image-file table.
+
+    Spark's binary-file source reads the files on the executors; the result
+    has the columns (path, modified_at, length, content) the decoding and
+    labelling steps take, so a folder tree and a stored file table are
+    interchangeable inputs.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(root).select(
+        "path",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "length",
+        "content",
+    )
+
+
+def read_image_rows(spark, root: str) -> DataFrame:
+    """Decode a folder tree with Spark's own image source (BGR rows).
+
+    Files that cannot be decoded are dropped. The `image` column has the
+    layout the embedding step takes.
+    """
+    return (
+        spark.read.format("image")
+        .option("dropInvalid", True)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select(F.col("image.origin").alias("path"), "image")
+    )

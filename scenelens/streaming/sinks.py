@@ -60,3 +60,14 @@ def run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def image_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Frames that arrive as image files in a folder, decoded by Spark's
+    image source, as a stream of (path, image)."""
+    from scenelens.sources.tables import IMAGE_STRUCT
+
+    reader = spark.readStream.format("image").schema(T.StructType([T.StructField("image", IMAGE_STRUCT)]))
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(folder).select(F.col("image.origin").alias("path"), "image")

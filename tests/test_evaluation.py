@@ -58,3 +58,16 @@ def test_accuracy_empty_and_full(spark, predictions):
     assert r.n == 200 and r.n_correct == int((pdf.actual == pdf.predicted).sum())
     empty = E.accuracy(df.limit(0)).first()
     assert empty.n == 0 and empty.n_correct == 0 and empty.accuracy is None
+
+
+def test_accuracy_agrees_with_mllib_evaluator(spark, predictions):
+    from pyspark.ml.feature import StringIndexer
+
+    df, _ = predictions
+    indexer = StringIndexer(inputCol="actual", outputCol="label_index").fit(
+        df.select("actual").union(df.select("predicted"))
+    )
+    indexed = indexer.transform(df)
+    indexed = indexer.copy().setInputCol("predicted").setOutputCol("prediction").transform(indexed)
+    ours = E.accuracy(df).first().accuracy
+    assert E.evaluator_accuracy(indexed) == pytest.approx(ours)

@@ -130,3 +130,36 @@ def test_duplicate_files_brute_force(spark, sf001):
     }
     assert got == expected
     assert expected
+
+
+def test_folder_scan_matches_table_decode(spark, files, tmp_path):
+    df, made = files
+    for path, px in made.items():
+        target = tmp_path / path.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(encode_png(px))
+    scanned = I.scan_image_folder(spark, str(tmp_path))
+    assert set(scanned.columns) == {"path", "modified_at", "length", "content"}
+    from_folder = {
+        r.path.split(str(tmp_path))[-1]: r.pixel_sum for r in I.decodable(I.decode_files(scanned)).collect()
+    }
+    assert from_folder == {p: int(px.sum()) for p, px in made.items()}
+    spark_rows = I.read_image_rows(spark, str(tmp_path)).select(EMB.embed(F.col("image")).alias("e")).collect()
+    assert len(spark_rows) >= 3 and all(len(r.e) == 12 for r in spark_rows)
+
+
+def test_image_folder_stream(spark, files, tmp_path):
+    from scenelens.streaming.sinks import image_file_stream
+
+    _, made = files
+    folder = tmp_path / "frames"
+    folder.mkdir()
+    colour = [px for px in made.values() if px.shape[2] == 3]
+    for i, px in enumerate(colour):
+        (folder / f"f{i}.png").write_bytes(encode_png(px))
+    stream = image_file_stream(spark, str(folder), max_files=1).select(
+        "path", EMB.embed(F.col("image")).alias("embedding")
+    )
+    query = stream.writeStream.format("memory").queryName("frames_from_files").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("frames_from_files").count() == len(colour)
