@@ -163,3 +163,10 @@ def test_image_folder_stream(spark, files, tmp_path):
     query = stream.writeStream.format("memory").queryName("frames_from_files").trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table("frames_from_files").count() == len(colour)
+
+
+@pytest.mark.parametrize("cutoff", ["2026-04-01 00:00:00", "2026-05-01 00:00:00", "2026-07-01 00:00:00"])
+def test_incremental_refresh_is_independent_of_cutoff(spark, sf001, cutoff):
+    refreshed = image_reports.incremental_feature_refresh(spark, sf001, cutoff)
+    full = image_reports._image_features(spark, sf001).select("path", "label", "modified_at", "embedding")
+    assert sorted(refreshed.collect()) == sorted(full.collect())

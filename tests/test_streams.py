@@ -114,3 +114,47 @@ def test_one_vs_rest_batches_replay_idempotently(spark, sf001, frame_parts, tmp_
     again = sorted(spark.read.parquet(out).select("frame_id", M.PREDICTED).collect())
     assert again == first
     assert len(again) == len({r.frame_id for r in again})
+
+
+def test_hourly_counts_match_batch(spark, sf001, frame_parts, saved_forest, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "counts"), str(tmp_path / "ck")
+    _land(frame_parts[:2], landing)
+    stream = read_table_stream(spark, landing, "*.parquet", schema=SCHEMAS["video_frames"], max_files=1)
+    SF.hourly_class_counts(stream, saved_forest, out, ck)
+    _land(frame_parts, landing)
+    stream = read_table_stream(spark, landing, "*.parquet", schema=SCHEMAS["video_frames"], max_files=1)
+    SF.hourly_class_counts(stream, saved_forest, out, ck)
+    got = {(r.source_id, r.hour, r.predicted_label): r.n_frames for r in SF.latest_counts(spark, out).collect()}
+    model = M.load(saved_forest)
+    batch = M.score(model, M.with_features(embed_frames(read_table(spark, sf001, "video_frames"))))
+    from pyspark.sql import functions as F
+
+    expected = {
+        (r.source_id, r.hour, r.predicted_label): r.n
+        for r in batch.groupBy("source_id", F.date_trunc("hour", "captured_at").cast("timestamp_ntz").alias("hour"), M.PREDICTED)
+        .count()
+        .withColumnRenamed("count", "n")
+        .collect()
+    }
+    assert got == expected
+
+
+def test_archive_stream_equals_batch_import(spark, sf001, tmp_path):
+    from scenelens.plans.archive_reports import _archives
+    from scenelens.sources import archives as A
+    from scenelens.streaming import archives as SA
+
+    table = pq.read_table(os.path.join(sf001, "feature_archives.parquet"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for i in range(table.num_rows):
+        pq.write_table(table.slice(i, 1), landing / f"archive-{i}.parquet")
+        stream = read_table_stream(spark, str(landing), "*.parquet", schema=SCHEMAS["feature_archives"], max_files=1)
+        SA.import_archive_stream(stream, out, ck)
+    got = sorted((r.archive, r.label, r.position, tuple(r.embedding)) for r in SA.read_imported(spark, out).collect())
+    expected = sorted(
+        (r.archive, r.label, r.position, tuple(r.embedding))
+        for r in A.valid_vectors(_archives(spark, sf001)).collect()
+    )
+    assert got == expected
