@@ -36,12 +36,16 @@ from pyspark.sql import types as T
 
 from scenelens.functions import vectors as V
 from scenelens.operators.bounded import require_small
-from scenelens.session import ship_package
+from scenelens.session import cut_lineage, ship_package
 
 # Largest number of cells of the candidate model.
 MAX_CELLS = 4096
 # Target members per cell when choosing the number of cells.
-ROWS_PER_CELL = 64
+ROWS_PER_CELL = 256
+# Largest number of candidates the cell centres are fitted on. All
+# candidates are assigned to cells and compared; only the k-means fit
+# itself sees a seeded sample of them.
+MAX_FIT_ROWS = 200_000
 
 
 def _with_scaled(df: DataFrame, vec_col: str, out_col: str, eps: float = V.COSINE_EPS) -> DataFrame:
@@ -107,7 +111,8 @@ def fit_cells(candidates: DataFrame, n_cells: int | None = None,
     n_cells = max(1, min(n_cells, n))
     features = candidates.withColumn("_f", V.to_vector("_u"))
     if n_cells > 1:
-        km = KMeans(k=n_cells, seed=seed, maxIter=20, featuresCol="_f", predictionCol="_cell").fit(features)
+        sample = features if n <= MAX_FIT_ROWS else features.sample(MAX_FIT_ROWS / n, seed)
+        km = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="_f", predictionCol="_cell").fit(sample)
         assigned = km.transform(features).drop("_f")
         centres_list = [np.asarray(c, dtype=np.float64) for c in km.clusterCenters()]
     else:
@@ -248,7 +253,7 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     candidate_vec_col = candidate_vec_col or vec_col
     query_keys, candidate_keys = list(query_keys), list(candidate_keys)
     # Clustering iterates over the candidates; keep them materialised once.
-    cand = _with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col).persist()
+    cand = cut_lineage(_with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col))
     model, cand = fit_cells(cand, n_cells, seed)
     cand = cand.persist()
     payload = [c for c in cand.columns if c not in ("_u", "_cell")]

@@ -17,14 +17,14 @@ from scenelens.operators import evaluation as E
 from scenelens.operators import models as M
 from scenelens.operators.labels import fit_indexer
 from scenelens.plans.archive_reports import KEY, split_archive_vectors
-from scenelens.session import run_dir
+from scenelens.session import cut_lineage, run_dir
 
 MODEL_KINDS = (M.RANDOM_FOREST, M.LOGISTIC_REGRESSION, M.ONE_VS_REST)
 
 
 def prepare(split: DataFrame):
     """(train, test, indexer) with feature vectors; the indexer sees all rows."""
-    data = M.with_features(split).persist()
+    data = cut_lineage(M.with_features(split))
     indexer = fit_indexer(data)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")

@@ -65,3 +65,16 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame that several jobs reuse.
+
+    With a checkpoint folder (shared storage) it is written there by a
+    reliable `checkpoint()`, so losing an executor loses no work and later
+    jobs do not replay the whole plan; otherwise it is persisted.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
