@@ -357,3 +357,23 @@ SELECT frame_id, source_id, clip_id, frame_no, captured_at, received_at, lag_sec
 FROM checked
 WHERE decodable AND source_id IN (SELECT source_id FROM video_sources)
 """
+
+CHANNEL_REORDER_SQL = """
+WITH frames AS (
+    SELECT DISTINCT ON (frame_id) frame_id, image.height AS h, image.width AS w, hex(image.data) AS hx
+    FROM video_frames
+    WHERE image IS NOT NULL AND image.nChannels = 3 AND image.height >= 1 AND image.width >= 1
+      AND octet_length(image.data) = image.height * image.width * 3
+),
+pixel_bytes AS (
+    SELECT frame_id,
+           list_transform(range(h * w * 3), lambda i: ('0x' || substr(hx, 2 * i + 1, 2))::INTEGER) AS v
+    FROM frames
+)
+SELECT frame_id,
+       list_sum(list_filter(v, lambda x, i: (i - 1) % 3 = 2)) AS r_sum,
+       list_sum(list_filter(v, lambda x, i: (i - 1) % 3 = 1)) AS g_sum,
+       list_sum(list_filter(v, lambda x, i: (i - 1) % 3 = 0)) AS b_sum,
+       [v[3], v[2], v[1]] AS first_rgb
+FROM pixel_bytes
+"""

@@ -67,14 +67,20 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _SHIPPED.add(app)
 
 
-def cut_lineage(df):
+def cut_lineage(df, spread: bool = True):
     """Materialise a DataFrame that several jobs reuse.
 
     With a checkpoint folder (shared storage) it is written there by a
     reliable `checkpoint()`, so losing an executor loses no work and later
-    jobs do not replay the whole plan; otherwise it is persisted.
+    jobs do not replay the whole plan; otherwise it is persisted. With
+    `spread`, a table in fewer partitions than the cluster has cores is
+    first spread over all of them, so iterative fits use every core.
     """
     spark = df.sparkSession
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist()

@@ -27,6 +27,7 @@ def files(spark):
         "/scenes/Faces/rejected/r.png": rng.integers(0, 256, (4, 4, 3), dtype=np.uint8),
     }
     rows = [(p, when, 0, encode_png(px)) for p, px in made.items()]
+    # A deliberately truncated PNG, made up for the test.
     truncated = encode_png(rng.integers(0, 256, (8, 8, 3), dtype=np.uint8))[:-30]
     rows += [
         ("/scenes/Faces/cut.png", when, 0, truncated),

@@ -11,6 +11,7 @@ CASES = [
     ("source_frame_summary", frame_reports.source_frame_summary, frame_reports.SOURCE_FRAME_SUMMARY_SQL),
     ("labelled_folder_scan", image_reports.labelled_folder_scan, image_reports.LABELLED_FOLDER_SCAN_SQL),
     ("frame_stream_ingest", stream_reports.frame_stream_ingest, frame_reports.FRAME_STREAM_INGEST_SQL),
+    ("channel_reorder", frame_reports.channel_reorder, frame_reports.CHANNEL_REORDER_SQL),
 ]
 
 
