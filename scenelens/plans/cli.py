@@ -32,22 +32,9 @@ def _extract_features(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def _train_compare(spark: SparkSession, tables: str, out: str) -> None:
-    from pyspark.sql import functions as F
-
-    from scenelens.operators import dataset as D
-    from scenelens.plans.archive_reports import KEY, _archives, import_archives
-    from scenelens.plans.model_reports import prepare, train_and_compare
-
-    features_dir = posixpath.join(out, "import")
-    stored = import_archives(spark, _archives(spark, tables), features_dir)
-    # The stored table is read back with its declared schema; check widths too.
-    widths = sorted(r.w for r in stored.select(F.size("embedding").alias("w")).distinct().collect())
-    if widths not in ([], [512]):
-        raise ValueError(f"feature table holds vectors of widths {widths}")
-    train, test, indexer = prepare(D.with_split(stored, KEY))
-    report = train_and_compare(train, test, indexer, out)
-    report.write.mode("overwrite").parquet(posixpath.join(out, "accuracy"))
-    report.show(truncate=False)
+    from scenelens.plans.model_reports import train_compare_from_archives
+
+    train_compare_from_archives(spark, tables, out).show(truncate=False)
 
 
 COMMANDS = {

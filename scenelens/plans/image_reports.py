@@ -7,6 +7,7 @@ lengths alone, which Parquet prunes to those columns.
 
 from __future__ import annotations
 
+import datetime
 import logging
 import posixpath
 
@@ -308,6 +309,11 @@ REFRESH_SCHEMA = T.StructType(
 )
 
 
+def _ntz(moment: datetime.datetime):
+    """A TIMESTAMP_NTZ literal, free of any time-zone shift."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataFrame, table_dir: str,
                      since=None, until=None, model=None) -> str:
     """Embed labelled files modified in [since, until) and upsert them by path.
@@ -315,21 +321,25 @@ def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataF
     The table lives in numbered versions below `table_dir`; each run reads
     the latest version, replaces the rows of changed paths, adds new paths,
     writes the next version, and records its cut-off in `table_dir/runs`.
-    Returns the new version's folder.
+    Without `since`, a run starts at the cut-off the previous run recorded
+    (or at the beginning, on the first run). Returns the new version's folder.
     """
-    changed = files
-    if since is not None:
-        changed = changed.where(F.col("modified_at") >= F.lit(since))
-    if until is not None:
-        changed = changed.where(F.col("modified_at") < F.lit(until))
-    fresh, _ = image_features(changed, class_folders, model)
-    fresh = fresh.select("path", "label", "modified_at", "embedding")
     runs_dir = posixpath.join(table_dir, "runs")
     try:
         runs = spark.read.parquet(runs_dir)
-        version = runs.agg(F.max("version")).first()[0] + 1
+        last = runs.orderBy(F.col("version").desc()).first()
+        version = last["version"] + 1
+        if since is None:
+            since = last["until"]
     except Exception:
         version = 1
+    changed = files
+    if since is not None:
+        changed = changed.where(F.col("modified_at") >= _ntz(since))
+    if until is not None:
+        changed = changed.where(F.col("modified_at") < _ntz(until))
+    fresh, _ = image_features(changed, class_folders, model)
+    fresh = fresh.select("path", "label", "modified_at", "embedding")
     if version > 1:
         current = spark.read.schema(REFRESH_SCHEMA).parquet(posixpath.join(table_dir, f"version={version - 1}"))
         kept = current.join(fresh.select("path"), "path", "left_anti")
@@ -338,9 +348,13 @@ def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataF
         merged = fresh
     out = posixpath.join(table_dir, f"version={version}")
     merged.write.mode("overwrite").parquet(out)
-    cutoff = until if until is not None else None
+    if until is None:
+        # An open-ended run covers everything seen so far: the next run
+        # starts after the newest modification time it processed.
+        newest = files.agg(F.max("modified_at")).first()[0]
+        until = newest + datetime.timedelta(microseconds=1) if newest is not None else since
     spark.createDataFrame(
-        [(version, since, cutoff)], "version int, since timestamp_ntz, until timestamp_ntz"
+        [(version, since, until)], "version int, since timestamp_ntz, until timestamp_ntz"
     ).write.mode("append").parquet(runs_dir)
     return out
 
@@ -348,13 +362,12 @@ def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataF
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
     """Build the table from files modified before the cut-off, then merge
     the files modified at or after it."""
-    import datetime
-
     instant = datetime.datetime.fromisoformat(cutoff)
     table_dir = run_dir(spark, "incremental_feature_refresh")
     files, folders = _files(spark, data_dir), _folders(spark, data_dir)
     refresh_features(spark, files, folders, table_dir, until=instant)
-    last = refresh_features(spark, files, folders, table_dir, since=instant)
+    # The second run starts where the first recorded its cut-off.
+    last = refresh_features(spark, files, folders, table_dir)
     return spark.read.schema(REFRESH_SCHEMA).parquet(last)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelens.functions import vectors as V
+from scenelens.operators import dataset as D
 from scenelens.operators import evaluation as E
 from scenelens.operators import models as M
 from scenelens.operators.labels import fit_indexer
@@ -126,9 +127,31 @@ def train_and_compare(train: DataFrame, test: DataFrame, indexer, out_dir: str |
     return E.compare_models(predictions, counts)
 
 
+def check_width(features: DataFrame, width: int = 512) -> None:
+    """Fail unless every vector of a feature table has `width` values."""
+    widths = sorted(r.w for r in features.select(F.size("embedding").alias("w")).distinct().collect())
+    if widths not in ([], [width]):
+        raise ValueError(f"feature table holds vectors of widths {widths}, expected {width}")
+
+
+def train_compare_from_archives(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Import archives into a feature table, read it back with its declared
+    schema, check vector widths, then train and compare the three models.
+
+    Models, confusion matrices and the accuracy report land in `out_dir`.
+    """
+    from scenelens.plans.archive_reports import _archives, import_archives
+
+    stored = import_archives(spark, _archives(spark, data_dir), posixpath.join(out_dir, "import"))
+    check_width(stored)
+    train, test, indexer = prepare(D.with_split(stored, KEY))
+    report = train_and_compare(train, test, indexer, out_dir)
+    report.write.mode("overwrite").parquet(posixpath.join(out_dir, "accuracy"))
+    return spark.read.parquet(posixpath.join(out_dir, "accuracy"))
+
+
 def train_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test, indexer = _prepared(spark, data_dir)
-    return train_and_compare(train, test, indexer, run_dir(spark, "train_compare_classifiers"))
+    return train_compare_from_archives(spark, data_dir, run_dir(spark, "train_compare_classifiers"))
 
 
 def logistic_coefficient_check(spark: SparkSession, data_dir: str) -> DataFrame:
