@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Name of the total row and column of a confusion matrix with margins.
 TOTAL = "All"
+# Largest number of predicted classes a zero-filled matrix may have.
+MAX_CLASSES = 10_000
 
 
 def accuracy(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
@@ -50,9 +52,11 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
     0 and turned back into long form.
     """
     cells = confusion_counts(df, actual, predicted)
-    predicted_axis = sorted(
-        r[0] for r in cells.select("predicted").distinct().collect() if r[0] is not None
-    )
+    # The axis is one value per predicted class, read with a bound.
+    axis_rows = cells.select("predicted").distinct().limit(MAX_CLASSES + 1).collect()
+    if len(axis_rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} predicted classes")
+    predicted_axis = sorted(r[0] for r in axis_rows if r[0] is not None)
     if not predicted_axis:
         return cells.limit(0)
     wide = cells.groupBy("actual").pivot("predicted", predicted_axis).agg(F.sum("n")).fillna(0)
