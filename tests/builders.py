@@ -71,3 +71,43 @@ def odd_archive(rng: np.random.Generator, width: int = 512) -> dict:
         "junk": np.array([{"a": 1}, None], dtype=object),  # pickled, never loaded
         "flat": rng.random(width).astype(np.float32),  # one-dimensional
     }
+
+
+def _varint(n: int) -> bytes:
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def _field(number: int, value) -> bytes:
+    if isinstance(value, int):
+        return _varint(number << 3) + _varint(value)
+    data = value.encode() if isinstance(value, str) else value
+    return _varint((number << 3) | 2) + _varint(len(data)) + data
+
+
+def _tensor_value(name: str, dims: list) -> bytes:
+    shape = b"".join(
+        _field(1, _field(2, d) if isinstance(d, str) else _field(1, d)) for d in dims
+    )
+    tensor_type = _field(1, 1) + _field(2, shape)  # elem_type FLOAT, shape
+    return _field(1, name) + _field(2, _field(1, tensor_type))
+
+
+def global_average_pool_onnx() -> bytes:
+    """A one-node ONNX model: (n, 3, h, w) -> (n, 3, 1, 1) channel means."""
+    node = _field(1, "x") + _field(2, "y") + _field(3, "pool") + _field(4, "GlobalAveragePool")
+    graph = (
+        _field(1, node)
+        + _field(2, "means")
+        + _field(11, _tensor_value("x", ["n", 3, "h", "w"]))
+        + _field(12, _tensor_value("y", ["n", 3, 1, 1]))
+    )
+    opset = _field(1, "") + _field(2, 13)
+    return _field(1, 7) + _field(8, opset) + _field(7, graph)

@@ -171,3 +171,20 @@ def test_incremental_refresh_is_independent_of_cutoff(spark, sf001, cutoff):
     refreshed = image_reports.incremental_feature_refresh(spark, sf001, cutoff)
     full = image_reports._image_features(spark, sf001).select("path", "label", "modified_at", "embedding")
     assert sorted(refreshed.collect()) == sorted(full.collect())
+
+
+def test_onnx_model_embeds_resized_images(files, tmp_path):
+    pytest.importorskip("onnxruntime")
+    from tests.builders import global_average_pool_onnx
+
+    df, made = files
+    path = tmp_path / "means.onnx"
+    path.write_bytes(global_average_pool_onnx())
+    model = EMB.OnnxModel(str(path), input_size=(16, 16))
+    rows = I.decodable(I.decode_files(df)).select("path", EMB.embed(F.col("image"), model).alias("e")).collect()
+    assert len(rows) == len(made)
+    for r in rows:
+        px = made[r.path]
+        rgb = np.repeat(px[:, :, :1], 3, axis=2) if px.shape[2] in (1, 2) else px[:, :, :3]
+        tensor = P.normalised(P.resize_bilinear(np.ascontiguousarray(rgb), 16, 16))
+        assert np.allclose(r.e, tensor.reshape(3, -1).mean(axis=1), atol=1e-5)
