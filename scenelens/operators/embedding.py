@@ -35,8 +35,13 @@ class QuadrantMeans:
         return np.stack([P.quadrant_means(t) for t in batch]) if len(batch) else np.zeros((0, 12))
 
 
+# Inference sessions by model path, kept for the life of a Python worker so
+# later tasks on the same worker reuse the loaded network.
+_ONNX_SESSIONS: dict = {}
+
+
 class OnnxModel:
-    """An ONNX network as an embedding model (loaded lazily on each worker)."""
+    """An ONNX network as an embedding model (loaded once per Python worker)."""
 
     def __init__(self, path: str, output_name: str | None = None, input_size=(224, 224)):
         self.path = path
@@ -51,9 +56,11 @@ class OnnxModel:
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         if self._session is None:
-            import onnxruntime
+            if self.path not in _ONNX_SESSIONS:
+                import onnxruntime
 
-            self._session = onnxruntime.InferenceSession(self.path)
+                _ONNX_SESSIONS[self.path] = onnxruntime.InferenceSession(self.path)
+            self._session = _ONNX_SESSIONS[self.path]
         name = self._session.get_inputs()[0].name
         outputs = [self.output_name] if self.output_name else None
         out = self._session.run(outputs, {name: batch.astype(np.float32)})[0]
