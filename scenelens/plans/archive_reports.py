@@ -73,16 +73,33 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
 
 def import_archives(spark: SparkSession, archive_df: DataFrame, out_dir: str,
                     width: int = A.EMBEDDING_WIDTH) -> DataFrame:
-    """Import archives into `out_dir/features`, quarantine into `out_dir/quarantine`.
+    """Import archives in one pass over their bytes and return the feature table.
 
-    Returns the stored feature table.
+    The scan's rows are written once, partitioned by outcome and label:
+    `out_dir/table/outcome=valid` is the feature table (partitioned by
+    label), `out_dir/table/outcome=quarantine` holds what was set aside with
+    archive, member, position and reason. Earlier contents are replaced.
     """
-    features_path = posixpath.join(out_dir, "features")
-    write_feature_table(A.valid_vectors(archive_df, width), features_path)
-    A.archive_quarantine(archive_df, width).write.mode("overwrite").parquet(
-        posixpath.join(out_dir, "quarantine")
+    table = posixpath.join(out_dir, "table")
+    scanned = A.archive_scan(archive_df, width).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    )
+    scanned.select("archive", "position", "embedding", "reason", "outcome", "label").write.mode(
+        "overwrite"
+    ).partitionBy("outcome", "label").parquet(table)
+    return read_feature_table(spark, feature_table_path(out_dir))
+
+
+def feature_table_path(out_dir: str) -> str:
+    """Where :func:`import_archives` keeps the feature table."""
+    return posixpath.join(out_dir, "table", "outcome=valid")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What :func:`import_archives` set aside: archive, member, position, reason."""
+    return spark.read.parquet(posixpath.join(out_dir, "table", "outcome=quarantine")).select(
+        "archive", F.col("label").alias("member"), "position", "reason"
     )
-    return read_feature_table(spark, features_path)
 
 
 def import_feature_archives(spark: SparkSession, data_dir: str) -> DataFrame:

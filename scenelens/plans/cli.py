@@ -18,10 +18,10 @@ from pyspark.sql import SparkSession
 
 
 def _import_archives(spark: SparkSession, tables: str, out: str) -> None:
-    from scenelens.plans.archive_reports import _archives, import_archives
+    from scenelens.plans.archive_reports import _archives, feature_table_path, import_archives
 
     stored = import_archives(spark, _archives(spark, tables), out)
-    print(f"feature table: {stored.count()} vectors in {posixpath.join(out, 'features')}")
+    print(f"feature table: {stored.count()} vectors in {feature_table_path(out)}")
 
 
 def _extract_features(spark: SparkSession, tables: str, out: str) -> None:

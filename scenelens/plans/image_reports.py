@@ -129,36 +129,47 @@ def image_embedding(spark: SparkSession, data_dir: str, model=None) -> DataFrame
     )
 
 
-def image_features(files: DataFrame, class_folders: DataFrame, model=None) -> tuple[DataFrame, DataFrame]:
-    """(features, rejected) for labelled files.
+def image_scan(files: DataFrame, class_folders: DataFrame, model=None) -> DataFrame:
+    """Labelled files decoded and embedded in one pass.
 
-    features: path, label, width, height, embedding, modified_at of every
-    labelled decodable file; rejected: path, label, reason of labelled files
-    that fail to decode. Files are matched to folders before any content is
-    decoded, so unlabelled files are never decoded.
+    One row per labelled file: path, label, width, height, embedding,
+    modified_at and reason (null for a decodable image; otherwise why it
+    fails, and no embedding). Files are matched to folders before any
+    content is decoded, so unlabelled files are never decoded.
     """
     labelled = I.labelled_files(files, class_folders)
     decoded = I.decode_files(labelled, keep=("label", "modified_at"))
-    features = I.decodable(decoded).select(
+    return decoded.select(
         "path",
         "label",
         F.col("image.width").alias("width"),
         F.col("image.height").alias("height"),
         EMB.embed(F.col("image"), model).alias("embedding"),
         "modified_at",
+        "reason",
     )
-    rejected = decoded.where(F.col("reason").isNotNull()).select("path", "label", "reason")
+
+
+def image_features(files: DataFrame, class_folders: DataFrame, model=None) -> tuple[DataFrame, DataFrame]:
+    """(features, rejected) views of :func:`image_scan`."""
+    scan = image_scan(files, class_folders, model)
+    features = scan.where(F.col("reason").isNull()).drop("reason")
+    rejected = scan.where(F.col("reason").isNotNull()).select("path", "label", "reason")
     return features, rejected
 
 
-def store_image_features(features: DataFrame, rejected: DataFrame, out_dir: str) -> str:
-    """Write features partitioned by label (overwrite) and the rejects beside them."""
-    path = posixpath.join(out_dir, "features")
-    features.select("path", "width", "height", "embedding", "modified_at", "label").write.mode(
-        "overwrite"
-    ).partitionBy("label").parquet(path)
-    rejected.write.mode("overwrite").parquet(posixpath.join(out_dir, "rejected"))
-    return path
+def store_image_features(scan: DataFrame, out_dir: str) -> str:
+    """Write a scan once, partitioned by outcome and label (overwrite).
+
+    Returns the feature table's folder (`outcome=valid`, partitioned by
+    label); labelled files that failed to decode sit beside it under
+    `outcome=rejected` with their reason.
+    """
+    table = posixpath.join(out_dir, "table")
+    scan.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("rejected")).select(
+        "path", "width", "height", "embedding", "modified_at", "reason", "outcome", "label"
+    ).write.mode("overwrite").partitionBy("outcome", "label").parquet(table)
+    return posixpath.join(table, "outcome=valid")
 
 
 def read_image_features(spark: SparkSession, path: str) -> DataFrame:
@@ -167,8 +178,8 @@ def read_image_features(spark: SparkSession, path: str) -> DataFrame:
 
 def extract_features(spark: SparkSession, data_dir: str, out_dir: str, model=None) -> DataFrame:
     """Scan, decode, embed and store labelled images; return the stored table."""
-    features, rejected = image_features(_files(spark, data_dir), _folders(spark, data_dir), model)
-    return read_image_features(spark, store_image_features(features, rejected, out_dir))
+    scan = image_scan(_files(spark, data_dir), _folders(spark, data_dir), model)
+    return read_image_features(spark, store_image_features(scan, out_dir))
 
 
 def extract_image_features(spark: SparkSession, data_dir: str) -> DataFrame:

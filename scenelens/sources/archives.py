@@ -244,3 +244,80 @@ def archive_stats(archives: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFram
     members, refused (pickled) members, valid and invalid vector rows."""
     ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInArrow(_stats_fn(width), STATS_SCHEMA)
+
+
+SCAN_SCHEMA = T.StructType(
+    [
+        T.StructField("archive", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("embedding", T.ArrayType(T.DoubleType())),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+_SCAN_ARROW = pa.schema(
+    [
+        ("archive", pa.string()),
+        ("label", pa.string()),
+        ("position", pa.int64()),
+        ("embedding", pa.list_(pa.float64())),
+        ("reason", pa.string()),
+    ]
+)
+
+
+def _scan_fn(width: int):
+    def _member_row(path, name, reason):
+        return pa.RecordBatch.from_pydict(
+            {"archive": [path], "label": [name], "position": [None], "embedding": [None], "reason": [reason]},
+            schema=_SCAN_ARROW,
+        )
+
+    def _scan(batches):
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for i, path in enumerate(paths):
+                members = npz.read_archive(contents[i].as_py(), load=True)
+                if members is None:
+                    yield _member_row(path, None, npz.UNREADABLE)
+                    continue
+                for m in members:
+                    if m.status != npz.OK:
+                        yield _member_row(path, m.name, m.status)
+                        continue
+                    matrix = np.ascontiguousarray(m.matrix, dtype=np.float64)
+                    n, cols = matrix.shape
+                    finite, _ = npz.row_checks(matrix, cols)
+                    for start in range(0, n, _CHUNK_ROWS):
+                        stop = min(n, start + _CHUNK_ROWS)
+                        part, ok = matrix[start:stop], finite[start:stop]
+                        if cols != width:
+                            ok = np.zeros(stop - start, dtype=bool)
+                        reasons = [None if good else ("wrong_width" if cols != width else "non_finite") for good in ok]
+                        # Only valid rows carry their values; set-aside rows keep the reason.
+                        values = [row.tolist() if good else None for row, good in zip(part, ok)]
+                        yield pa.RecordBatch.from_pydict(
+                            {
+                                "archive": [path] * (stop - start),
+                                "label": [m.name] * (stop - start),
+                                "position": list(range(start, stop)),
+                                "embedding": values,
+                                "reason": reasons,
+                            },
+                            schema=_SCAN_ARROW,
+                        )
+
+    return _scan
+
+
+def archive_scan(archives: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
+    """One pass over the archives giving both outcomes of an import.
+
+    Valid vectors have a null `reason`; unreadable archives, refused members
+    (null position) and invalid vectors (with position, no values) carry
+    the reason they are set aside.
+    """
+    ship_package(archives.sparkSession)
+    return archives.select("path", "content").mapInArrow(_scan_fn(width), SCAN_SCHEMA)

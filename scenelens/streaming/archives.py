@@ -1,8 +1,8 @@
 """Import feature archives as they land, with Structured Streaming.
 
-Each micro-batch of archive rows is unpacked on the executors; valid
-vectors go to the feature table (partitioned by label) and everything set
-aside goes to a quarantine, both in batch-id folders so that a batch
+Each micro-batch of archive rows is unpacked on the executors in one pass;
+its valid vectors and everything set aside are written together into a
+batch-id folder, partitioned by outcome and label, so that a batch
 replayed after a failure replaces its own output. The checkpoint records
 which archive files were taken, so a restart imports none twice.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scenelens.sources import archives as A
 from scenelens.streaming.sinks import read_batches, run_until_caught_up, write_batch
@@ -19,19 +20,13 @@ from scenelens.streaming.sinks import read_batches, run_until_caught_up, write_b
 
 def import_archive_stream(stream: DataFrame, out_dir: str, checkpoint: str,
                           width: int = A.EMBEDDING_WIDTH, once: bool = True):
-    features_root = posixpath.join(out_dir, "features")
-    quarantine_root = posixpath.join(out_dir, "quarantine")
+    root = posixpath.join(out_dir, "batches")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        archives = batch.persist()
-        write_batch(
-            A.valid_vectors(archives, width).select("archive", "position", "embedding", "label"),
-            features_root,
-            batch_id,
-            ["label"],
+        scanned = A.archive_scan(batch, width).withColumn(
+            "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
         )
-        write_batch(A.archive_quarantine(archives, width), quarantine_root, batch_id)
-        archives.unpersist()
+        write_batch(scanned, root, batch_id, ["outcome", "label"])
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     query = writer.trigger(availableNow=True).start() if once else writer.start()
@@ -41,6 +36,13 @@ def import_archive_stream(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def read_imported(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, posixpath.join(out_dir, "features")).select(
-        "archive", "label", "position", "embedding"
+    """The feature table so far: valid vectors of every committed batch."""
+    rows = read_batches(spark, posixpath.join(out_dir, "batches"))
+    return rows.where(F.col("outcome") == "valid").select("archive", "label", "position", "embedding")
+
+
+def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    rows = read_batches(spark, posixpath.join(out_dir, "batches"))
+    return rows.where(F.col("outcome") == "quarantine").select(
+        "archive", F.col("label").alias("member"), "position", "reason"
     )
