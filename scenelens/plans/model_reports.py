@@ -8,6 +8,7 @@ released by the caller's session end.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,18 +82,22 @@ def margins_by_model(predictions: DataFrame) -> DataFrame:
 
 
 def fit_and_score_all(train: DataFrame, test: DataFrame, indexer, kinds=MODEL_KINDS):
-    """Fit each kind on `train`; return (models, tagged test predictions)."""
-    models, scored = {}, []
-    for kind in kinds:
-        model = M.fit(train, indexer, kind)
-        models[kind] = model
-        scored.append(
-            M.score(model, test, with_probability=False).select(
-                F.lit(kind).alias("model"),
-                F.col("label").alias("actual"),
-                F.col(M.PREDICTED).alias("predicted"),
-            )
+    """Fit each kind on `train`; return (models, tagged test predictions).
+
+    The fits are independent Spark jobs, so they are submitted together from
+    driver threads and share the cluster instead of waiting for each other.
+    """
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        fitted = list(pool.map(lambda kind: M.fit(train, indexer, kind), kinds))
+    models = dict(zip(kinds, fitted))
+    scored = [
+        M.score(models[kind], test, with_probability=False).select(
+            F.lit(kind).alias("model"),
+            F.col("label").alias("actual"),
+            F.col(M.PREDICTED).alias("predicted"),
         )
+        for kind in kinds
+    ]
     predictions = scored[0]
     for more in scored[1:]:
         predictions = predictions.unionByName(more)
@@ -118,8 +123,11 @@ def train_and_compare(train: DataFrame, test: DataFrame, indexer, out_dir: str |
         M.check_logistic_coefficients(models[M.LOGISTIC_REGRESSION])
     predictions = predictions.persist()
     if out_dir:
-        for kind, model in models.items():
-            model.write().overwrite().save(posixpath.join(out_dir, "models", kind))
+        def save(kind):
+            models[kind].write().overwrite().save(posixpath.join(out_dir, "models", kind))
+
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            list(pool.map(save, models))
         margins_by_model(predictions).write.mode("overwrite").parquet(posixpath.join(out_dir, "confusion"))
     n_train = train.count()
     spark = train.sparkSession
