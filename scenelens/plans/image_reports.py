@@ -26,7 +26,7 @@ from scenelens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# The class the reference workflow gives every new, unlabelled image.
+# The class every new, unlabelled image is tagged with unless told otherwise.
 DEFAULT_TAG = "face"
 
 IMAGE_FEATURE_SCHEMA = T.StructType(

@@ -3,7 +3,7 @@
 An archive row holds the bytes of one `.npz` file. Unpacking runs on the
 executors with Arrow batches (`mapInArrow`): each task opens only the
 archives of its own partition, so the work spreads over the cluster and
-nothing passes through the driver. Pickled members are recognised from
+nothing passes through the Spark driver. Pickled members are recognised from
 their header and never loaded.
 """
 
