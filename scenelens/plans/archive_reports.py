@@ -398,3 +398,18 @@ def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 10, probe
     q_keys = ["query_archive", "query_label", "query_position"]
     c_keys = ["match_archive", "match_label", "match_position"]
     return top_k_cosine(queries, candidates, k, q_keys, c_keys, "embedding", "_cv", exact=False, probes=probes)
+
+
+def archive_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid vectors per extraction run and class, with the class's share of
+    its run, to spot a run that lost or over-produced a class."""
+    run = F.regexp_extract("archive", r"/([^/]*)/[^/]*$", 1)
+    counts = (
+        valid_archive_vectors(spark, data_dir)
+        .groupBy(run.alias("run"), "label")
+        .agg(F.count(F.lit(1)).alias("n_valid"))
+    )
+    totals = counts.groupBy("run").agg(F.sum("n_valid").alias("_run_total"))
+    return counts.join(totals, "run").select(
+        "run", "label", "n_valid", (F.col("n_valid") / F.col("_run_total")).alias("share")
+    )
