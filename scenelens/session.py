@@ -99,5 +99,6 @@ def cut_lineage(df, spread: bool = True):
         if wanted > current:
             out = _materialise(out.repartition(wanted))
         elif wanted < current and current <= cores:
-            out = _materialise(out.coalesce(wanted))
+            # A narrow merge over the materialised rows; nothing to redo.
+            out = out.coalesce(wanted)
     return out
