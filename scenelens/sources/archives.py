@@ -295,17 +295,24 @@ def _scan_fn(width: int):
                         part, ok = matrix[start:stop], finite[start:stop]
                         if cols != width:
                             ok = np.zeros(stop - start, dtype=bool)
+                        k = stop - start
                         reasons = [None if good else ("wrong_width" if cols != width else "non_finite") for good in ok]
-                        # Only valid rows carry their values; set-aside rows keep the reason.
-                        values = [row.tolist() if good else None for row, good in zip(part, ok)]
-                        yield pa.RecordBatch.from_pydict(
-                            {
-                                "archive": [path] * (stop - start),
-                                "label": [m.name] * (stop - start),
-                                "position": list(range(start, stop)),
-                                "embedding": values,
-                                "reason": reasons,
-                            },
+                        # Only valid rows carry their values (built straight from the
+                        # matrix buffer); set-aside rows are null and keep the reason.
+                        lengths = np.where(ok, cols, 0).astype(np.int32)
+                        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                        values = pa.array(part[ok].reshape(-1))
+                        embedding = pa.ListArray.from_arrays(
+                            pa.array(offsets), values, mask=pa.array(~ok)
+                        )
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([path] * k, pa.string()),
+                                pa.array([m.name] * k, pa.string()),
+                                pa.array(np.arange(start, stop, dtype=np.int64)),
+                                embedding,
+                                pa.array(reasons, pa.string()),
+                            ],
                             schema=_SCAN_ARROW,
                         )
 
