@@ -21,7 +21,7 @@ from scenelens.operators import evaluation as E
 from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel, centroid_comparison, centroid_long, centroid_table
 from scenelens.operators.labels import decoder, fit_indexer, label_dictionary
-from scenelens.session import run_dir
+from scenelens.session import cut_lineage, run_dir
 from scenelens.sources import archives as A
 from scenelens.sources.tables import read_table
 
@@ -108,7 +108,8 @@ def import_feature_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid vectors partitioned by label, read them back, compare sets."""
-    written = valid_archive_vectors(spark, data_dir)
+    # Unpacked once; both writes and the comparison read the same rows.
+    written = cut_lineage(valid_archive_vectors(spark, data_dir), spread=False)
     path = posixpath.join(run_dir(spark, "feature_store_roundtrip"), "features")
     write_feature_table(written, path)
     write_feature_table(written, path)  # a second overwrite must change nothing
