@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from scenelens.operators import dataset as D
 from scenelens.operators import embedding as EMB
 from scenelens.operators import models as M
+from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel, centroid_comparison
 from scenelens.operators.labels import fit_indexer
-from scenelens.session import run_dir
+from scenelens.session import cut_lineage, run_dir
 from scenelens.sources import images as I
 from scenelens.sources.tables import read_table
 
@@ -187,6 +188,27 @@ def extract_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("path", "label", "width", "height", "embedding")
 
 
+def embedded_files(files: DataFrame, class_folders: DataFrame, model=None) -> DataFrame:
+    """Labelled and incoming images decoded and embedded in one scan.
+
+    One row per decodable file that is either in a class folder (`label`
+    set) or below an Incoming folder (`batch` set): path, label, batch,
+    embedding. Only these small rows are kept (materialised once), so jobs
+    that train on labelled images and score incoming ones read the file
+    contents a single time.
+    """
+    folders = class_folders.select(F.col("folder").alias("_folder"), "label")
+    tagged = (
+        files.join(broadcast_if_small(folders), I.folder_of("path") == F.col("_folder"), "left")
+        .drop("_folder")
+        .withColumn("batch", I.incoming_batch("path"))
+        .where(F.col("label").isNotNull() | F.col("batch").isNotNull())
+    )
+    decoded = I.decodable(I.decode_files(tagged, keep=("label", "batch")))
+    rows = decoded.select("path", "label", "batch", EMB.embed(F.col("image"), model).alias("embedding"))
+    return cut_lineage(rows, spread=False)
+
+
 def _image_features(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     features, _ = image_features(_files(spark, data_dir), _folders(spark, data_dir), model)
     return features
@@ -254,24 +276,28 @@ def train_image_forest(features: DataFrame, out_dir: str | None = None):
     return M.fit(data, indexer, M.RANDOM_FOREST)
 
 
-def classify_incoming(model, files: DataFrame, tag: str = DEFAULT_TAG, embed_model=None) -> DataFrame:
-    incoming = incoming_images(files, tag).withColumn("embedding", EMB.embed(F.col("image"), embed_model))
-    scored = M.score(model, M.with_features(incoming))
+def classify_incoming(model, incoming: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Score embedded incoming images (path, batch, embedding), all tagged `tag`."""
+    scored = M.score(model, M.with_features(incoming.withColumn("tag", F.lit(tag))))
     return scored.select("path", "batch", "tag", M.PREDICTED, "probability")
 
 
+def _train_and_classify(spark: SparkSession, data_dir: str, job: str, tag: str) -> DataFrame:
+    embedded = embedded_files(_files(spark, data_dir), _folders(spark, data_dir))
+    labelled = embedded.where(F.col("label").isNotNull()).select("path", "label", "embedding")
+    incoming = embedded.where(F.col("batch").isNotNull()).select("path", "batch", "embedding")
+    model = train_image_forest(labelled, run_dir(spark, job))
+    return classify_incoming(model, incoming, tag)
+
+
 def train_forest_classify_folder(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
-    out = run_dir(spark, "train_forest_classify_folder")
-    model = train_image_forest(_image_features(spark, data_dir), out)
-    return classify_incoming(model, _files(spark, data_dir), tag).select(
+    return _train_and_classify(spark, data_dir, "train_forest_classify_folder", tag).select(
         "path", "tag", M.PREDICTED, "probability"
     )
 
 
 def incoming_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_dir(spark, "incoming_class_counts")
-    model = train_image_forest(_image_features(spark, data_dir), out)
-    scored = classify_incoming(model, _files(spark, data_dir))
+    scored = _train_and_classify(spark, data_dir, "incoming_class_counts", DEFAULT_TAG)
     return scored.groupBy("batch", M.PREDICTED).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -296,10 +322,11 @@ def similar_images_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     """For every incoming image, the k labelled images of highest cosine (exact)."""
     from scenelens.operators.neighbours import top_k_cosine
 
-    incoming = incoming_images(_files(spark, data_dir)).select(
-        F.col("path").alias("query_path"), EMB.embed(F.col("image")).alias("embedding")
+    embedded = embedded_files(_files(spark, data_dir), _folders(spark, data_dir))
+    incoming = embedded.where(F.col("batch").isNotNull()).select(
+        F.col("path").alias("query_path"), "embedding"
     )
-    labelled = _image_features(spark, data_dir).select(
+    labelled = embedded.where(F.col("label").isNotNull()).select(
         F.col("path").alias("match_path"), F.col("label").alias("match_label"), F.col("embedding").alias("_cv")
     )
     return top_k_cosine(
