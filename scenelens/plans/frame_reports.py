@@ -377,3 +377,55 @@ SELECT frame_id,
        [v[3], v[2], v[1]] AS first_rgb
 FROM pixel_bytes
 """
+
+# One stand-in embedding value: the normalised mean of one channel over one
+# image quadrant, 0 when the quadrant is empty. Grey frames use their one
+# byte for every channel; colour frames are stored blue, green, red.
+_QUADRANT_MEAN_SQL = (
+    "coalesce((list_avg(list_transform("
+    "list_filter(range(h * w), lambda p: (p // w < h // 2) = {top} AND (p % w < w // 2) = {left}), "
+    "lambda p: v[1 + CASE WHEN c = 1 THEN p ELSE p * 3 + {offset} END])) / 255.0 - {mean}) / {std}, 0.0)"
+)
+# Channel normalisation: means and standard deviations of red, green, blue.
+_CHANNEL_MEAN = (0.485, 0.456, 0.406)
+_CHANNEL_STD = (0.229, 0.224, 0.225)
+
+FRAME_EMBEDDING_SQL = """
+WITH frames AS (
+    SELECT DISTINCT ON (frame_id) frame_id, source_id, clip_id, frame_no,
+           image.height AS h, image.width AS w, image.nChannels AS c, hex(image.data) AS hx
+    FROM video_frames
+    WHERE image IS NOT NULL AND image.height >= 1 AND image.width >= 1 AND image.nChannels IN (1, 3)
+      AND octet_length(image.data) = image.height * image.width * image.nChannels
+),
+pixel_bytes AS (
+    SELECT *, list_transform(range(h * w * c), lambda i: ('0x' || substr(hx, 2 * i + 1, 2))::INTEGER) AS v
+    FROM frames
+)
+SELECT frame_id, source_id, clip_id, frame_no, [
+""" + ",\n".join(
+    _QUADRANT_MEAN_SQL.format(
+        top=top, left=left, offset=2 - channel, mean=_CHANNEL_MEAN[channel], std=_CHANNEL_STD[channel]
+    )
+    for top, left in (("true", "true"), ("true", "false"), ("false", "true"), ("false", "false"))
+    for channel in range(3)
+) + """
+] AS embedding
+FROM pixel_bytes
+"""
+
+CONSECUTIVE_FRAME_SIMILARITY_SQL = """
+WITH embedded AS (""" + FRAME_EMBEDDING_SQL + """),
+paired AS (
+    SELECT clip_id, frame_no, embedding,
+           lag(frame_no) OVER (PARTITION BY clip_id ORDER BY frame_no) AS prev_frame_no,
+           lag(embedding) OVER (PARTITION BY clip_id ORDER BY frame_no) AS prev
+    FROM embedded
+)
+SELECT clip_id, frame_no, prev_frame_no,
+       list_dot_product(embedding, prev)
+           / (greatest(sqrt(list_dot_product(embedding, embedding)), 1e-6)
+              * greatest(sqrt(list_dot_product(prev, prev)), 1e-6)) AS cosine
+FROM paired
+WHERE prev_frame_no IS NOT NULL
+"""

@@ -30,6 +30,8 @@ def _norm(value):
         return value
     if hasattr(value, "isoformat"):
         return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     return value
 
 

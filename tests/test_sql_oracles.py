@@ -12,6 +12,9 @@ CASES = [
     ("labelled_folder_scan", image_reports.labelled_folder_scan, image_reports.LABELLED_FOLDER_SCAN_SQL),
     ("frame_stream_ingest", stream_reports.frame_stream_ingest, frame_reports.FRAME_STREAM_INGEST_SQL),
     ("channel_reorder", frame_reports.channel_reorder, frame_reports.CHANNEL_REORDER_SQL),
+    ("frame_embedding", frame_reports.frame_embedding, frame_reports.FRAME_EMBEDDING_SQL),
+    ("consecutive_frame_similarity", frame_reports.consecutive_frame_similarity,
+     frame_reports.CONSECUTIVE_FRAME_SIMILARITY_SQL),
 ]
 
 
