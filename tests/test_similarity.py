@@ -90,3 +90,30 @@ def test_top_k(spark, clustered, exact):
         hits += len(set(ranked) & set(expected))
         total += len(expected)
     assert hits / total >= 0.9
+
+
+def test_class_separation_and_quantiles_brute_force(spark, sf001):
+    import math
+
+    from scenelens.plans import archive_reports
+
+    rows = archive_reports.valid_archive_vectors(spark, sf001).collect()
+    by_label = {}
+    for r in rows:
+        by_label.setdefault(r.label, []).append(np.array(r.embedding))
+    cents = {label: np.mean(vs, axis=0) for label, vs in by_label.items()}
+    sep = {r.label: r for r in archive_reports.class_separation(spark, sf001).collect()}
+    quant = {r.label: r for r in archive_reports.similarity_quantiles(spark, sf001).collect()}
+    for label, vs in by_label.items():
+        own = [_cos(v, cents[label]) for v in vs]
+        other = [max(_cos(v, c) for l, c in cents.items() if l != label) for v in vs]
+        assert sep[label].n == len(vs)
+        assert sep[label].mean_own == pytest.approx(np.mean(own))
+        assert sep[label].mean_other == pytest.approx(np.mean(other))
+        assert sep[label].n_closer_other == sum(o > w for o, w in zip(other, own))
+        ordered = sorted(own)
+        n = len(ordered)
+        for p, value in ((0.05, quant[label].q05), (0.5, quant[label].q50), (0.95, quant[label].q95)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(ordered) if abs(v - value) < 1e-9]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
