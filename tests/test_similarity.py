@@ -117,3 +117,53 @@ def test_class_separation_and_quantiles_brute_force(spark, sf001):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(ordered) if abs(v - value) < 1e-9]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_archive_reports_brute_force(spark, sf001):
+    import hashlib
+
+    from scenelens.plans import archive_reports as R
+
+    rows = R.valid_archive_vectors(spark, sf001).collect()
+    vec = {(r.archive, r.label, r.position): np.array(r.embedding) for r in rows}
+    bucket = {
+        k: int(hashlib.md5(f"42:{k[0]}|{k[1]}|{k[2]}".encode()).hexdigest()[:8], 16) % 100 for k in vec
+    }
+    train = [k for k in vec if bucket[k] < 70]
+    labels = sorted({k[1] for k in train})
+    cents = {l: np.mean([vec[k] for k in train if k[1] == l], axis=0) for l in labels}
+
+    preds = {(r.archive, r.label, r.position): r for r in R.nearest_centroid_predictions(spark, sf001).collect()}
+    assert set(preds) == {k for k in vec if bucket[k] >= 70}
+    for k, r in preds.items():
+        d = {l: round(float(((vec[k] - c) ** 2).sum()), 9) for l, c in cents.items()}
+        best = min(labels, key=lambda l: (d[l], l))
+        assert r.predicted_label == best and r.distance == pytest.approx(d[best])
+
+    decoded = R.label_decode(spark, sf001).collect()
+    assert all(r.predicted_label == preds[(r.archive, r.label, r.position)].predicted_label for r in decoded)
+
+    ordered = {l: sorted(k for k in vec if k[1] == l) for l in {k[1] for k in vec}}
+    report = {(r.label_a, r.label_b): r.cosine for r in R.cosine_similarity_report(spark, sf001).collect()}
+    for l, keys in ordered.items():
+        if len(keys) >= 2:
+            assert report[(l, l)] == pytest.approx(_cos(vec[keys[0]], vec[keys[1]]))
+    for a in ordered:
+        for b in ordered:
+            if a < b:
+                assert report[(a, b)] == pytest.approx(_cos(vec[ordered[a][0]], vec[ordered[b][0]]))
+
+    within = {(r.archive, r.position, r.label): r.cosine for r in R.within_class_similarity(spark, sf001).collect()}
+    for l, keys in ordered.items():
+        first = keys[0]
+        for k in keys[1:]:
+            assert within[(k[0], k[2], l)] == pytest.approx(_cos(vec[k], vec[first]))
+    assert len(within) == len(vec) - len(ordered)
+
+    cross = R.cross_class_similarity(spark, sf001).collect()
+    sizes = {l: min(5, len(keys)) for l, keys in ordered.items()}
+    assert len(cross) == sum(sizes[a] * sizes[b] for a in sizes for b in sizes if a < b)
+    for r in cross:
+        a = ordered[r.label_a][r.rank_a - 1]
+        b = ordered[r.label_b][r.rank_b - 1]
+        assert r.cosine == pytest.approx(_cos(vec[a], vec[b]))
