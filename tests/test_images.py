@@ -188,3 +188,31 @@ def test_onnx_model_embeds_resized_images(files, tmp_path):
         rgb = np.repeat(px[:, :, :1], 3, axis=2) if px.shape[2] in (1, 2) else px[:, :, :3]
         tensor = P.normalised(P.resize_bilinear(np.ascontiguousarray(rgb), 16, 16))
         assert np.allclose(r.e, tensor.reshape(3, -1).mean(axis=1), atol=1e-5)
+
+
+def test_size_profile_brute_force(spark, odd):
+    import pyarrow.parquet as pq
+
+    from scenelens.functions import png
+
+    rows = pq.read_table(os.path.join(odd, "image_files.parquet")).to_pylist()
+    expected = {}
+    for r in rows:
+        folder = r["path"].rsplit("/", 2)[-2]
+        e = expected.setdefault(folder, {"n_files": 0, "n_decodable": 0, "channels": [], "w": [], "h": [], "bytes": 0})
+        e["n_files"] += 1
+        e["bytes"] += r["length"]
+        reason, px = png.classify(r["content"])
+        if reason is None:
+            e["n_decodable"] += 1
+            e["channels"].append(px.shape[2])
+            e["h"].append(px.shape[0])
+            e["w"].append(px.shape[1])
+    got = {r.folder: r for r in image_reports.image_size_profile(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for folder, e in expected.items():
+        r = got[folder]
+        assert (r.n_files, r.n_decodable, r.total_bytes) == (e["n_files"], e["n_decodable"], e["bytes"])
+        assert (r.n_grey, r.n_colour, r.n_alpha) == tuple(e["channels"].count(c) for c in (1, 3, 4))
+        assert r.min_width == (min(e["w"]) if e["w"] else None)
+        assert r.max_height == (max(e["h"]) if e["h"] else None)
