@@ -3,10 +3,15 @@
     python -m scenelens.plans.cli import-archives  --tables DIR --out DIR
     python -m scenelens.plans.cli extract-features --tables DIR --out DIR
     python -m scenelens.plans.cli train-compare    --tables DIR --out DIR
+    python -m scenelens.plans.cli ingest-frames    --tables DIR --out DIR [--frames DIR] [--once]
+    python -m scenelens.plans.cli classify-frames  --tables DIR --out DIR --model DIR [--frames DIR] [--once]
 
 `--tables` is the folder holding the input Parquet tables, `--out` the
-(shared) folder the job writes below. Submit with spark-submit or run with
-a local Spark installation.
+(shared) folder the job writes below. Stream commands read frame files
+from `--frames` (default: the frame table in `--tables`) and run until
+stopped, or until caught up with `--once`; their checkpoints live in
+`--out`, so a restarted command resumes where it stopped. Submit with
+spark-submit or run with a local Spark installation.
 """
 
 from __future__ import annotations
@@ -37,22 +42,66 @@ def _train_compare(spark: SparkSession, tables: str, out: str) -> None:
     train_compare_from_archives(spark, tables, out).show(truncate=False)
 
 
+def _frame_stream(spark: SparkSession, args):
+    from scenelens.sources.tables import SCHEMAS
+    from scenelens.streaming.sinks import read_table_stream
+
+    if args.frames:
+        return read_table_stream(spark, args.frames, "*.parquet", schema=SCHEMAS["video_frames"])
+    return read_table_stream(spark, args.tables, "video_frames")
+
+
+def _ingest_frames(spark: SparkSession, args) -> None:
+    from scenelens.sources.tables import read_table
+    from scenelens.streaming.frames import ingest_frames
+
+    query = ingest_frames(
+        _frame_stream(spark, args), read_table(spark, args.tables, "video_sources"),
+        args.out, posixpath.join(args.out, "checkpoint"), once=args.once,
+    )
+    if not args.once:
+        query.awaitTermination()
+
+
+def _classify_frames(spark: SparkSession, args) -> None:
+    from scenelens.streaming.frames import classify_stream
+
+    if not args.model:
+        raise SystemExit("classify-frames needs --model (a saved pipeline folder)")
+    query = classify_stream(
+        _frame_stream(spark, args), args.model, posixpath.join(args.out, "predictions"),
+        posixpath.join(args.out, "checkpoint"), once=args.once,
+    )
+    if not args.once:
+        query.awaitTermination()
+
+
 COMMANDS = {
     "import-archives": _import_archives,
     "extract-features": _extract_features,
     "train-compare": _train_compare,
 }
+STREAM_COMMANDS = {
+    "ingest-frames": _ingest_frames,
+    "classify-frames": _classify_frames,
+}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="scenelens")
-    parser.add_argument("command", choices=sorted(COMMANDS))
+    parser.add_argument("command", choices=sorted(COMMANDS) + sorted(STREAM_COMMANDS))
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder the job writes below")
+    parser.add_argument("--frames", help="folder that frame files land in (stream commands)")
+    parser.add_argument("--model", help="saved pipeline folder (classify-frames)")
+    parser.add_argument("--once", action="store_true", help="stop when caught up (stream commands)")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"scenelens {args.command}").getOrCreate()
     try:
-        COMMANDS[args.command](spark, args.tables, args.out)
+        if args.command in COMMANDS:
+            COMMANDS[args.command](spark, args.tables, args.out)
+        else:
+            STREAM_COMMANDS[args.command](spark, args)
     finally:
         spark.stop()
 
