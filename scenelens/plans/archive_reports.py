@@ -103,6 +103,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def import_feature_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import every archive into a fresh feature table below the shared folder and return it."""
     return import_archives(spark, _archives(spark, data_dir), run_dir(spark, "import_feature_archives"))
 
 
@@ -135,10 +136,12 @@ def feature_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive member with dtype, shape and import status; unreadable archives get one row."""
     return A.archive_members(_archives(spark, data_dir))
 
 
 def feature_table_validation(spark: SparkSession, data_dir: str, width: int = A.EMBEDDING_WIDTH) -> DataFrame:
+    """Per class, rows of importable members that pass or fail the width and finiteness checks."""
     rows = A.archive_rows(_archives(spark, data_dir))
     valid = A.is_valid(width)
     return rows.groupBy("label").agg(
@@ -151,6 +154,7 @@ def feature_table_validation(spark: SparkSession, data_dir: str, width: int = A.
 
 
 def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction run folder: archives, unreadable ones, valid and invalid vectors, refused members, bytes."""
     table = _archives(spark, data_dir)
     stats = A.archive_stats(table)
     run = F.regexp_extract("archive", r"/([^/]*)/[^/]*$", 1)
@@ -171,46 +175,56 @@ def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_classes(spark: SparkSession, data_dir: str, labels=("door", "stairs")) -> DataFrame:
+    """Valid vectors of the chosen classes (exact label match) with their width."""
     return D.select_classes(valid_archive_vectors(spark, data_dir), labels).select(
         *KEY, F.size("embedding").alias("width")
     )
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid vector with its hash bucket and train/test assignment (seed 42, 70/30)."""
     return split_archive_vectors(spark, data_dir).select(*KEY, "bucket", "split")
 
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per split and class, plus one total per split with a null label."""
     return D.split_counts(split_archive_vectors(spark, data_dir).select("label", "split"))
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class dictionary over all valid vectors: most frequent first, ties by label text."""
     return label_dictionary(valid_archive_vectors(spark, data_dir))
 
 
 def class_exemplars(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """The first k vectors of each class by archive and position."""
     return D.exemplars(valid_archive_vectors(spark, data_dir).drop("embedding"), k).select(
         "label", "rank", "archive", "position"
     )
 
 
 def vector_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid vector through an MLlib vector and back, with width, length and exactness."""
     return D.vector_roundtrip(valid_archive_vectors(spark, data_dir))
 
 
 def per_class_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: rows, archives, zero vectors, length range and mean element."""
     return D.feature_stats(valid_archive_vectors(spark, data_dir))
 
 
 def class_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: rows with copies kept, distinct vectors and contributing archives."""
     return D.class_union(valid_archive_vectors(spark, data_dir))
 
 
 def approx_distinct_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: exact rows and a HyperLogLog estimate of distinct vectors."""
     return D.approx_distinct_vectors(valid_archive_vectors(spark, data_dir))
 
 
 def class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every dimension per class, one row per class and dimension."""
     return centroid_long(valid_archive_vectors(spark, data_dir))
 
 
@@ -229,6 +243,7 @@ def nearest_centroid(split: DataFrame) -> DataFrame:
 
 
 def nearest_centroid_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test vector labelled by the nearest training centroid."""
     return nearest_centroid(split_archive_vectors(spark, data_dir))
 
 
@@ -239,22 +254,27 @@ def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the nearest-centroid predictions."""
     return E.accuracy(_evaluated(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled confusion matrix of the nearest-centroid predictions."""
     return E.confusion_matrix(_evaluated(spark, data_dir))
 
 
 def confusion_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells of the nearest-centroid predictions with All totals."""
     return E.confusion_margins(_evaluated(spark, data_dir))
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class precision, recall and F1 of the nearest-centroid predictions."""
     return E.class_metrics(_evaluated(spark, data_dir))
 
 
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n nearest-centroid predictions in key order, marked correct or not."""
     preds = nearest_centroid_predictions(spark, data_dir)
     return D.preview(preds, KEY, n).select(
         *KEY, "predicted_label", (F.col("predicted_label") == F.col("label")).alias("correct")
@@ -370,6 +390,7 @@ def similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class: mean cosine to its own centroid and to the nearest other one."""
     return _compared(spark, data_dir).groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("own").alias("mean_own"),

@@ -88,6 +88,7 @@ STREAM_COMMANDS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="scenelens")
     parser.add_argument("command", choices=sorted(COMMANDS) + sorted(STREAM_COMMANDS))
     parser.add_argument("--tables", required=True, help="folder holding the input tables")

@@ -38,6 +38,7 @@ def lag_seconds() -> F.Column:
 
 
 def channel_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct colour frame: RGB channel sums and the top-left pixel after reordering from BGR."""
     colour = FR.decodable(_frames(spark, data_dir)).where(F.col("image.nChannels") == 3)
     return (
         colour.select("frame_id", FR.rgb_channel_sums(F.col("image")).alias("_s"))
@@ -63,6 +64,7 @@ def embed_frames(frames: DataFrame, model=None) -> DataFrame:
 
 
 def frame_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct decodable frame embedded with the stand-in model."""
     return embed_frames(_frames(spark, data_dir)).select(
         "frame_id", "source_id", "clip_id", "frame_no", "embedding"
     )
@@ -97,6 +99,7 @@ def image_centroids(spark: SparkSession, data_dir: str, model=None) -> CentroidM
 
 
 def label_frames(frames: DataFrame, centroids: CentroidModel) -> DataFrame:
+    """Frames with an embedding labelled by the nearest class centroid."""
     return frames.withColumn("_p", centroids.nearest("embedding")).select(
         "frame_id", "source_id", "clip_id", "_p.predicted_label", "_p.distance"
     )
@@ -107,6 +110,7 @@ def _frame_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct decodable frame labelled by the nearest labelled-image centroid."""
     return _frame_labels(spark, data_dir).select("frame_id", "source_id", "predicted_label", "distance")
 
 
@@ -126,6 +130,7 @@ def majority(df: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def clip_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clip, the most frequent frame label and its share."""
     labels = _frame_labels(spark, data_dir)
     sources = labels.groupBy("clip_id").agg(F.min("source_id").alias("source_id"))
     top = majority(labels, "clip_id", "predicted_label")
@@ -152,6 +157,7 @@ def normalised_reviews(reviews: DataFrame, class_folders: DataFrame) -> DataFram
 
 
 def ground_truth(reviews: DataFrame, class_folders: DataFrame) -> DataFrame:
+    """One reviewed class per frame from normalised, de-duplicated reviews (majority wins)."""
     usable = normalised_reviews(reviews, class_folders).where("usable")
     top = majority(usable, "frame_id", "norm_label")
     return top.select(
@@ -172,10 +178,12 @@ def _class_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One reviewed class per frame from the review table."""
     return ground_truth(_reviews(spark, data_dir), _class_folders(spark, data_dir))
 
 
 def frame_review_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of frame labels against reviewed classes."""
     truth = frame_ground_truth(spark, data_dir).select("frame_id", F.col("label").alias("actual"))
     predicted = frame_nearest_centroid(spark, data_dir).select(
         "frame_id", F.col("predicted_label").alias("predicted")
@@ -184,6 +192,7 @@ def frame_review_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer: usable reviews, agreement with the frame majority, unusable reviews."""
     reviews = normalised_reviews(_reviews(spark, data_dir), _class_folders(spark, data_dir))
     truth = ground_truth(_reviews(spark, data_dir), _class_folders(spark, data_dir)).select(
         "frame_id", F.col("label").alias("_truth")
@@ -207,6 +216,7 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frame_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera: distinct frames and approximate 50th, 90th and 99th percentile arrival delay."""
     frames = (
         _frames(spark, data_dir)
         .select("frame_id", "source_id", lag_seconds().alias("lag"))
@@ -221,6 +231,7 @@ def frame_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_frame_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera: deliveries, frames, repeats, clips, invalid and late frames, capture span."""
     frames = _frames(spark, data_dir).select(
         "frame_id",
         "source_id",

@@ -58,11 +58,13 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose own folder is a class folder, with the label it gives."""
     files = _files(spark, data_dir).select("path", "length")
     return I.labelled_files(files, _folders(spark, data_dir)).select("path", "folder", "label", "length")
 
 
 def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decodable image with size, stored channels and pixel sum."""
     return I.decodable(_decoded(spark, data_dir)).select(
         "path",
         F.col("image.height").alias("height"),
@@ -73,10 +75,12 @@ def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that is not a usable image, with the reason."""
     return I.quarantined(_decoded(spark, data_dir))
 
 
 def image_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per folder: files, decodable share, colour modes, size range and bytes."""
     d = _decoded(spark, data_dir)
     ok = F.col("reason").isNull()
     ch = F.col("image.nChannels")
@@ -109,6 +113,7 @@ def incoming_images(files: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
 
 
 def incoming_image_batch(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Decodable images below Incoming folders with their arrival batch and one tag."""
     return incoming_images(_files(spark, data_dir), tag).select("path", "batch", "tag")
 
 
@@ -116,6 +121,7 @@ def incoming_image_batch(spark: SparkSession, data_dir: str, tag: str = DEFAULT_
 
 
 def image_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decodable image as a normalised channel-first tensor."""
     return I.decodable(_decoded(spark, data_dir)).select(
         "path",
         F.col("image.height").alias("height"),
@@ -125,6 +131,7 @@ def image_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_embedding(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Every decodable image embedded with the supplied (default: stand-in) model."""
     return I.decodable(_decoded(spark, data_dir)).select(
         "path", EMB.embed(F.col("image"), model).alias("embedding")
     )
@@ -174,6 +181,7 @@ def store_image_features(scan: DataFrame, out_dir: str) -> str:
 
 
 def read_image_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored image feature table with its declared schema."""
     return spark.read.schema(IMAGE_FEATURE_SCHEMA).parquet(path)
 
 
@@ -184,6 +192,7 @@ def extract_features(spark: SparkSession, data_dir: str, out_dir: str, model=Non
 
 
 def extract_image_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract and store labelled image features below the shared folder and return them."""
     stored = extract_features(spark, data_dir, run_dir(spark, "extract_image_features"))
     return stored.select("path", "label", "width", "height", "embedding")
 
@@ -247,6 +256,7 @@ def image_resize(spark: SparkSession, data_dir: str, height: int = 224, width: i
 
 
 def image_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest, logistic and one-vs-rest models compared on one hash split of image features."""
     from scenelens.plans.model_reports import prepare, train_and_compare
 
     feats = D.with_split(_image_features(spark, data_dir), ["path"])
@@ -291,17 +301,20 @@ def _train_and_classify(spark: SparkSession, data_dir: str, job: str, tag: str)
 
 
 def train_forest_classify_folder(spark: SparkSession, data_dir: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Train the forest on labelled images and classify every incoming image."""
     return _train_and_classify(spark, data_dir, "train_forest_classify_folder", tag).select(
         "path", "tag", M.PREDICTED, "probability"
     )
 
 
 def incoming_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted classes of incoming images counted per arrival batch."""
     scored = _train_and_classify(spark, data_dir, "incoming_class_counts", DEFAULT_TAG)
     return scored.groupBy("batch", M.PREDICTED).agg(F.count(F.lit(1)).alias("n"))
 
 
 def mislabel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled images closer (by cosine) to another class centroid than to their own."""
     feats = _image_features(spark, data_dir).persist()
     model = CentroidModel.fit(feats)
     compared = feats.withColumn("_c", centroid_comparison(model))
@@ -449,4 +462,5 @@ def duplicate_files(files: DataFrame, class_folders: DataFrame) -> DataFrame:
 
 
 def duplicate_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-identical copies among the image files, flagged when filed under different classes."""
     return duplicate_files(_files(spark, data_dir), _folders(spark, data_dir))

@@ -46,18 +46,22 @@ def _predict(spark: SparkSession, data_dir: str, kind: str, with_probability: bo
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest of 10 trees fitted on the training split; every test vector with its prediction."""
     return _predict(spark, data_dir, M.RANDOM_FOREST, True)
 
 
 def logistic_regression_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elastic-net multinomial logistic model; every test vector with its prediction."""
     return _predict(spark, data_dir, M.LOGISTIC_REGRESSION, True)
 
 
 def one_vs_rest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One binary logistic model per class; every test vector with the winning class."""
     return _predict(spark, data_dir, M.ONE_VS_REST, False)
 
 
 def boosted_trees_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted-tree model per class; every test vector with the winning class."""
     return _predict(spark, data_dir, M.BOOSTED_ONE_VS_REST, False)
 
 
@@ -105,6 +109,7 @@ def fit_and_score_all(train: DataFrame, test: DataFrame, indexer, kinds=MODEL_KI
 
 
 def model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion cells with All totals for each compared model on the shared test split."""
     train, test, indexer = _prepared(spark, data_dir)
     _, predictions = fit_and_score_all(train, test, indexer)
     return margins_by_model(predictions)
@@ -159,10 +164,12 @@ def train_compare_from_archives(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def train_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, train the three models on one split, store them and report their accuracy."""
     return train_compare_from_archives(spark, data_dir, run_dir(spark, "train_compare_classifiers"))
 
 
 def logistic_coefficient_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero coefficients of the elastic-net model, warning when all are zero."""
     train, test, indexer = _prepared(spark, data_dir)
     model = M.fit(train, indexer, M.LOGISTIC_REGRESSION)
     n_coefficients, n_nonzero = M.check_logistic_coefficients(model)
@@ -199,6 +206,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees_binary(spark: SparkSession, data_dir: str, labels=("door", "face")) -> DataFrame:
+    """Boosted trees on door and face vectors; held-out accuracy, or an error for other class counts."""
     split = split_archive_vectors(spark, data_dir).where(F.col("label").isin(list(labels)))
     return boosted_binary(split, run_dir(spark, "train_boosted_trees_binary"))
 

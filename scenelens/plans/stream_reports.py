@@ -45,6 +45,7 @@ def save_image_one_vs_rest(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def frame_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the frame stream in a clean frame table and return its rows."""
     out = run_dir(spark, "frame_stream_ingest")
     SF.ingest_frames(
         _frame_stream(spark, data_dir),
@@ -68,12 +69,14 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the frame stream with a saved forest and return the appended predictions."""
     return _classified(spark, data_dir).select(
         "frame_id", "source_id", "clip_id", "frame_no", "captured_at", M.PREDICTED
     )
 
 
 def classify_frame_stream_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify the frame stream batch by batch with a saved one-vs-rest model."""
     out = run_dir(spark, "classify_frame_stream_one_vs_rest")
     model_path = save_image_one_vs_rest(spark, data_dir, out)
     root = posixpath.join(out, "predictions")
@@ -93,6 +96,7 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera, how often streamed predictions agree with reviewed classes."""
     predicted = classify_frame_stream(spark, data_dir).select("frame_id", "source_id", M.PREDICTED)
     truth = frame_ground_truth(spark, data_dir).select("frame_id", F.col("label").alias("_truth"))
     joined = predicted.join(truth, "frame_id")
@@ -103,6 +107,7 @@ def stream_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed predictions counted per camera, capture hour and class."""
     out = run_dir(spark, "camera_hourly_class_counts")
     model_path = save_image_forest(spark, data_dir, out)
     root = posixpath.join(out, "counts")
@@ -111,6 +116,7 @@ def camera_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the archive table as a stream and return the resulting feature table."""
     out = run_dir(spark, "archive_stream_import")
     SA.import_archive_stream(
         read_table_stream(spark, data_dir, "feature_archives"), out, posixpath.join(out, "checkpoint")
