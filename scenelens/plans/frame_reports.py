@@ -70,20 +70,51 @@ def frame_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consecutive_frame_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frame against the nearest earlier decodable frame of its clip."""
-    from scenelens.functions import vectors as V
+# Frames per ordering bucket when pairing each frame with the one before it.
+FRAMES_PER_BUCKET = 4096
+
+
+def previous_frames(frames: DataFrame, bucket_size: int = FRAMES_PER_BUCKET) -> DataFrame:
+    """Each frame with the nearest earlier frame of its clip (number and embedding).
 
-    emb = embed_frames(_frames(spark, data_dir))
-    w = Window.partitionBy("clip_id").orderBy("frame_no")
-    prev = emb.select(
+    Frames are ordered within buckets of `bucket_size` frame numbers, so a
+    very long clip is spread over many tasks; each bucket's first frame is
+    paired with the last frame of the nearest earlier non-empty bucket,
+    found over one row per bucket.
+    """
+    bucketed = frames.withColumn("_b", F.floor(F.col("frame_no") / bucket_size))
+    w = Window.partitionBy("clip_id", "_b").orderBy("frame_no")
+    inner = bucketed.select(
         "clip_id",
+        "_b",
         "frame_no",
         "embedding",
-        F.lag("frame_no").over(w).alias("prev_frame_no"),
-        F.lag("embedding").over(w).alias("_prev"),
+        F.lag("frame_no").over(w).alias("_prev_no"),
+        F.lag("embedding").over(w).alias("_prev_vec"),
+    )
+    last = bucketed.groupBy("clip_id", "_b").agg(
+        F.max_by(F.struct("frame_no", "embedding"), "frame_no").alias("_last")
+    )
+    carried = last.select(
+        "clip_id", "_b", F.lag("_last").over(Window.partitionBy("clip_id").orderBy("_b")).alias("_carry")
     )
-    return prev.where(F.col("prev_frame_no").isNotNull()).select(
+    joined = inner.join(carried, ["clip_id", "_b"])
+    first_in_bucket = F.col("_prev_no").isNull()
+    return joined.select(
+        "clip_id",
+        "frame_no",
+        "embedding",
+        F.when(first_in_bucket, F.col("_carry.frame_no")).otherwise(F.col("_prev_no")).alias("prev_frame_no"),
+        F.when(first_in_bucket, F.col("_carry.embedding")).otherwise(F.col("_prev_vec")).alias("_prev"),
+    )
+
+
+def consecutive_frame_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frame against the nearest earlier decodable frame of its clip."""
+    from scenelens.functions import vectors as V
+
+    paired = previous_frames(embed_frames(_frames(spark, data_dir)))
+    return paired.where(F.col("prev_frame_no").isNotNull()).select(
         "clip_id", "frame_no", "prev_frame_no", V.cosine("embedding", "_prev").alias("cosine")
     )
 

@@ -70,3 +70,17 @@ def test_mislabel_candidates_brute_force(spark, sf001):
     for path, (best, own, near) in expected.items():
         assert got[path].nearest_label == best
         assert abs(got[path].own_cosine - own) < 1e-9 and abs(got[path].margin - (near - own)) < 1e-9
+
+
+def test_previous_frames_across_buckets(spark):
+    # Made-up frame numbers with gaps and empty buckets between them.
+    numbers = {"c1": [0, 1, 2, 5, 9, 10, 31, 32], "c2": [7], "c3": [3, 40]}
+    rows = [(clip, n, [float(n), 1.0]) for clip, ns in numbers.items() for n in ns]
+    df = spark.createDataFrame(rows, "clip_id string, frame_no long, embedding array<double>")
+    got = {
+        (r.clip_id, r.frame_no): r.prev_frame_no
+        for r in frame_reports.previous_frames(df, bucket_size=4).collect()
+    }
+    for clip, ns in numbers.items():
+        for i, n in enumerate(ns):
+            assert got[(clip, n)] == (ns[i - 1] if i else None)
