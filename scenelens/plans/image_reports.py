@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,7 +275,12 @@ def train_image_forest(features: DataFrame, out_dir: str | None = None):
     data = M.with_features(features).persist()
     indexer = fit_indexer(data)
     split = D.with_split(data, ["path"])
-    holdout_model = M.fit(split.where(F.col("split") == "train"), indexer, M.RANDOM_FOREST)
+    # The held-out check and the final model are independent fits; they run
+    # as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        holdout = pool.submit(M.fit, split.where(F.col("split") == "train"), indexer, M.RANDOM_FOREST)
+        final = pool.submit(M.fit, data, indexer, M.RANDOM_FOREST)
+        holdout_model, final_model = holdout.result(), final.result()
     held_out = M.score(holdout_model, split.where(F.col("split") == "test"), with_probability=False)
     from scenelens.operators.evaluation import accuracy
 
@@ -283,7 +289,7 @@ def train_image_forest(features: DataFrame, out_dir: str | None = None):
         report.write.mode("overwrite").parquet(posixpath.join(out_dir, "holdout_accuracy"))
     for row in report.collect():
         log.info("held-out accuracy %s (%s of %s)", row["accuracy"], row["n_correct"], row["n"])
-    return M.fit(data, indexer, M.RANDOM_FOREST)
+    return final_model
 
 
 def classify_incoming(model, incoming: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
