@@ -16,6 +16,7 @@ from scenelens.operators import evaluation as E
 from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel
 from scenelens.sources import frames as FR
+from scenelens.session import cut_lineage
 from scenelens.sources.tables import read_table
 
 # A frame arriving more than this many seconds after capture is late.
@@ -187,10 +188,9 @@ def normalised_reviews(reviews: DataFrame, class_folders: DataFrame) -> DataFram
     return joined.withColumn("usable", F.col("_class").isNotNull()).drop("_class")
 
 
-def ground_truth(reviews: DataFrame, class_folders: DataFrame) -> DataFrame:
-    """One reviewed class per frame from normalised, de-duplicated reviews (majority wins)."""
-    usable = normalised_reviews(reviews, class_folders).where("usable")
-    top = majority(usable, "frame_id", "norm_label")
+def truth_from(normalised: DataFrame) -> DataFrame:
+    """Majority class per frame from normalised reviews (see :func:`normalised_reviews`)."""
+    top = majority(normalised.where("usable"), "frame_id", "norm_label")
     return top.select(
         "frame_id",
         F.col("norm_label").alias("label"),
@@ -200,6 +200,11 @@ def ground_truth(reviews: DataFrame, class_folders: DataFrame) -> DataFrame:
     )
 
 
+def ground_truth(reviews: DataFrame, class_folders: DataFrame) -> DataFrame:
+    """One reviewed class per frame from normalised, de-duplicated reviews (majority wins)."""
+    return truth_from(normalised_reviews(reviews, class_folders))
+
+
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "frame_reviews")
 
@@ -224,10 +229,9 @@ def frame_review_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: usable reviews, agreement with the frame majority, unusable reviews."""
-    reviews = normalised_reviews(_reviews(spark, data_dir), _class_folders(spark, data_dir))
-    truth = ground_truth(_reviews(spark, data_dir), _class_folders(spark, data_dir)).select(
-        "frame_id", F.col("label").alias("_truth")
-    )
+    # Normalised once; the ground truth is derived from the same rows.
+    reviews = cut_lineage(normalised_reviews(_reviews(spark, data_dir), _class_folders(spark, data_dir)))
+    truth = truth_from(reviews).select("frame_id", F.col("label").alias("_truth"))
     joined = reviews.join(truth, "frame_id", "left")
     agg = joined.groupBy("reviewer").agg(
         F.sum(F.col("usable").cast("long")).alias("n_reviews"),
