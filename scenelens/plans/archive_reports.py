@@ -283,9 +283,10 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 
 def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index predicted labels with the fitted dictionary, then decode them."""
-    all_rows = valid_archive_vectors(spark, data_dir)
-    indexer = fit_indexer(all_rows)
-    preds = nearest_centroid_predictions(spark, data_dir)
+    # One unpacking feeds both the dictionary (all rows) and the predictions.
+    split = cut_lineage(split_archive_vectors(spark, data_dir), spread=False)
+    indexer = fit_indexer(split)
+    preds = nearest_centroid(split)
     indexed = indexer.copy().setInputCol("predicted_label").setOutputCol("predicted_index").transform(preds)
     decoded = decoder(indexer, "predicted_index", "_decoded").transform(indexed)
     return decoded.select(*KEY, "predicted_index", F.col("_decoded").alias("predicted_label"))
