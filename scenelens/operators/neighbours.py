@@ -149,9 +149,14 @@ def fit_cells(candidates: DataFrame, n_cells: int | None = None,
     return CellModel(centres, radius, max_len), assigned
 
 
+# Cosines are compared at this many decimals when ranking, so that equal
+# cosines computed along different paths tie and the key decides.
+RANK_DECIMALS = 12
+
+
 def _top(pairs: DataFrame, query_keys: Sequence[str], order_keys: Sequence[str], k: int) -> DataFrame:
     w = Window.partitionBy(*query_keys).orderBy(
-        F.col("cosine").desc(), *[F.col(c).asc() for c in order_keys]
+        F.round("cosine", RANK_DECIMALS).desc(), *[F.col(c).asc() for c in order_keys]
     )
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
@@ -168,8 +173,9 @@ def _block_fn(k: int, query_keys: list[str], candidate_keys: list[str], payload:
         scores = qm @ mm.T
         take = min(k, len(m))
         rows, picks = [], []
+        ranked = np.round(scores, RANK_DECIMALS)
         for i in range(len(q)):
-            s = scores[i]
+            s = ranked[i]
             if take < len(m):
                 threshold = np.partition(s, len(m) - take)[len(m) - take]
                 idx = np.nonzero(s >= threshold)[0]

@@ -58,3 +58,27 @@ def test_decoding_inverts_indexing(spark, labels):
     indexer = fit_indexer(df)
     back = decoder(indexer, "label_index", "decoded").transform(indexer.transform(df))
     assert all(r.label == r.decoded for r in back.collect())
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(0, 2**32 - 1), st.integers(2, 8), st.integers(1, 6))
+def test_exact_top_k_equals_brute_force(spark, seed, n_cells, k):
+    from scenelens.operators.neighbours import top_k_cosine
+
+    rng = np.random.default_rng(seed)
+    cands = rng.integers(-2, 3, size=(40, 4)).astype(float)  # small integers give exact ties
+    cands[3] = 0.0  # a zero vector
+    cands[7] = cands[8]  # a duplicate
+    queries = rng.integers(-2, 3, size=(6, 4)).astype(float)
+    q = spark.createDataFrame([(f"q{i}", v.tolist()) for i, v in enumerate(queries)], "qid string, embedding array<double>")
+    c = spark.createDataFrame([(f"c{i:02d}", v.tolist()) for i, v in enumerate(cands)], "cid string, cv array<double>")
+    got = {}
+    for r in top_k_cosine(q, c, k, ["qid"], ["cid"], "embedding", "cv", exact=True, n_cells=n_cells).collect():
+        got.setdefault(r.qid, []).append((r.rank, r.cid))
+
+    def cos(a, b):
+        return a @ b / (max(np.linalg.norm(a), 1e-6) * max(np.linalg.norm(b), 1e-6))
+
+    for i, v in enumerate(queries):
+        scored = sorted((-round(cos(v, w), 12), f"c{j:02d}") for j, w in enumerate(cands))[:k]
+        assert [cid for _, cid in sorted(got[f"q{i}"])] == [cid for _, cid in scored]
