@@ -132,6 +132,12 @@ def levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([short, np.sqrt(np.maximum(0, 1 - (short**2).sum(1)))]).astype(np.float32)
 
 
+def directed(queries: np.ndarray) -> np.ndarray:
+    """Queries of length 1, which are nearest to the levelled vectors of highest inner product."""
+    length = np.sqrt((queries**2).sum(1))
+    return np.column_stack([queries / length[:, None], np.zeros(len(queries))]).astype(np.float32)
+
+
 def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """About the k vectors with the highest inner product for every query.
 
@@ -176,7 +182,7 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> Data
         for batch in batches:
             for at in range(0, len(batch), TILE_QUERIES):
                 part = batch.iloc[at : at + TILE_QUERIES]
-                reach = graph.value.within(levelled(np.stack(part["vector"]), longest), REACH, sizes, COPIES * (k + 1))
+                reach = graph.value.within(directed(np.stack(part["vector"])), REACH, sizes, COPIES * (k + 1))
                 out = []
                 for query_id, query, own in zip(part["id"], part["vector"], reach, strict=True):
                     groups = np.concatenate([np.arange(first[x], first[x] + parts[x]) for x in own])

@@ -67,7 +67,7 @@ def _placed(hits: DataFrame) -> DataFrame:
     before = own.rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.col("gap") + F.length("value")).over(before), F.lit(0)) + F.col("gap")
     return (
-        hits.withColumns({"start": start, "behind": F.lead("behind").over(own)})
+        hits.withColumns({"start": start.cast("int"), "behind": F.lead("behind").over(own)})
         .withColumn("end", F.col("start") + F.length("value"))
         .where("kind is null or value is not null")
         .drop("at", "gap")
@@ -110,30 +110,36 @@ def revealing_words(values: DataFrame, docs: DataFrame) -> DataFrame:
     )
     entity = F.when(F.col("kind") == "email", F.lower("value")).when(F.col("kind") == "ip", F.col("value")).otherwise(_digits(F.col("value")))
     near = values.where("valid").select("doc_id", entity.alias("entity"), F.lower(around).alias("around"))
+    n_docs = docs.count()
+    known = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
+    share = lambda n_word: 1 + F.log(F.col("together") / F.greatest(n_word, F.col("together"))) / known
+    near = near.withColumn("word", F.explode(F.array_distinct(F.split("around", f"[^{WORD}]+"))))
+    n_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity")).where(F.col("n_entity") < n_docs)
+    near = near.where(F.length("word") >= MIN_WORD)
+    # Documents with the word near any value are a part of all that hold it. Where even
+    # their number makes the word too common, there is no need to count the rest.
+    n_near = near.groupBy("word").agg(F.count_distinct("doc_id").alias("n_near"))
     pairs = (
-        near.withColumn("word", F.explode(F.array_distinct(F.split("around", f"[^{WORD}]+"))))
-        .where(F.length("word") >= MIN_WORD)
-        .groupBy("entity", "word")
+        near.groupBy("entity", "word")
         .agg(F.count_distinct(F.xxhash64("around")).alias("contexts"), F.count_distinct("doc_id").alias("together"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
+        .join(n_entity, "entity")
+        .join(n_near, "word")
+        .where(share(F.col("n_near")) >= GENERALISE)
+        .drop("n_near")
     )
     pairs = stored(pairs, "word-pairs")
     words = pairs.select("word").distinct()
-    n_docs = docs.count()
     n_word = (
         docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), f"[^{WORD}]+"))).alias("word"))
         .join(words, "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("n_word"))
     )
-    n_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
-    share = 1 + F.log(F.col("together") / F.greatest("n_word", "together")) / F.log(F.lit(float(n_docs)) / F.col("n_entity"))
     return (
-        pairs.join(n_entity, "entity")
-        .join(n_word, "word")
-        .where(F.col("n_entity") < n_docs)
+        pairs.join(n_word, "word")
         .groupBy("word")
-        .agg(F.max(share).alias("disclosure"))
+        .agg(F.max(share(F.col("n_word"))).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE)
     )
 

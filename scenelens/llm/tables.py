@@ -27,7 +27,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def buckets_for(rows: int, rows_per_bucket: int = 50_000) -> int:
+def buckets_for(rows: int, rows_per_bucket: int = 10_000) -> int:
     """Number of buckets that hold about `rows_per_bucket` rows each."""
     return rows // rows_per_bucket + 1
 
