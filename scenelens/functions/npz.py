@@ -59,7 +59,7 @@ def _read_member(name: str, raw: bytes, load: bool) -> Member:
     size = int(np.prod(shape)) if len(shape) else 1
     if size == 0:
         return Member(label, dname, shape, EMPTY)
-    if len(shape) != 2 or dtype.kind != "f":
+    if len(shape) != 2 or dtype.kind != "f" or dtype.itemsize not in (4, 8):
         return Member(label, dname, shape, NOT_2D)
     # Reading the payload also proves the member is complete.
     f.seek(0)

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 # Name of the total row and column of a confusion matrix with margins.
 TOTAL = "All"
-# Largest number of predicted classes a zero-filled matrix may have.
-MAX_CLASSES = 10_000
 
 
 def accuracy(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
@@ -48,22 +46,17 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
     """Zero-filled (actual, predicted, n) over observed axes.
 
     Rows are the observed actual labels, columns the observed predicted
-    labels (so the matrix may not be square); the wide pivot is filled with
-    0 and turned back into long form.
+    labels, so the matrix may not be square.
     """
     cells = confusion_counts(df, actual, predicted)
-    # The axis is one value per predicted class, read with a bound.
-    axis_rows = cells.select("predicted").distinct().limit(MAX_CLASSES + 1).collect()
-    if len(axis_rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} predicted classes")
-    predicted_axis = sorted(r[0] for r in axis_rows if r[0] is not None)
-    if not predicted_axis:
-        return cells.limit(0)
-    wide = cells.groupBy("actual").pivot("predicted", predicted_axis).agg(F.sum("n")).fillna(0)
-    columns = [c for c in wide.columns if c != "actual"]
-    return wide.unpivot(
-        "actual", [F.col(f"`{c}`") for c in columns], "predicted", "n"
-    ).select("actual", "predicted", F.col("n").cast("long"))
+    # One row per pair of classes is the result itself, so the axes are crossed.
+    axes = cells.select("actual").distinct().crossJoin(
+        cells.select(F.col("predicted").alias("_predicted")).where("_predicted is not null").distinct()
+    ).withColumnRenamed("actual", "_actual")
+    same = F.col("actual").eqNullSafe(F.col("_actual")) & (F.col("predicted") == F.col("_predicted"))
+    return axes.join(cells, same, "left").select(
+        F.col("_actual").alias("actual"), F.col("_predicted").alias("predicted"), F.coalesce("n", F.lit(0)).alias("n")
+    )
 
 
 def confusion_margins(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:

@@ -57,7 +57,7 @@ def classifier(kind: str, seed: int = DEFAULT_SEED, parallelism: int = 4, **para
         return RandomForestClassifier(**{**common, "numTrees": 10, "seed": seed, **params})
     if kind == LOGISTIC_REGRESSION:
         return LogisticRegression(
-            **{**common, "maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8, **params}
+            **{**common, "family": "multinomial", "maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8, **params}
         )
     if kind == ONE_VS_REST:
         base = LogisticRegression(maxIter=10, tol=1e-6, fitIntercept=True, **params)

@@ -87,7 +87,9 @@ def import_archives(spark: SparkSession, archive_df: DataFrame, out_dir: str,
     scanned.select("archive", "position", "embedding", "reason", "outcome", "label").write.mode(
         "overwrite"
     ).partitionBy("outcome", "label").parquet(table)
-    return read_feature_table(spark, feature_table_path(out_dir))
+    # Without a valid vector there is no `outcome=valid` folder, so the whole table is read and filtered.
+    stored = spark.read.schema(T.StructType([*FEATURE_SCHEMA, T.StructField("outcome", T.StringType())])).parquet(table)
+    return stored.where("outcome = 'valid'").select("archive", "label", "position", "embedding")
 
 
 def feature_table_path(out_dir: str) -> str:
@@ -110,7 +112,7 @@ def import_feature_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid vectors partitioned by label, read them back, compare sets."""
     # Unpacked once; both writes and the comparison read the same rows.
-    written = cut_lineage(valid_archive_vectors(spark, data_dir), spread=False)
+    written = cut_lineage(valid_archive_vectors(spark, data_dir))
     path = posixpath.join(run_dir(spark, "feature_store_roundtrip"), "features")
     write_feature_table(written, path)
     write_feature_table(written, path)  # a second overwrite must change nothing
@@ -284,7 +286,7 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index predicted labels with the fitted dictionary, then decode them."""
     # One unpacking feeds both the dictionary (all rows) and the predictions.
-    split = cut_lineage(split_archive_vectors(spark, data_dir), spread=False)
+    split = cut_lineage(split_archive_vectors(spark, data_dir))
     indexer = fit_indexer(split)
     preds = nearest_centroid(split)
     indexed = indexer.copy().setInputCol("predicted_label").setOutputCol("predicted_index").transform(preds)
@@ -396,7 +398,7 @@ def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg("own").alias("mean_own"),
         F.avg("other").alias("mean_other"),
-        F.sum((F.col("other") > F.col("own")).cast("long")).alias("n_closer_other"),
+        F.coalesce(F.sum((F.col("other") > F.col("own")).cast("long")), F.lit(0)).alias("n_closer_other"),
     )
 
 

@@ -27,14 +27,6 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "video_frames")
 
 
-def lag_seconds() -> F.Column:
-    """Seconds from capture to arrival, as double."""
-    return (
-        F.unix_micros(F.col("received_at").cast("timestamp"))
-        - F.unix_micros(F.col("captured_at").cast("timestamp"))
-    ) / 1e6
-
-
 # ------------------------------------------------------------- pixels
 
 
@@ -254,7 +246,7 @@ def frame_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per camera: distinct frames and approximate 50th, 90th and 99th percentile arrival delay."""
     frames = (
         _frames(spark, data_dir)
-        .select("frame_id", "source_id", lag_seconds().alias("lag"))
+        .select("frame_id", "source_id", FR.lag_seconds().alias("lag"))
         .dropDuplicates(["frame_id"])
     )
     return frames.groupBy("source_id").agg(
@@ -273,7 +265,7 @@ def source_frame_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "clip_id",
         "captured_at",
         (~FR.is_decodable()).alias("_invalid"),
-        (lag_seconds() > LATE_SECONDS).alias("_late"),
+        (FR.lag_seconds() > LATE_SECONDS).alias("_late"),
     )
     # One row per frame first (copies are identical), then per camera.
     per_frame = frames.groupBy("frame_id").agg(

@@ -12,6 +12,7 @@ import logging
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -216,7 +217,7 @@ def embedded_files(files: DataFrame, class_folders: DataFrame, model=None) -> Da
     )
     decoded = I.decodable(I.decode_files(tagged, keep=("label", "batch")))
     rows = decoded.select("path", "label", "batch", EMB.embed(F.col("image"), model).alias("embedding"))
-    return cut_lineage(rows, spread=False)
+    return cut_lineage(rows)
 
 
 def _image_features(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
@@ -388,7 +389,9 @@ def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataF
         version = last["version"] + 1
         if since is None:
             since = last["until"]
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         version = 1
     changed = files
     if since is not None:
@@ -399,7 +402,8 @@ def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataF
     fresh = fresh.select("path", "label", "modified_at", "embedding")
     if version > 1:
         current = spark.read.schema(REFRESH_SCHEMA).parquet(posixpath.join(table_dir, f"version={version - 1}"))
-        kept = current.join(fresh.select("path"), "path", "left_anti")
+        # Files that can no longer be used leave the table too.
+        kept = current.join(changed.select("path"), "path", "left_anti")
         merged = kept.unionByName(fresh)
     else:
         merged = fresh

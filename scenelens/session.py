@@ -67,38 +67,13 @@ def ship_package(spark: SparkSession | None = None) -> None:
     _SHIPPED.add(app)
 
 
-# Rows a partition should hold before a reused table is spread further.
-MIN_ROWS_PER_PARTITION = 5_000
-
-
-def _materialise(df):
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    df = df.persist()
-    df.count()
-    return df
-
-
-def cut_lineage(df, spread: bool = True):
+def cut_lineage(df):
     """Materialise a DataFrame that several jobs reuse.
 
-    With a checkpoint folder (shared storage) it is written there by a
-    reliable `checkpoint()`, so losing an executor loses no work and later
-    jobs do not replay the whole plan; otherwise it is persisted. With
-    `spread`, the partition count follows the row count: a table whose
-    partitions would each hold more than MIN_ROWS_PER_PARTITION rows while
-    cores sit idle is spread over more (up to the cluster's cores), and a
-    small table scattered over many partitions is merged without a shuffle,
-    so iterative fits neither leave cores idle nor pay for empty tasks.
+    It is checkpointed into the shared folder, so losing an executor loses
+    no work and later jobs do not replay the whole plan.
     """
-    out = _materialise(df)
-    if spread:
-        cores = out.sparkSession.sparkContext.defaultParallelism
-        current = out.rdd.getNumPartitions()
-        wanted = max(1, min(cores, -(-out.count() // MIN_ROWS_PER_PARTITION)))
-        if wanted > current:
-            out = _materialise(out.repartition(wanted))
-        elif wanted < current and current <= cores:
-            # A narrow merge over the materialised rows; nothing to redo.
-            out = out.coalesce(wanted)
-    return out
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -75,3 +75,8 @@ def _rgb_channel_sums(images: pd.DataFrame) -> pd.DataFrame:
         out["b_sum"].append(int(sums[2]))
         out["first_rgb"].append([int(v) for v in pixels[0]])
     return pd.DataFrame(out)
+
+
+def lag_seconds():
+    """Seconds from capture to arrival, as double; the times have no zone, so clock changes don't matter."""
+    return F.timestamp_diff("MICROSECOND", F.col("captured_at"), F.col("received_at")) / 1e6

@@ -18,6 +18,10 @@ from scenelens.sources import archives as A
 from scenelens.streaming.sinks import read_batches, run_until_caught_up, write_batch
 
 
+# Labels are member names and stay text, also when they look like numbers.
+LANDED_SCHEMA = "archive string, position long, embedding array<double>, reason string, outcome string, label string"
+
+
 def import_archive_stream(stream: DataFrame, out_dir: str, checkpoint: str,
                           width: int = A.EMBEDDING_WIDTH, once: bool = True):
     root = posixpath.join(out_dir, "batches")
@@ -37,12 +41,12 @@ def import_archive_stream(stream: DataFrame, out_dir: str, checkpoint: str,
 
 def read_imported(spark: SparkSession, out_dir: str) -> DataFrame:
     """The feature table so far: valid vectors of every committed batch."""
-    rows = read_batches(spark, posixpath.join(out_dir, "batches"))
+    rows = read_batches(spark, posixpath.join(out_dir, "batches"), LANDED_SCHEMA)
     return rows.where(F.col("outcome") == "valid").select("archive", "label", "position", "embedding")
 
 
 def read_quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, posixpath.join(out_dir, "batches"))
+    rows = read_batches(spark, posixpath.join(out_dir, "batches"), LANDED_SCHEMA)
     return rows.where(F.col("outcome") == "quarantine").select(
         "archive", F.col("label").alias("member"), "position", "reason"
     )

@@ -2,11 +2,11 @@
 
 Frames are delivered at least once and roughly in arrival order. Each job
 reduces frames to small rows first (validity, embedding, prediction), then
-drops repeated deliveries with `dropDuplicatesWithinWatermark` on frame_id
--- the watermark runs on arrival time, so the de-duplication state is
-bounded while frames captured hours or days earlier are still kept.
-Checkpoints make every job resume where it stopped; sinks are either
-Spark's exactly-once file sink or batch-id folders that a replay overwrites.
+drops repeated deliveries: each batch leaves out the frames that earlier
+batches have landed. Copies of a frame share its capture time, so only the
+capture dates of the batch are looked up, and a frame is kept however late
+or out of order it arrives. Checkpoints make every job resume where it
+stopped; each batch has its own folder, which a replay overwrites.
 """
 
 from __future__ import annotations
@@ -24,28 +24,39 @@ from scenelens.sources import frames as FR
 from scenelens.streaming.sinks import (
     read_batches,
     run_until_caught_up,
-    with_arrival_time,
     write_batch,
 )
 
-# How far behind the latest arrival a repeated delivery may still come in.
-DEFAULT_WATERMARK = "1 hour"
-
 FRAME_COLUMNS = ["frame_id", "source_id", "clip_id", "frame_no", "captured_at", "received_at"]
 
 
-def _deduplicated(df: DataFrame, watermark: str) -> DataFrame:
-    return df.withWatermark("_arrival", watermark).dropDuplicatesWithinWatermark(["frame_id"])
+CAPTURE_DATE = "capture_date"
+
+
+def unseen(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """One row per frame of a batch that no other batch below `root` has landed.
+
+    Adds the capture date, by which the landed frames must be partitioned.
+    What an interrupted run of the same batch has left doesn't count.
+    """
+    batch = batch.dropDuplicates(["frame_id"]).withColumn(CAPTURE_DATE, F.to_date("captured_at"))
+    if batch_id == 0:
+        return batch
+    dates = [row[0] for row in batch.select(CAPTURE_DATE).distinct().collect()]  # one per day
+    landed = batch.sparkSession.read.schema(f"frame_id long, batch_id long, {CAPTURE_DATE} date").parquet(root)
+    landed = landed.where((F.col("batch_id") != batch_id) & F.col(CAPTURE_DATE).isin(dates))
+    return batch.join(landed.select("frame_id"), "frame_id", "left_anti")
+
+
+def _start(df: DataFrame, checkpoint: str, once: bool, land):
+    """Run `land(batch, batch_id)` on every batch; batches are kept while it works on them."""
 
+    def keep_and_land(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        land(batch, batch_id)
+        batch.unpersist()
 
-def _start(df: DataFrame, checkpoint: str, once: bool, **sink):
-    writer = df.writeStream.option("checkpointLocation", checkpoint)
-    if "foreach_batch" in sink:
-        writer = writer.foreachBatch(sink["foreach_batch"])
-    else:
-        writer = writer.format("parquet").option("path", sink["path"])
-    if sink.get("mode"):
-        writer = writer.outputMode(sink["mode"])
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep_and_land)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if once:
@@ -56,23 +67,20 @@ def _start(df: DataFrame, checkpoint: str, once: bool, **sink):
 # ------------------------------------------------------------ ingest
 
 
-def ingest_frames(stream: DataFrame, sources: DataFrame, out_dir: str, checkpoint: str,
-                  watermark: str = DEFAULT_WATERMARK, once: bool = True):
+def ingest_frames(stream: DataFrame, sources: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
     """Land frames: valid ones in `out_dir/frames` partitioned by capture
     date, invalid ones with a reason in `out_dir/quarantine`.
 
     Valid means a decodable image from a known camera.
     """
     known = broadcast_if_small(sources.select(F.col("source_id").alias("_known")).distinct())
-    slim = with_arrival_time(stream).select(
+    slim = stream.select(
         *FRAME_COLUMNS,
-        "_arrival",
         F.col("image.height").alias("height"),
         F.col("image.width").alias("width"),
         F.col("image.nChannels").alias("n_channels"),
         FR.invalid_reason().alias("_image_problem"),
     )
-    deduped = _deduplicated(slim, watermark)
     frames_root = posixpath.join(out_dir, "frames")
     quarantine_root = posixpath.join(out_dir, "quarantine")
 
@@ -84,26 +92,17 @@ def ingest_frames(stream: DataFrame, sources: DataFrame, out_dir: str, checkpoin
                 F.when(F.col("_known").isNull(), F.lit("unknown_source")),
             ),
         ).persist()
-        valid = checked.where(F.col("reason").isNull()).select(
-            *FRAME_COLUMNS,
-            (
-                (F.unix_micros(F.col("received_at").cast("timestamp"))
-                 - F.unix_micros(F.col("captured_at").cast("timestamp"))) / 1e6
-            ).alias("lag_seconds"),
-            "height",
-            "width",
-            "n_channels",
-            F.to_date("captured_at").alias("capture_date"),
+        valid = unseen(checked.where(F.col("reason").isNull()), frames_root, batch_id).select(
+            *FRAME_COLUMNS, FR.lag_seconds().alias("lag_seconds"), "height", "width", "n_channels", CAPTURE_DATE
         )
-        write_batch(valid, frames_root, batch_id, ["capture_date"])
+        write_batch(valid, frames_root, batch_id, [CAPTURE_DATE])
+        invalid = unseen(checked.where(F.col("reason").isNotNull()), quarantine_root, batch_id)
         write_batch(
-            checked.where(F.col("reason").isNotNull()).select("frame_id", "source_id", "reason"),
-            quarantine_root,
-            batch_id,
+            invalid.select("frame_id", "source_id", "reason", CAPTURE_DATE), quarantine_root, batch_id, [CAPTURE_DATE]
         )
         checked.unpersist()
 
-    return _start(deduped, checkpoint, once, foreach_batch=land)
+    return _start(slim, checkpoint, once, land)
 
 
 def read_landed_frames(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -113,82 +112,69 @@ def read_landed_frames(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------- classify
 
 
-def predictions(stream: DataFrame, model: PipelineModel, embed_model=None,
-                watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Distinct decodable frames with the model's predicted label.
+def predictions(stream: DataFrame, model: PipelineModel, embed_model=None) -> DataFrame:
+    """Decodable frames with the model's predicted label, repeated deliveries included.
 
-    Frames are embedded and scored on the map side; only small rows reach
-    the de-duplication state.
+    Frames are embedded and scored as they are read, so only small rows go on.
     """
-    scored = M.score(
-        model,
-        M.with_features(
-            with_arrival_time(FR.decodable(stream)).select(
-                *FRAME_COLUMNS, "_arrival", EMB.embed(F.col("image"), embed_model).alias("embedding")
-            )
-        ),
-    )
-    cols = [*FRAME_COLUMNS, "_arrival", M.PREDICTED]
-    if "probability" in scored.columns:
-        cols.append("probability")
-    return _deduplicated(scored.select(*cols), watermark)
+    scored = M.score(model, M.with_features(_embedded(stream, embed_model)))
+    return scored.select(*FRAME_COLUMNS, M.PREDICTED, *(["probability"] if "probability" in scored.columns else []))
+
+
+def _embedded(stream: DataFrame, embed_model) -> DataFrame:
+    return FR.decodable(stream).select(*FRAME_COLUMNS, EMB.embed(F.col("image"), embed_model).alias("embedding"))
 
 
 def classify_stream(stream: DataFrame, model_path: str, out_path: str, checkpoint: str,
-                    embed_model=None, watermark: str = DEFAULT_WATERMARK, once: bool = True):
+                    embed_model=None, once: bool = True):
     """Append one prediction per distinct decodable frame to a Parquet table.
 
-    The saved model is loaded once when the stream starts; Spark's file sink
-    commits each batch exactly once, so a restart neither loses nor repeats
-    frames.
+    The saved model is loaded once when the stream starts.
     """
-    model = M.load(model_path)
-    out = predictions(stream, model, embed_model, watermark).drop("_arrival")
-    return _start(out, checkpoint, once, path=out_path, mode="append")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch(unseen(batch, out_path, batch_id), out_path, batch_id, [CAPTURE_DATE])
+
+    return _start(predictions(stream, M.load(model_path), embed_model), checkpoint, once, land)
 
 
 def classify_stream_by_batch(stream: DataFrame, model_path: str, out_root: str, checkpoint: str,
-                             embed_model=None, watermark: str = DEFAULT_WATERMARK, once: bool = True):
+                             embed_model=None, once: bool = True):
     """Score each arriving batch as a whole with a model that cannot score
     streams (one-vs-rest), writing each batch to its own folder so a replay
     replaces rather than repeats it."""
     model = M.load(model_path)
-    slim = with_arrival_time(FR.decodable(stream)).select(
-        *FRAME_COLUMNS, "_arrival", EMB.embed(F.col("image"), embed_model).alias("embedding")
-    )
-    deduped = _deduplicated(slim, watermark)
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = M.score(model, M.with_features(batch), with_probability=False)
-        write_batch(scored.select(*FRAME_COLUMNS, M.PREDICTED), out_root, batch_id)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        scored = M.score(model, M.with_features(unseen(batch, out_root, batch_id)), with_probability=False)
+        write_batch(scored.select(*FRAME_COLUMNS, M.PREDICTED, CAPTURE_DATE), out_root, batch_id, [CAPTURE_DATE])
 
-    return _start(deduped, checkpoint, once, foreach_batch=score_batch)
+    return _start(_embedded(stream, embed_model), checkpoint, once, land)
 
 
 def hourly_class_counts(stream: DataFrame, model_path: str, out_root: str, checkpoint: str,
-                        embed_model=None, watermark: str = DEFAULT_WATERMARK, once: bool = True):
-    """Running counts per camera, capture hour and predicted class.
+                        embed_model=None, once: bool = True):
+    """Counts per camera, capture hour and predicted class.
 
-    The aggregation keeps its counts in the checkpointed state and emits the
-    changed groups each batch (update mode), so late frames raise the count
-    of the hour they were captured in and a restart does not count twice.
+    Each batch adds its predictions to `out_root/frames` and its own counts
+    to `out_root/counts`. Late frames so raise the count of the hour they
+    were captured in, and a restart does not count twice.
     """
-    model = M.load(model_path)
-    counts = (
-        predictions(stream, model, embed_model, watermark)
-        .groupBy("source_id", F.date_trunc("hour", "captured_at").alias("hour"), M.PREDICTED)
-        .agg(F.count(F.lit(1)).alias("n_frames"))
-    )
+    frames_root, counts_root = posixpath.join(out_root, "frames"), posixpath.join(out_root, "counts")
 
-    def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_root, batch_id)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        new = unseen(batch, frames_root, batch_id)
+        write_batch(new.select("frame_id", "source_id", "captured_at", M.PREDICTED, CAPTURE_DATE),
+                    frames_root, batch_id, [CAPTURE_DATE])
+        at = F.col("captured_at")
+        hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
+        counts = new.groupBy("source_id", hour.alias("hour"), M.PREDICTED).agg(F.count(F.lit(1)).alias("n_frames"))
+        write_batch(counts, counts_root, batch_id)
 
-    return _start(counts, checkpoint, once, foreach_batch=save, mode="update")
+    return _start(predictions(stream, M.load(model_path), embed_model), checkpoint, once, land)
 
 
 def latest_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current count of each group: its row from the latest batch."""
-    rows = read_batches(spark, out_root)
-    return rows.groupBy("source_id", "hour", M.PREDICTED).agg(
-        F.max_by("n_frames", "batch_id").alias("n_frames")
-    ).select("source_id", F.col("hour").cast("timestamp_ntz").alias("hour"), M.PREDICTED, "n_frames")
+    """The count of each camera, hour and class over all batches."""
+    rows = read_batches(spark, posixpath.join(out_root, "counts"))
+    return rows.groupBy("source_id", "hour", M.PREDICTED).agg(F.sum("n_frames").alias("n_frames"))

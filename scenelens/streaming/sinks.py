@@ -34,11 +34,6 @@ def read_table_stream(spark: SparkSession, folder: str, name: str | None = None,
     return reader.parquet(folder)
 
 
-def with_arrival_time(df: DataFrame, column: str = "received_at", name: str = "_arrival") -> DataFrame:
-    """An event-time column for watermarks (they need TIMESTAMP, not NTZ)."""
-    return df.withColumn(name, F.col(column).cast("timestamp"))
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to `root/batch_id=<id>`, replacing a replay's output."""
     writer = df.write.mode("overwrite")

@@ -8,6 +8,7 @@ repeat frames.
 import os
 import posixpath
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,9 +22,9 @@ from scenelens.streaming.sinks import read_table_stream
 
 @pytest.fixture(scope="module")
 def frame_parts(data_root, tmp_path_factory):
-    """The sf0.01 frame table cut into three files by arrival order."""
+    """The sf0.01 frame table cut into three files, each with frames of the whole period."""
     table = pq.read_table(os.path.join(data_root, "sf0.01", "video_frames.parquet"))
-    table = table.sort_by("received_at")
+    table = table.take(np.random.default_rng(1).permutation(table.num_rows))
     folder = tmp_path_factory.mktemp("parts")
     step = (table.num_rows + 2) // 3
     paths = []
