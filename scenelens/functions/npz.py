@@ -8,7 +8,10 @@ handles the bytes of one archive file.
 from __future__ import annotations
 
 import io
+import lzma
+import struct
 import zipfile
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +23,12 @@ PICKLED = "pickled"
 NOT_2D = "not_2d"
 UNREADABLE = "unreadable"
 
+# What damaged bytes raise: in the zip's directory, a member's compressed data, or its array header.
+DAMAGED = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, SyntaxError, struct.error,
+    TypeError, KeyError, NotImplementedError, RuntimeError, OverflowError,
+)
+
 
 @dataclass
 class Member:
@@ -68,7 +77,10 @@ def _read_member(name: str, raw: bytes, load: bool) -> Member:
 
 
 def read_archive(content: bytes | None, load: bool = True) -> list[Member] | None:
-    """Parse one archive; None when it cannot be opened or a member is damaged."""
+    """Parse one archive; None when it cannot be opened.
+
+    A damaged member is listed as unreadable and leaves the others usable.
+    """
     if not content:
         return None
     try:
@@ -77,9 +89,12 @@ def read_archive(content: bytes | None, load: bool = True) -> list[Member] | Non
             for info in zf.infolist():
                 if info.is_dir():
                     continue
-                members.append(_read_member(info.filename, zf.read(info), load))
+                try:
+                    members.append(_read_member(info.filename, zf.read(info), load))
+                except DAMAGED:
+                    members.append(Member(info.filename.removesuffix(".npy"), None, None, UNREADABLE))
             return members
-    except Exception:
+    except DAMAGED:
         return None
 
 

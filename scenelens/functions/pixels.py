@@ -7,6 +7,8 @@ These helpers run inside Arrow-batched tasks.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 # OpenCV type codes used by Spark's image rows, by channel count.
@@ -38,6 +40,11 @@ def rgb(height: int, width: int, channels: int, data: bytes) -> np.ndarray:
     return arr[:, :, [2, 1, 0]]
 
 
+def three_channels(pixels: np.ndarray) -> np.ndarray:
+    """Stored pixels (RGB order) as (height, width, 3): grey is copied, alpha dropped."""
+    return np.repeat(pixels[:, :, :1], 3, axis=2) if pixels.shape[2] < 3 else pixels[:, :, :3]
+
+
 def normalised(rgb_pixels: np.ndarray) -> np.ndarray:
     """(h, w, 3) uint8 -> (3, h, w) float64: (v / 255 - mean[c]) / std[c]."""
     x = rgb_pixels.astype(np.float64) / 255.0
@@ -64,6 +71,7 @@ def quadrant_means(tensor: np.ndarray) -> np.ndarray:
     return np.array(out)
 
 
+@lru_cache(maxsize=256)
 def _axis_weights(in_size: int, out_size: int) -> np.ndarray:
     """Triangle-filter weights (out_size x in_size), widened when shrinking."""
     scale = in_size / out_size
@@ -90,7 +98,7 @@ def resize_bilinear(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
     h, w, c = pixels.shape
     wx = _axis_weights(w, width)
     wy = _axis_weights(h, height)
-    tmp = np.einsum("ow,hwc->hoc", wx, pixels.astype(np.float64))
+    tmp = np.matmul(wx, pixels.astype(np.float64))
     tmp = np.clip(np.rint(tmp), 0, 255)
-    out = np.einsum("oh,hwc->owc", wy, tmp)
+    out = (wy @ tmp.reshape(h, width * c)).reshape(height, width, c)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)

@@ -59,42 +59,34 @@ def _chunks(content: bytes):
         pos = end + 4
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
-
-
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
+    """Undo the row filters of a whole image, one diagonal of pixels at a time.
+
+    A pixel depends on its left, upper and upper-left neighbours only, so the
+    pixels with equal x + y are independent of each other and decode together.
+    """
     rows = raw.reshape(height, stride + 1)
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int64)
-    for y in range(height):
-        kind = int(rows[y, 0])
-        line = rows[y, 1:].astype(np.int64)
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0).reshape(-1) & 0xFF
-        elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind in (3, 4):
-            cur = line.copy()
-            for x in range(stride):
-                a = int(cur[x - bpp]) if x >= bpp else 0
-                b = int(prev[x])
-                if kind == 3:
-                    cur[x] = (cur[x] + ((a + b) >> 1)) & 0xFF
-                else:
-                    c = int(prev[x - bpp]) if x >= bpp else 0
-                    cur[x] = (cur[x] + _paeth(a, b, c)) & 0xFF
-        else:
-            raise ImageError(f"unknown filter type {kind}")
-        out[y] = cur
-        prev = cur
-    return out
+    kinds = rows[:, 0]
+    if kinds.max(initial=0) > 4:
+        raise ImageError(f"unknown filter type {int(kinds.max())}")
+    width = stride // bpp
+    coded = rows[:, 1:].reshape(height, width, bpp)
+    if not kinds.any():
+        return coded.reshape(height, stride)
+    # One row and one column of zeros stand for the neighbours outside the image.
+    out = np.zeros((height + 1, width + 1, bpp), dtype=np.int16)
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where(
+            (to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner)
+        )
+        kind = kinds[y][:, None]
+        predicted = np.choose(kind, [0, left, up, (left + up) >> 1, nearest])
+        out[y + 1, x + 1] = (coded[y, x] + predicted) & 0xFF
+    return out[1:, 1:].astype(np.uint8).reshape(height, stride)
 
 
 def decode_png(content: bytes) -> np.ndarray:

@@ -13,15 +13,19 @@ ONNX) when onnxruntime is installed.
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.functions import pixels as P
+from scenelens.functions import png
 from scenelens.session import ship_package
 
 
@@ -35,16 +39,20 @@ class QuadrantMeans:
         return np.stack([P.quadrant_means(t) for t in batch]) if len(batch) else np.zeros((0, 12))
 
 
-# Inference sessions by model path, kept for the life of a Python worker so
+# Inference sessions by model file, kept for the life of a Python worker so
 # later tasks on the same worker reuse the loaded network.
 _ONNX_SESSIONS: dict = {}
 
 
 class OnnxModel:
-    """An ONNX network as an embedding model (loaded once per Python worker)."""
+    """An ONNX network as an embedding model (loaded once per Python worker).
 
-    def __init__(self, path: str, output_name: str | None = None, input_size=(224, 224)):
-        self.path = path
+    `model` is the network's file as bytes, or a path that every executor can read.
+    """
+
+    def __init__(self, model: str | bytes, output_name: str | None = None, input_size=(224, 224)):
+        self.model = model
+        self.key = hashlib.sha256(model).hexdigest() if isinstance(model, bytes) else model
         self.output_name = output_name
         self.input_size = tuple(input_size)
         self._session = None
@@ -56,24 +64,22 @@ class OnnxModel:
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
         if self._session is None:
-            if self.path not in _ONNX_SESSIONS:
+            if self.key not in _ONNX_SESSIONS:
                 import onnxruntime
 
-                _ONNX_SESSIONS[self.path] = onnxruntime.InferenceSession(self.path)
-            self._session = _ONNX_SESSIONS[self.path]
+                # Spark runs one task per core, so each network keeps to one thread.
+                options = onnxruntime.SessionOptions()
+                options.intra_op_num_threads = options.inter_op_num_threads = 1
+                _ONNX_SESSIONS[self.key] = onnxruntime.InferenceSession(
+                    self.model, options, providers=["CPUExecutionProvider"]
+                )
+            self._session = _ONNX_SESSIONS[self.key]
         name = self._session.get_inputs()[0].name
         outputs = [self.output_name] if self.output_name else None
         out = self._session.run(outputs, {name: batch.astype(np.float32)})[0]
         return out.reshape(len(batch), -1)
 
 
-def _tensor(height, width, channels, data, input_size) -> np.ndarray:
-    pixels = P.rgb(height, width, channels, data)
-    if input_size is not None:
-        pixels = P.resize_bilinear(pixels, *input_size)
-    return P.normalised(pixels)
-
-
 def _valid(row) -> bool:
     h, w, c, data = row
     return (
@@ -87,36 +93,102 @@ def _valid(row) -> bool:
     )
 
 
-def embed(image: Column, model=None, batch_size: int = 32) -> Column:
-    """array<double> embedding of an image-row column (null when undecodable).
+def read_network(networks: DataFrame, name: str, input_size=(224, 224)) -> OnnxModel:
+    """The network called `name` of a model table (model_name, output_name, content).
 
-    Images of equal size are batched together, at most `batch_size` at a time.
+    One model file comes to the driver and goes out with the tasks that use it.
     """
+    row = networks.where(F.col("model_name") == name).select("content", "output_name").first()
+    if row is None:
+        raise ValueError(f"no network called {name!r}")
+    return OnnxModel(bytes(row["content"]), row["output_name"], input_size)
+
+
+def embedded(images: Iterable[np.ndarray | None], model, batch_size: int = 32) -> list[np.ndarray | None]:
+    """The model's output for each RGB image, null for a missing one.
+
+    Images are taken one by one, and at most `batch_size` preprocessed ones
+    are held at any time; those of equal size go to the model together.
+    """
+    out: list[np.ndarray | None] = []
+    waiting = defaultdict(list)
+
+    def flush():
+        for members in waiting.values():
+            for (i, _), vector in zip(members, model(np.stack([t for _, t in members]))):
+                out[i] = np.asarray(vector, dtype=np.float64)
+        waiting.clear()
+
+    for pixels in images:
+        if pixels is not None:
+            if model.input_size is not None:
+                pixels = P.resize_bilinear(pixels, *model.input_size)
+            waiting[pixels.shape].append((len(out), P.normalised(pixels)))
+        out.append(None)
+        if sum(map(len, waiting.values())) == batch_size:
+            flush()
+    flush()
+    return out
+
+
+def embed(image: Column, model=None) -> Column:
+    """array<double> embedding of an image-row column (null when undecodable)."""
     ship_package()
     model = model if model is not None else QuadrantMeans()
-    input_size = model.input_size
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _embed(images: pd.DataFrame) -> pd.Series:
-        out = [None] * len(images)
-        groups = defaultdict(list)
         rows = zip(images["height"], images["width"], images["nChannels"], images["data"])
-        for i, row in enumerate(rows):
-            if images["data"].iloc[i] is None or not _valid(row):
-                continue
-            t = _tensor(int(row[0]), int(row[1]), int(row[2]), row[3], input_size)
-            groups[t.shape].append((i, t))
-        for members in groups.values():
-            for start in range(0, len(members), batch_size):
-                chunk = members[start : start + batch_size]
-                result = model(np.stack([t for _, t in chunk]))
-                for (i, _), vec in zip(chunk, result):
-                    out[i] = np.asarray(vec, dtype=np.float64)
-        return pd.Series(out, dtype=object)
+        pixels = (P.rgb(*map(int, row[:3]), row[3]) if _valid(row) else None for row in rows)
+        return pd.Series(embedded(pixels, model), dtype=object)
 
     return _embed(image)
 
 
+def embed_files(files: DataFrame, model=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode and embed image files in one step: (path, reason, width, height, embedding, *keep).
+
+    No pixels leave the step. `reason` is null for a decodable image, else as
+    in :func:`scenelens.sources.images.decode_files`. Columns named in `keep`
+    pass through unchanged.
+    """
+    ship_package(files.sparkSession)
+    model = model if model is not None else QuadrantMeans()
+    result = pa.schema(
+        [("reason", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("embedding", pa.list_(pa.float64()))]
+    )
+
+    def _run(batches):
+        for batch in batches:
+            facts = []
+
+            def decoded():
+                for content in batch.column("content"):
+                    reason, pixels = png.classify(content.as_py())
+                    height, width = (None, None) if pixels is None else pixels.shape[:2]
+                    facts.append((reason, width, height))
+                    yield None if pixels is None else P.three_channels(pixels)
+
+            vectors = embedded(decoded(), model)
+            columns = [pa.array(c, f.type) for c, f in zip([*zip(*facts)] or [()] * 3, result)]
+            columns.append(pa.array(vectors, result.field("embedding").type))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), *columns, *[batch.column(c) for c in keep]], ["path", *result.names, *keep]
+            )
+
+    schema = T.StructType(
+        [
+            files.schema["path"],
+            T.StructField("reason", T.StringType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("embedding", T.ArrayType(T.DoubleType())),
+            *[files.schema[c] for c in keep],
+        ]
+    )
+    return files.select("path", "content", *keep).mapInArrow(_run, schema)
+
+
 def tensor(image: Column) -> Column:
     """array<double>: the normalised channel-first tensor, no resize."""
     ship_package()
@@ -128,7 +200,7 @@ def tensor(image: Column) -> Column:
             if row[3] is None or not _valid(row):
                 out.append(None)
             else:
-                out.append(_tensor(int(row[0]), int(row[1]), int(row[2]), row[3], None).reshape(-1))
+                out.append(P.normalised(P.rgb(*map(int, row[:3]), row[3])).reshape(-1))
         return pd.Series(out, dtype=object)
 
     return _tensor_udf(image)
@@ -138,29 +210,26 @@ RESIZED = T.StructType(
     [
         T.StructField("height", T.IntegerType()),
         T.StructField("width", T.IntegerType()),
-        T.StructField("nChannels", T.IntegerType()),
-        T.StructField("data", T.BinaryType()),
+        T.StructField("n_channels", T.IntegerType()),
+        T.StructField("n_bytes", T.LongType()),
+        T.StructField("digest", T.StringType()),
     ]
 )
 
 
-def resize(image: Column, height: int = 224, width: int = 224) -> Column:
-    """Bilinear resize of an image-row column to height x width, as RGB bytes."""
+def resized(image: Column, height: int = 224, width: int = 224) -> Column:
+    """Size and SHA-256 digest of an image-row column's RGB bytes after a bilinear resize."""
     ship_package()
 
     @F.pandas_udf(RESIZED)
-    def _resize(images: pd.DataFrame) -> pd.DataFrame:
-        out = {"height": [], "width": [], "nChannels": [], "data": []}
+    def _resized(images: pd.DataFrame) -> pd.DataFrame:
+        out = []
         for row in zip(images["height"], images["width"], images["nChannels"], images["data"]):
-            if row[3] is None or not _valid(row):
-                for k in out:
-                    out[k].append(None)
+            if not _valid(row):
+                out.append((None,) * len(RESIZED))
                 continue
-            pixels = P.resize_bilinear(P.rgb(int(row[0]), int(row[1]), int(row[2]), row[3]), height, width)
-            out["height"].append(height)
-            out["width"].append(width)
-            out["nChannels"].append(3)
-            out["data"].append(pixels.tobytes())
-        return pd.DataFrame(out)
-
-    return _resize(image)
+            pixels = P.resize_bilinear(P.rgb(*map(int, row[:3]), row[3]), height, width)
+            out.append((*pixels.shape, pixels.nbytes, hashlib.sha256(pixels.tobytes()).hexdigest()))
+        return pd.DataFrame(out, columns=RESIZED.names)
+
+    return _resized(image)

@@ -35,13 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.functions import vectors as V
-from scenelens.operators.bounded import require_small
 from scenelens.session import cut_lineage, ship_package
 
-# Largest number of cells of the candidate model.
-MAX_CELLS = 4096
-# Target members per cell when choosing the number of cells.
+# Target members per cell when choosing the number of cells. From a million
+# candidates on, cells and their members both grow with the square root.
 ROWS_PER_CELL = 256
+CELLS_PER_ROOT = 4
 # Largest number of candidates the cell centres are fitted on. All
 # candidates are assigned to cells and compared; only the k-means fit
 # itself sees a seeded sample of them.
@@ -70,8 +69,8 @@ class CellModel:
         self.radius = radius
         self.max_len = max_len
 
-    def ranked_cells(self, u_col: str) -> F.Column:
-        """array<struct<cell, ub>> for a query, nearest cell first."""
+    def ranked_cells(self, u_col: str, nearest: int | None = None) -> F.Column:
+        """array<struct<cell, ub>> for a query, nearest cell first; all cells or the `nearest`."""
         centres, radius, max_len = self.centres, self.radius, self.max_len
         ship_package()
 
@@ -92,7 +91,7 @@ class CellModel:
                 dist = np.sqrt(((centres - u) ** 2).sum(axis=1))
                 gap = np.maximum(0.0, dist - radius)
                 ub = (u @ u + max_len**2 - gap**2) / 2.0
-                order = np.argsort(dist, kind="stable")
+                order = np.argsort(dist, kind="stable")[:nearest]
                 out.append(
                     [{"cell": int(j), "ub": float(ub[j])} for j in order]
                 )
@@ -107,7 +106,7 @@ def fit_cells(candidates: DataFrame, n_cells: int | None = None,
     candidates with their `_cell`."""
     n = candidates.count()
     if n_cells is None:
-        n_cells = max(1, min(MAX_CELLS, int(math.ceil(n / ROWS_PER_CELL))))
+        n_cells = math.ceil(min(n / ROWS_PER_CELL, CELLS_PER_ROOT * math.sqrt(n)))
     n_cells = max(1, min(n_cells, n))
     features = candidates.withColumn("_f", V.to_vector("_u"))
     if n_cells > 1:
@@ -127,7 +126,6 @@ def fit_cells(candidates: DataFrame, n_cells: int | None = None,
     centre_df = candidates.sparkSession.createDataFrame(
         [(i, c.tolist()) for i, c in enumerate(centres)], "_cell int, _centre array<double>"
     )
-    require_small(centre_df, "cell model", MAX_CELLS)
     stats = (
         assigned.join(F.broadcast(centre_df), "_cell")
         .groupBy("_cell")
@@ -218,8 +216,7 @@ def _compare_blocks(query_cells: DataFrame, cand: DataFrame, k: int, query_keys,
             F.ceil(F.col("_nm") / member_rows).cast("int").alias("_bm"),
         )
     )
-    require_small(blocks, "cell block table", MAX_CELLS)
-    blocks = F.broadcast(blocks)
+    blocks = F.broadcast(blocks)  # one row per cell of the model
     q = query_cells.join(blocks, "_cell").select(
         *query_keys,
         "_qu",
@@ -264,7 +261,7 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     cand = cand.persist()
     payload = [c for c in cand.columns if c not in ("_u", "_cell")]
     q = _with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").drop(vec_col)
-    q = q.withColumn("_cells", model.ranked_cells("_qu")).persist()
+    q = q.withColumn("_cells", model.ranked_cells("_qu", None if exact else probes)).persist()
 
     def compare(query_cells):
         return _compare_blocks(query_cells, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
@@ -292,3 +289,22 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     return _top(found.unionByName(compare(rest)), query_keys, candidate_keys, k).select(
         *query_keys, "rank", *payload, "cosine"
     )
+
+
+def exact_top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys: Sequence[str],
+                       candidate_keys: Sequence[str], vec_col: str = "embedding",
+                       candidate_vec_col: str | None = None, block_rows: int = 2048) -> DataFrame:
+    """The result of :func:`top_k_cosine` by comparing every query with every candidate.
+
+    Queries and candidates are cut into blocks by a hash of their keys; each
+    pair of blocks is one matrix product that returns each query's best k.
+    It needs no clusters in the data, and is the yardstick for searches that
+    skip candidates.
+    """
+    candidate_vec_col = candidate_vec_col or vec_col
+    one_cell = F.lit(0).alias("_cell")
+    cand = cut_lineage(_with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col).select("*", one_cell))
+    q = cut_lineage(_with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").select(*query_keys, "_qu", one_cell))
+    payload = [c for c in cand.columns if c not in ("_u", "_cell")]
+    found = _compare_blocks(q, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
+    return _top(found, query_keys, candidate_keys, k).select(*query_keys, "rank", *payload, "cosine")

@@ -21,6 +21,7 @@ from scenelens.operators import evaluation as E
 from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel, centroid_comparison, centroid_long, centroid_table
 from scenelens.operators.labels import decoder, fit_indexer, label_dictionary
+from scenelens.operators.neighbours import exact_top_k_cosine, top_k_cosine
 from scenelens.session import cut_lineage, run_dir
 from scenelens.sources import archives as A
 from scenelens.sources.tables import read_table
@@ -402,27 +403,67 @@ def class_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERY_KEY = ["query_archive", "query_label", "query_position"]
+MATCH_KEY = ["match_archive", "match_label", "match_position"]
+
+
+def _search_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Test vectors as queries and training vectors as candidates of a search."""
+    split = cut_lineage(split_archive_vectors(spark, data_dir).select(*KEY, "embedding", "split"))
+
+    def side(name, keys, vector):
+        renamed = [F.col(c).alias(k) for c, k in zip(KEY, keys)]
+        return split.where(F.col("split") == name).select(*renamed, F.col("embedding").alias(vector))
+
+    return side("test", QUERY_KEY, "embedding"), side("train", MATCH_KEY, "_cv")
+
+
 def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 10, probes: int = 3) -> DataFrame:
     """For every test vector, about the k training vectors of highest cosine,
     comparing each query only with its nearest cells of training vectors."""
-    from scenelens.operators.neighbours import top_k_cosine
-
-    split = split_archive_vectors(spark, data_dir).persist()
-    queries = split.where(F.col("split") == "test").select(
-        F.col("archive").alias("query_archive"),
-        F.col("label").alias("query_label"),
-        F.col("position").alias("query_position"),
-        "embedding",
+    queries, candidates = _search_sides(spark, data_dir)
+    return top_k_cosine(queries, candidates, k, QUERY_KEY, MATCH_KEY, "embedding", "_cv", exact=False, probes=probes)
+
+
+def exact_similar_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every test vector, the k training vectors of highest cosine: the
+    yardstick for :func:`approx_similar_images`."""
+    queries, candidates = _search_sides(spark, data_dir)
+    return exact_top_k_cosine(queries, candidates, k, QUERY_KEY, MATCH_KEY, "embedding", "_cv")
+
+
+def leaked_vectors(split: DataFrame) -> DataFrame:
+    """Per label, test vectors that also occur in training.
+
+    Equal vectors meet by a digest of their values. Training rows are first
+    reduced to one row per digest, so a vector copied very often costs no more
+    than any other: the smallest and largest training label tell whether a
+    label other than the test row's own is among them.
+    """
+    # Adding 0.0 turns -0.0 into 0.0, so both give the same digest.
+    digest = F.sha2(F.to_json(F.struct(F.transform("embedding", lambda x: x + F.lit(0.0)).alias("v"))), 256)
+    rows = split.select("label", "split", digest.alias("digest"))
+    counted = rows.groupBy("digest", "label").agg(
+        F.count_if(F.col("split") == "test").alias("n_test"), F.count_if(F.col("split") == "train").alias("n_train")
     )
-    candidates = split.where(F.col("split") == "train").select(
-        F.col("archive").alias("match_archive"),
-        F.col("label").alias("match_label"),
-        F.col("position").alias("match_position"),
-        F.col("embedding").alias("_cv"),
+    trained = counted.where("n_train > 0").groupBy("digest").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    other = (F.col("low") != F.col("label")) | (F.col("high") != F.col("label"))
+    return (
+        counted.where("n_test > 0")
+        .join(trained, "digest", "left")
+        .groupBy("label")
+        .agg(
+            F.sum("n_test").alias("n_test"),
+            F.sum(F.when(F.col("low").isNotNull(), F.col("n_test")).otherwise(0)).alias("n_leaked"),
+            F.sum(F.when(other, F.col("n_test")).otherwise(0)).alias("n_other_label"),
+        )
+        .withColumn("leaked_share", F.col("n_leaked") / F.col("n_test"))
     )
-    q_keys = ["query_archive", "query_label", "query_position"]
-    c_keys = ["match_archive", "match_label", "match_position"]
-    return top_k_cosine(queries, candidates, k, q_keys, c_keys, "embedding", "_cv", exact=False, probes=probes)
+
+
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, how many test vectors also occur in training, under any or another label."""
+    return leaked_vectors(split_archive_vectors(spark, data_dir))
 
 
 def archive_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

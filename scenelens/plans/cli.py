@@ -3,11 +3,17 @@
     python -m scenelens.plans.cli import-archives  --tables DIR --out DIR
     python -m scenelens.plans.cli extract-features --tables DIR --out DIR
     python -m scenelens.plans.cli train-compare    --tables DIR --out DIR
+    python -m scenelens.plans.cli extract-photos   --tables DIR --out DIR --files DIR --network FILE
+    python -m scenelens.plans.cli classify-photos  --out DIR --files DIR --network FILE --model DIR
+    python -m scenelens.plans.cli classify-stills  --tables DIR --out DIR --files DIR --network FILE --model DIR [--once]
     python -m scenelens.plans.cli ingest-frames    --tables DIR --out DIR [--frames DIR] [--once]
     python -m scenelens.plans.cli classify-frames  --tables DIR --out DIR --model DIR [--frames DIR] [--once]
 
 `--tables` is the folder holding the input Parquet tables, `--out` the
-(shared) folder the job writes below. Stream commands read frame files
+(shared) folder the job writes below. Photo commands read JPEG and PNG
+files below `--files` and embed them with the ONNX network in `--network`;
+`extract-photos` also saves a classifier in `OUT/classifier`, which the
+others take as `--model`. Stream commands read frame files
 from `--frames` (default: the frame table in `--tables`) and run until
 stopped, or until caught up with `--once`; their checkpoints live in
 `--out`, so a restarted command resumes where it stopped. Submit with
@@ -66,8 +72,6 @@ def _ingest_frames(spark: SparkSession, args) -> None:
 def _classify_frames(spark: SparkSession, args) -> None:
     from scenelens.streaming.frames import classify_stream
 
-    if not args.model:
-        raise SystemExit("classify-frames needs --model (a saved pipeline folder)")
     query = classify_stream(
         _frame_stream(spark, args), args.model, posixpath.join(args.out, "predictions"),
         posixpath.join(args.out, "checkpoint"), once=args.once,
@@ -76,33 +80,75 @@ def _classify_frames(spark: SparkSession, args) -> None:
         query.awaitTermination()
 
 
+def _network(args):
+    from scenelens.operators.embedding import OnnxModel
+
+    with open(args.network, "rb") as network:
+        return OnnxModel(network.read())
+
+
+def _extract_photos(spark: SparkSession, args) -> None:
+    from scenelens.plans.photo_reports import save_photo_classifier, store_photo_features
+    from scenelens.sources.tables import read_table
+
+    folders = read_table(spark, args.tables, "class_folders")
+    stored = store_photo_features(spark, args.files, folders, _network(args), posixpath.join(args.out, "features"))
+    save_photo_classifier(stored, posixpath.join(args.out, "classifier"))
+
+
+def _classify_photos(spark: SparkSession, args) -> None:
+    from scenelens.plans.photo_reports import classify_photos
+
+    classify_photos(spark, args.files, _network(args), args.model, args.out)
+
+
+def _classify_stills(spark: SparkSession, args) -> None:
+    from scenelens.plans.photo_reports import classify_stills
+    from scenelens.sources.tables import read_table
+
+    sources = read_table(spark, args.tables, "video_sources")
+    query = classify_stills(spark, args.files, sources, _network(args), args.model, args.out, once=args.once)
+    if not args.once:
+        query.awaitTermination()
+
+
 COMMANDS = {
     "import-archives": _import_archives,
     "extract-features": _extract_features,
     "train-compare": _train_compare,
 }
-STREAM_COMMANDS = {
-    "ingest-frames": _ingest_frames,
-    "classify-frames": _classify_frames,
+# Commands that take further options, with the ones they need.
+OPTION_COMMANDS = {
+    "extract-photos": (_extract_photos, ("tables", "files", "network")),
+    "classify-photos": (_classify_photos, ("files", "network", "model")),
+    "classify-stills": (_classify_stills, ("tables", "files", "network", "model")),
+    "ingest-frames": (_ingest_frames, ("tables",)),
+    "classify-frames": (_classify_frames, ("tables", "model")),
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="scenelens")
-    parser.add_argument("command", choices=sorted(COMMANDS) + sorted(STREAM_COMMANDS))
-    parser.add_argument("--tables", required=True, help="folder holding the input tables")
+    parser.add_argument("command", choices=sorted([*COMMANDS, *OPTION_COMMANDS]))
+    parser.add_argument("--tables", help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder the job writes below")
     parser.add_argument("--frames", help="folder that frame files land in (stream commands)")
-    parser.add_argument("--model", help="saved pipeline folder (classify-frames)")
+    parser.add_argument("--model", help="folder of a saved classifier")
+    parser.add_argument("--files", help="folder of photos or stills")
+    parser.add_argument("--network", help="ONNX file of the network that embeds photos")
     parser.add_argument("--once", action="store_true", help="stop when caught up (stream commands)")
     args = parser.parse_args(argv)
+    needed = OPTION_COMMANDS[args.command][1] if args.command in OPTION_COMMANDS else ("tables",)
+    for option in needed:
+        if not getattr(args, option):
+            parser.error(f"{args.command} needs --{option}")
     spark = SparkSession.builder.appName(f"scenelens {args.command}").getOrCreate()
     try:
         if args.command in COMMANDS:
             COMMANDS[args.command](spark, args.tables, args.out)
         else:
-            STREAM_COMMANDS[args.command](spark, args)
+            OPTION_COMMANDS[args.command][0](spark, args)
     finally:
         spark.stop()
 

@@ -8,15 +8,21 @@ frames to small rows on the map side and then drops the copies.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scenelens.operators import dataset as D
 from scenelens.operators import embedding as EMB
 from scenelens.operators import evaluation as E
+from scenelens.operators import models as M
 from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel
+from scenelens.operators.labels import fit_indexer
+from scenelens.plans.image_reports import _image_features
+from scenelens.session import cut_lineage, run_dir
 from scenelens.sources import frames as FR
-from scenelens.session import cut_lineage
 from scenelens.sources.tables import read_table
 
 # A frame arriving more than this many seconds after capture is late.
@@ -117,8 +123,6 @@ def consecutive_frame_similarity(spark: SparkSession, data_dir: str) -> DataFram
 
 def image_centroids(spark: SparkSession, data_dir: str, model=None) -> CentroidModel:
     """Class centroids of the labelled image embeddings."""
-    from scenelens.plans.image_reports import _image_features
-
     return CentroidModel.fit(_image_features(spark, data_dir, model))
 
 
@@ -239,6 +243,54 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_with_reviews(images: DataFrame, frames: DataFrame, out_dir: str) -> DataFrame:
+    """Does training on reviewed frames help to classify frames?
+
+    `images` are labelled image embeddings, `frames` labelled frame embeddings
+    with their clip. Whole clips go to training or test. One forest is fitted
+    on the images, one on images and training frames; both score the test
+    frames. The second is saved in `out_dir/model`.
+    """
+    frames = D.with_split(frames.select("clip_id", "label", "embedding"), ["clip_id"])
+    rows = images.select("label", "embedding", F.lit("images").alias("split")).unionByName(
+        frames.select("label", "embedding", "split")
+    )
+    data = cut_lineage(M.with_features(rows).drop("embedding"))
+    indexer = fit_indexer(data)
+    test = data.where(F.col("split") == "test")
+    report = []
+    for name, splits in (("images", ["images"]), ("images_and_reviews", ["images", "train"])):
+        train = data.where(F.col("split").isin(splits))
+        model = M.fit(train, indexer, M.RANDOM_FOREST)
+        n_test, n_correct = (
+            M.score(model, test, with_probability=False)
+            .select(F.count(F.lit(1)), F.count_if(F.col(M.PREDICTED) == F.col("label")))
+            .first()
+        )
+        report.append((name, train.count(), n_test, n_correct, n_correct / n_test if n_test else None))
+    model.write().overwrite().save(posixpath.join(out_dir, "model"))
+    return images.sparkSession.createDataFrame(
+        report, "training_set string, n_train long, n_test long, n_correct long, accuracy double"
+    )
+
+
+def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy on reviewed frames of a forest trained without and with other reviewed frames."""
+    truth = frame_ground_truth(spark, data_dir).select("frame_id", "label")
+    # Only reviewed frames are embedded.
+    reviewed = _frames(spark, data_dir).join(truth.select("frame_id"), "frame_id", "left_semi")
+    frames = embed_frames(reviewed).join(truth, "frame_id")
+    return compare_with_reviews(_image_features(spark, data_dir), frames, run_dir(spark, "retrain_with_reviews"))
+
+
+def frame_embedding_onnx(spark: SparkSession, data_dir: str, network: str = "scene512") -> DataFrame:
+    """Every distinct decodable frame embedded with an exported network of the model table."""
+    model = EMB.read_network(read_table(spark, data_dir, "embedding_models"), network)
+    return embed_frames(_frames(spark, data_dir), model).select(
+        "frame_id", "source_id", "clip_id", "frame_no", "embedding"
+    )
+
+
 # ------------------------------------------------------- camera health
 
 

@@ -52,8 +52,8 @@ def _folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_folders")
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.decode_files(_files(spark, data_dir))
+def _decoded(spark: SparkSession, data_dir: str, with_pixels: bool = True) -> DataFrame:
+    return I.decode_files(_files(spark, data_dir), with_pixels=with_pixels)
 
 
 # ------------------------------------------------------------- listings
@@ -67,7 +67,7 @@ def labelled_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decodable image with size, stored channels and pixel sum."""
-    return I.decodable(_decoded(spark, data_dir)).select(
+    return I.decodable(_decoded(spark, data_dir, with_pixels=False)).select(
         "path",
         F.col("image.height").alias("height"),
         F.col("image.width").alias("width"),
@@ -78,12 +78,12 @@ def image_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that is not a usable image, with the reason."""
-    return I.quarantined(_decoded(spark, data_dir))
+    return I.quarantined(_decoded(spark, data_dir, with_pixels=False))
 
 
 def image_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder: files, decodable share, colour modes, size range and bytes."""
-    d = _decoded(spark, data_dir)
+    d = _decoded(spark, data_dir, with_pixels=False)
     ok = F.col("reason").isNull()
     ch = F.col("image.nChannels")
 
@@ -108,7 +108,7 @@ def incoming_images(files: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
     """Decodable files below an Incoming folder, tagged with one class name."""
     incoming = files.where(F.col("path").contains("/Incoming/"))
     return (
-        I.decodable(I.decode_files(incoming))
+        I.decodable(I.decode_files(incoming, with_pixels=False))
         .withColumn("batch", I.incoming_batch("path"))
         .withColumn("tag", F.lit(tag))
     )
@@ -134,9 +134,7 @@ def image_tensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_embedding(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
     """Every decodable image embedded with the supplied (default: stand-in) model."""
-    return I.decodable(_decoded(spark, data_dir)).select(
-        "path", EMB.embed(F.col("image"), model).alias("embedding")
-    )
+    return I.decodable(EMB.embed_files(_files(spark, data_dir), model)).select("path", "embedding")
 
 
 def image_scan(files: DataFrame, class_folders: DataFrame, model=None) -> DataFrame:
@@ -148,15 +146,8 @@ def image_scan(files: DataFrame, class_folders: DataFrame, model=None) -> DataFr
     content is decoded, so unlabelled files are never decoded.
     """
     labelled = I.labelled_files(files, class_folders)
-    decoded = I.decode_files(labelled, keep=("label", "modified_at"))
-    return decoded.select(
-        "path",
-        "label",
-        F.col("image.width").alias("width"),
-        F.col("image.height").alias("height"),
-        EMB.embed(F.col("image"), model).alias("embedding"),
-        "modified_at",
-        "reason",
+    return EMB.embed_files(labelled, model, keep=("label", "modified_at")).select(
+        "path", "label", "width", "height", "embedding", "modified_at", "reason"
     )
 
 
@@ -215,9 +206,8 @@ def embedded_files(files: DataFrame, class_folders: DataFrame, model=None) -> Da
         .withColumn("batch", I.incoming_batch("path"))
         .where(F.col("label").isNotNull() | F.col("batch").isNotNull())
     )
-    decoded = I.decodable(I.decode_files(tagged, keep=("label", "batch")))
-    rows = decoded.select("path", "label", "batch", EMB.embed(F.col("image"), model).alias("embedding"))
-    return cut_lineage(rows)
+    rows = I.decodable(EMB.embed_files(tagged, model, keep=("label", "batch")))
+    return cut_lineage(rows.select("path", "label", "batch", "embedding"))
 
 
 def _image_features(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
@@ -240,18 +230,10 @@ def image_resize(spark: SparkSession, data_dir: str, height: int = 224, width: i
     frames = FR.decodable(read_table(spark, data_dir, "video_frames")).select(
         F.lit("video_frame").alias("source"), F.col("frame_id").cast("string").alias("key"), "image"
     )
-    resized = images.unionByName(frames).withColumn("_r", EMB.resize(F.col("image"), height, width))
+    resized = images.unionByName(frames).select("source", "key", EMB.resized(F.col("image"), height, width).alias("_r"))
     # Resize and digest on the map side; repeated frame deliveries are then
     # dropped on the small result instead of shuffling pixel bytes.
-    return resized.select(
-        "source",
-        "key",
-        F.col("_r.height").alias("height"),
-        F.col("_r.width").alias("width"),
-        F.col("_r.nChannels").alias("n_channels"),
-        F.length("_r.data").cast("long").alias("n_bytes"),
-        F.sha2(F.col("_r.data"), 256).alias("digest"),
-    ).dropDuplicates(["source", "key"])
+    return resized.select("source", "key", "_r.*").dropDuplicates(["source", "key"])
 
 
 # ---------------------------------------------------- training on images
@@ -459,7 +441,7 @@ def duplicate_files(files: DataFrame, class_folders: DataFrame) -> DataFrame:
         files.where(F.col("length") > 0)
         .select("path", F.sha2(F.col("content"), 256).alias("digest"))
         .withColumn("folder", I.folder_of("path"))
-        .join(F.broadcast(folders), F.col("folder") == F.col("_folder"), "left")
+        .join(broadcast_if_small(folders), F.col("folder") == F.col("_folder"), "left")
         .drop("_folder")
     )
     groups = hashed.groupBy("digest").agg(

@@ -26,7 +26,7 @@ MODEL_KINDS = (M.RANDOM_FOREST, M.LOGISTIC_REGRESSION, M.ONE_VS_REST)
 
 def prepare(split: DataFrame):
     """(train, test, indexer) with feature vectors; the indexer sees all rows."""
-    data = cut_lineage(M.with_features(split))
+    data = cut_lineage(M.with_features(split).drop("embedding"))
     indexer = fit_indexer(data)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
@@ -237,3 +237,55 @@ def boosted_binary(split: DataFrame, out_dir: str | None = None) -> DataFrame:
         "n_correct",
         "accuracy",
     )
+
+
+PENALTIES = (0.3, 0.03, 0.003)
+L1_SHARES = (0.8, 0.0)
+
+
+def tune_logistic(split: DataFrame, out_dir: str, penalties=PENALTIES, l1_shares=L1_SHARES, folds: int = 3) -> DataFrame:
+    """Cross-validate the logistic model's penalty on the training rows of a split table.
+
+    A row's fold is its hash bucket modulo `folds`, so folds don't depend on
+    partitioning. The setting with the most correct rows (then the larger
+    penalty, then the larger L1 share) is fitted again on all training rows,
+    saved in `out_dir/model` and measured on the test rows.
+    """
+    train, test, indexer = prepare(split)
+    settings = [(penalty, share) for penalty in penalties for share in l1_shares]
+    fold = F.col("bucket") % folds
+
+    def fitted(rows, setting):
+        return M.fit(rows, indexer, M.LOGISTIC_REGRESSION, regParam=setting[0], elasticNetParam=setting[1])
+
+    def correct(model, rows):
+        predictions = M.score(model, rows, with_probability=False)
+        return predictions.select(F.count_if(F.col(M.PREDICTED) == F.col("label"))).first()[0]
+
+    def validate(run):
+        setting, left_out = run
+        return correct(fitted(train.where(fold != left_out), setting), train.where(fold == left_out))
+
+    # The fits are independent jobs and share the cluster.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(validate, [(setting, k) for setting in settings for k in range(folds)]))
+    n_correct = {setting: sum(counts[i * folds : (i + 1) * folds]) for i, setting in enumerate(settings)}
+    best = max(settings, key=lambda setting: (n_correct[setting], *setting))
+    model = fitted(train, best)
+    model.write().overwrite().save(posixpath.join(out_dir, "model"))
+    n_train, n_test = train.count(), test.count()
+    test_accuracy = correct(model, test) / n_test if n_test else None
+    rows = [
+        (*setting, n_train, n, n / n_train, setting == best, test_accuracy if setting == best else None)
+        for setting, n in n_correct.items()
+    ]
+    return split.sparkSession.createDataFrame(
+        rows,
+        "penalty double, l1_share double, n_scored long, n_correct long, cv_accuracy double, best boolean, "
+        "test_accuracy double",
+    )
+
+
+def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each penalty setting; the best model is saved and tested."""
+    return tune_logistic(split_archive_vectors(spark, data_dir), run_dir(spark, "tune_logistic_regression"))

@@ -69,15 +69,7 @@ def labelled_files(files: DataFrame, class_folders: DataFrame) -> DataFrame:
     ).drop("_folder")
 
 
-def _decode_fn(keep: tuple[str, ...]):
-    def _run(batches):
-        for batch in _decode(batches, keep):
-            yield batch
-
-    return _run
-
-
-def _decode(batches, keep=()):
+def _decode(batches, keep, with_pixels):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         lengths = batch.column("length").to_pylist()
@@ -91,6 +83,8 @@ def _decode(batches, keep=()):
                 sums.append(None)
                 continue
             h, w, c, mode, data = P.to_image_row(pixels)
+            if not with_pixels:
+                data = None
             images.append(
                 {"origin": path, "height": h, "width": w, "nChannels": c, "mode": mode, "data": data}
             )
@@ -106,17 +100,20 @@ def _decode(batches, keep=()):
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def decode_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_files(files: DataFrame, keep: tuple[str, ...] = (), with_pixels: bool = True) -> DataFrame:
     """Decode every file: (path, length, reason, image, pixel_sum, *keep).
 
     reason is null for a decodable image (then `image` is set), else
     'empty', 'not_image' or 'corrupt'. Extensions are ignored; only content
-    counts. Columns named in `keep` pass through unchanged.
+    counts. Columns named in `keep` pass through unchanged. `with_pixels` set
+    to false leaves the pixel data out, for jobs that need only sizes or reasons.
     """
     keep = tuple(keep)
     ship_package(files.sparkSession)
     schema = T.StructType(DECODED_SCHEMA.fields + [files.schema[name] for name in keep])
-    return files.select("path", "length", "content", *keep).mapInArrow(_decode_fn(keep), schema)
+    return files.select("path", "length", "content", *keep).mapInArrow(
+        lambda batches: _decode(batches, keep, with_pixels), schema
+    )
 
 
 def decodable(decoded: DataFrame) -> DataFrame:

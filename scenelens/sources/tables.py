@@ -66,6 +66,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("image", IMAGE_STRUCT),
         ]
     ),
+    "embedding_models": T.StructType(
+        [
+            T.StructField("model_name", T.StringType()),
+            T.StructField("format", T.StringType()),
+            T.StructField("input_name", T.StringType()),
+            T.StructField("output_name", T.StringType()),
+            T.StructField("length", T.LongType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    ),
     "frame_reviews": T.StructType(
         [
             T.StructField("review_id", T.LongType()),
