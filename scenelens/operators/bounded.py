@@ -1,9 +1,7 @@
 """Size-checked broadcasts.
 
-A side is broadcast only after its row count is shown to be below a bound;
-otherwise the caller's plan keeps a shuffle join. Dictionaries, centroids
-and exemplar sets grow with the number of classes, not with the data, but
-the bound is still checked rather than assumed.
+Spark broadcasts tables by their size on disk. It knows no good size for what a
+job derives, such as one exemplar per class, so that is measured here.
 """
 
 from __future__ import annotations
@@ -11,21 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default largest number of rows a broadcast side may have.
-MAX_BROADCAST_ROWS = 100_000
+# Largest size, as text, of a table that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df` with a broadcast hint when it is measured small, else unchanged.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
-def require_small(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> None:
-    """Fail early when a table meant to be small (one row per class) is not."""
-    if not row_count_at_most(df, max_rows):
-        raise ValueError(f"{what} has more than {max_rows} rows")
+    `df` is read for the measurement, so pass a stored or checkpointed table.
+    """
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df

@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from scenelens.functions import vectors as V
 from scenelens.session import ship_package
 
-# Largest number of classes a centroid model may hold.
-MAX_CLASSES = 100_000
 # Distances are rounded to this many decimals before the nearest is chosen,
 # so ties between near-equal centroids resolve by label text.
 DISTANCE_DECIMALS = 9
@@ -61,12 +59,13 @@ class CentroidModel:
     counts: list[int]
 
     @classmethod
-    def fit(cls, df: DataFrame, label_col: str = "label", vec_col: str = "embedding",
-            max_classes: int = MAX_CLASSES) -> "CentroidModel":
-        rows = centroid_table(df, label_col, vec_col).limit(max_classes + 1).collect()
-        if len(rows) > max_classes:
-            raise ValueError(f"more than {max_classes} classes for a centroid model")
-        rows.sort(key=lambda r: r["label"])
+    def fit(cls, df: DataFrame, label_col: str = "label", vec_col: str = "embedding") -> "CentroidModel":
+        return cls.from_table(centroid_table(df, label_col, vec_col))
+
+    @classmethod
+    def from_table(cls, centroids: DataFrame) -> "CentroidModel":
+        """The model of a :func:`centroid_table`, which has one row per class."""
+        rows = sorted(centroids.collect(), key=lambda r: r["label"])
         matrix = np.array([r["centroid"] for r in rows], dtype=np.float64)
         return cls([r["label"] for r in rows], matrix, [r["n"] for r in rows])
 

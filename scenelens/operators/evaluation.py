@@ -11,6 +11,8 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelens.session import cut_lineage
+
 # Name of the total row and column of a confusion matrix with margins.
 TOTAL = "All"
 
@@ -48,7 +50,7 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
     Rows are the observed actual labels, columns the observed predicted
     labels, so the matrix may not be square.
     """
-    cells = confusion_counts(df, actual, predicted)
+    cells = cut_lineage(confusion_counts(df, actual, predicted))  # small, and read three times
     # One row per pair of classes is the result itself, so the axes are crossed.
     axes = cells.select("actual").distinct().crossJoin(
         cells.select(F.col("predicted").alias("_predicted")).where("_predicted is not null").distinct()

@@ -258,10 +258,10 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     # Clustering iterates over the candidates; keep them materialised once.
     cand = cut_lineage(_with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col))
     model, cand = fit_cells(cand, n_cells, seed)
-    cand = cand.persist()
+    cand = cut_lineage(cand)
     payload = [c for c in cand.columns if c not in ("_u", "_cell")]
     q = _with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").drop(vec_col)
-    q = q.withColumn("_cells", model.ranked_cells("_qu", None if exact else probes)).persist()
+    q = cut_lineage(q.withColumn("_cells", model.ranked_cells("_qu", None if exact else probes)))
 
     def compare(query_cells):
         return _compare_blocks(query_cells, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
@@ -273,7 +273,7 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     if not exact:
         return ranked.select(*query_keys, "rank", *payload, "cosine")
 
-    found = ranked.select(*query_keys, *payload, "cosine").persist()
+    found = cut_lineage(ranked.select(*query_keys, *payload, "cosine"))
     kth = found.groupBy(*query_keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("cosine").alias("_min")
     ).select(*query_keys, F.when(F.col("_n") >= k, F.col("_min")).alias("_tau"))

@@ -235,8 +235,7 @@ def class_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_centroid(split: DataFrame) -> DataFrame:
-    """Test rows labelled by the nearest training centroid."""
-    split = split.persist()
+    """Test rows labelled by the nearest training centroid. `split` is read twice, so pass a stored table."""
     model = CentroidModel.fit(split.where(F.col("split") == "train"))
     return (
         split.where(F.col("split") == "test")
@@ -247,7 +246,7 @@ def nearest_centroid(split: DataFrame) -> DataFrame:
 
 def nearest_centroid_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test vector labelled by the nearest training centroid."""
-    return nearest_centroid(split_archive_vectors(spark, data_dir))
+    return nearest_centroid(cut_lineage(split_archive_vectors(spark, data_dir)))
 
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,14 +298,14 @@ def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exemplar_vectors(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    return D.exemplars(valid_archive_vectors(spark, data_dir), k)
+    return cut_lineage(D.exemplars(valid_archive_vectors(spark, data_dir), k))
 
 
 def within_class_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector against its class's first exemplar (an equi-join on label
     with one exemplar per class, broadcast after a size check)."""
-    rows = valid_archive_vectors(spark, data_dir)
-    first = _exemplar_vectors(spark, data_dir, 1).select(
+    rows = cut_lineage(valid_archive_vectors(spark, data_dir))
+    first = cut_lineage(D.exemplars(rows, 1)).select(
         F.col("label").alias("_l"),
         F.col("archive").alias("_ea"),
         F.col("position").alias("_ep"),
@@ -336,13 +335,13 @@ def _exemplar_pairs(ex: DataFrame, same_rank: int | None = None) -> DataFrame:
 
 def cross_class_similarity(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exemplars of different classes, pairwise (both sides at most k per class)."""
-    ex = _exemplar_vectors(spark, data_dir, k).persist()
+    ex = _exemplar_vectors(spark, data_dir, k)
     return _exemplar_pairs(ex)
 
 
 def cosine_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """First two vectors within each class; first vectors across classes."""
-    ex = _exemplar_vectors(spark, data_dir, 2).persist()
+    ex = _exemplar_vectors(spark, data_dir, 2)
     within = (
         ex.groupBy("label")
         .agg(
@@ -366,9 +365,8 @@ def cosine_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def centroid_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class centroid scored against the fitted centroid model."""
-    rows = valid_archive_vectors(spark, data_dir)
-    model = CentroidModel.fit(rows)
-    table = centroid_table(rows)
+    table = cut_lineage(centroid_table(valid_archive_vectors(spark, data_dir)))
+    model = CentroidModel.from_table(table)
     return table.select(
         F.col("label").alias("label_a"),
         F.posexplode(
@@ -378,7 +376,7 @@ def centroid_similarity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = valid_archive_vectors(spark, data_dir).persist()
+    rows = cut_lineage(valid_archive_vectors(spark, data_dir))
     model = CentroidModel.fit(rows)
     return rows.withColumn("_c", centroid_comparison(model)).select("label", "_c.*")
 

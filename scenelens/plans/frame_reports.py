@@ -17,7 +17,6 @@ from scenelens.operators import dataset as D
 from scenelens.operators import embedding as EMB
 from scenelens.operators import evaluation as E
 from scenelens.operators import models as M
-from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel
 from scenelens.operators.labels import fit_indexer
 from scenelens.plans.image_reports import _image_features
@@ -149,17 +148,18 @@ def majority(df: DataFrame, key: str, label: str) -> DataFrame:
     Counting (key, label) pairs first keeps the ranking window small: one row
     per key and label, never a whole group's rows.
     """
-    counts = df.groupBy(key, label).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(F.col("_n").desc(), F.col(label).asc())
-    ranked = counts.withColumn("_rank", F.row_number().over(w))
-    totals = counts.groupBy(key).agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_labels"))
-    top = ranked.where(F.col("_rank") == 1).select(key, label, F.col("_n").alias("n_agree"))
-    return top.join(totals, key)
+    counts = df.groupBy(key, label).agg(F.count(F.lit(1)).alias("n_agree"))
+    group = Window.partitionBy(key)
+    first = F.row_number().over(group.orderBy(F.col("n_agree").desc(), F.col(label).asc()))
+    ranked = counts.select(
+        "*", F.sum("n_agree").over(group).alias("n"), F.count(F.lit(1)).over(group).alias("n_labels"), first.alias("_rank")
+    )
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def clip_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clip, the most frequent frame label and its share."""
-    labels = _frame_labels(spark, data_dir)
+    labels = cut_lineage(_frame_labels(spark, data_dir))
     sources = labels.groupBy("clip_id").agg(F.min("source_id").alias("source_id"))
     top = majority(labels, "clip_id", "predicted_label")
     return top.join(sources, "clip_id").select(
@@ -180,7 +180,7 @@ def normalised_reviews(reviews: DataFrame, class_folders: DataFrame) -> DataFram
     labels = class_folders.select(F.col("label").alias("_class")).distinct()
     norm = F.lower(F.regexp_replace(F.col("label"), r"^\s+|\s+$", ""))
     distinct = reviews.dropDuplicates(["review_id"]).withColumn("norm_label", norm)
-    joined = distinct.join(broadcast_if_small(labels), F.col("norm_label") == F.col("_class"), "left")
+    joined = distinct.join(labels, F.col("norm_label") == F.col("_class"), "left")
     return joined.withColumn("usable", F.col("_class").isNotNull()).drop("_class")
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from scenelens.operators import dataset as D
 from scenelens.operators import embedding as EMB
 from scenelens.operators import models as M
-from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel, centroid_comparison
 from scenelens.operators.labels import fit_indexer
 from scenelens.session import cut_lineage, run_dir
@@ -201,7 +200,7 @@ def embedded_files(files: DataFrame, class_folders: DataFrame, model=None) -> Da
     """
     folders = class_folders.select(F.col("folder").alias("_folder"), "label")
     tagged = (
-        files.join(broadcast_if_small(folders), I.folder_of("path") == F.col("_folder"), "left")
+        files.join(folders, I.folder_of("path") == F.col("_folder"), "left")
         .drop("_folder")
         .withColumn("batch", I.incoming_batch("path"))
         .where(F.col("label").isNotNull() | F.col("batch").isNotNull())
@@ -255,7 +254,7 @@ def train_image_forest(features: DataFrame, out_dir: str | None = None):
     rest and its accuracy logged (and written to `out_dir/holdout_accuracy`);
     then the returned model is fitted on all rows.
     """
-    data = M.with_features(features).persist()
+    data = cut_lineage(M.with_features(features))
     indexer = fit_indexer(data)
     split = D.with_split(data, ["path"])
     # The held-out check and the final model are independent fits; they run
@@ -304,7 +303,7 @@ def incoming_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mislabel_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled images closer (by cosine) to another class centroid than to their own."""
-    feats = _image_features(spark, data_dir).persist()
+    feats = cut_lineage(_image_features(spark, data_dir))
     model = CentroidModel.fit(feats)
     compared = feats.withColumn("_c", centroid_comparison(model))
     return compared.where(F.col("_c.best_label") != F.col("label")).select(
@@ -437,11 +436,11 @@ def duplicate_files(files: DataFrame, class_folders: DataFrame) -> DataFrame:
     adaptive skew handling instead of landing whole in one task.
     """
     folders = class_folders.select(F.col("folder").alias("_folder"), "label")
-    hashed = (
+    hashed = cut_lineage(
         files.where(F.col("length") > 0)
         .select("path", F.sha2(F.col("content"), 256).alias("digest"))
         .withColumn("folder", I.folder_of("path"))
-        .join(broadcast_if_small(folders), F.col("folder") == F.col("_folder"), "left")
+        .join(folders, F.col("folder") == F.col("_folder"), "left")
         .drop("_folder")
     )
     groups = hashed.groupBy("digest").agg(

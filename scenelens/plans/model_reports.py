@@ -1,8 +1,8 @@
 """Training and scoring jobs over archive vectors.
 
 All models of a comparison train on the same hash-split training rows and
-score the same test rows. Shared training data is persisted once and
-released by the caller's session end.
+score the same test rows. Shared training data is stored once and
+read back from the shared folder.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def train_and_compare(train: DataFrame, test: DataFrame, indexer, out_dir: str |
     models, predictions = fit_and_score_all(train, test, indexer, kinds)
     if M.LOGISTIC_REGRESSION in models:
         M.check_logistic_coefficients(models[M.LOGISTIC_REGRESSION])
-    predictions = predictions.persist()
+    predictions = cut_lineage(predictions)
     if out_dir:
         def save(kind):
             models[kind].write().overwrite().save(posixpath.join(out_dir, "models", kind))
@@ -216,10 +216,9 @@ def boosted_binary(split: DataFrame, out_dir: str | None = None) -> DataFrame:
 
     Raises ValueError naming the class count unless exactly two remain.
     """
-    data = M.with_features(split).persist()
+    data = cut_lineage(M.with_features(split))
     n_labels = data.select("label").distinct().count()
     if n_labels != 2:
-        data.unpersist()
         raise ValueError(f"boosted trees need exactly 2 classes, got {n_labels}")
     indexer = fit_indexer(data)
     train = data.where(F.col("split") == "train")

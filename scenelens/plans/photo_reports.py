@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.operators import models as M
-from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.labels import fit_indexer
 from scenelens.plans.image_reports import DEFAULT_TAG
 from scenelens.session import cut_lineage
@@ -89,7 +88,7 @@ def still_facts(files: DataFrame, sources: DataFrame) -> DataFrame:
     return (
         files.withColumn("captured_at", time.try_cast("timestamp_ntz"))
         .withColumn("still_no", part[8].try_cast("long"))
-        .join(broadcast_if_small(cameras), part[1] == F.col("_camera"), "left")
+        .join(cameras, part[1] == F.col("_camera"), "left")
         .drop("_camera")
     )
 

@@ -16,7 +16,7 @@ from scenelens.operators import models as M
 from scenelens.operators.labels import fit_indexer
 from scenelens.plans.frame_reports import embed_frames, frame_ground_truth
 from scenelens.plans.image_reports import _image_features, train_image_forest
-from scenelens.session import run_dir
+from scenelens.session import cut_lineage, run_dir
 from scenelens.sources.tables import read_table
 from scenelens.streaming import archives as SA
 from scenelens.streaming import frames as SF
@@ -37,7 +37,7 @@ def save_image_forest(spark: SparkSession, data_dir: str, out_dir: str) -> str:
 
 def save_image_one_vs_rest(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Train one-vs-rest logistic models on labelled image embeddings and save them."""
-    data = M.with_features(_image_features(spark, data_dir)).persist()
+    data = cut_lineage(M.with_features(_image_features(spark, data_dir)))
     model = M.fit(data, fit_indexer(data), M.ONE_VS_REST)
     path = posixpath.join(out_dir, "model")
     model.write().overwrite().save(path)

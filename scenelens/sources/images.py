@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from scenelens.functions import pixels as P
 from scenelens.functions import png
-from scenelens.operators.bounded import broadcast_if_small
 from scenelens.session import ship_package
 from scenelens.sources.tables import IMAGE_STRUCT
 
@@ -60,13 +59,11 @@ def labelled_files(files: DataFrame, class_folders: DataFrame) -> DataFrame:
     """Files whose own folder is a mapped class folder, with its label.
 
     Files in subfolders of a class folder have the subfolder as their folder
-    and are left out. The folder map is one row per folder (broadcast after
-    a size check); files are never shuffled.
+    and are left out. Spark broadcasts the folder map by its size, so files
+    are not shuffled.
     """
     folders = class_folders.select(F.col("folder").alias("_folder"), "label")
-    return files.withColumn("folder", folder_of("path")).join(
-        broadcast_if_small(folders), F.col("folder") == F.col("_folder")
-    ).drop("_folder")
+    return files.withColumn("folder", folder_of("path")).join(folders, F.col("folder") == F.col("_folder")).drop("_folder")
 
 
 def _decode(batches, keep, with_pixels):

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from scenelens.operators import embedding as EMB
 from scenelens.operators import models as M
-from scenelens.operators.bounded import broadcast_if_small
 from scenelens.sources import frames as FR
 from scenelens.streaming.sinks import (
     read_batches,
@@ -73,7 +72,7 @@ def ingest_frames(stream: DataFrame, sources: DataFrame, out_dir: str, checkpoin
 
     Valid means a decodable image from a known camera.
     """
-    known = broadcast_if_small(sources.select(F.col("source_id").alias("_known")).distinct())
+    known = sources.select(F.col("source_id").alias("_known")).distinct()
     slim = stream.select(
         *FRAME_COLUMNS,
         F.col("image.height").alias("height"),
