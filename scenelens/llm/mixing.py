@@ -66,16 +66,16 @@ def source_targets(
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 7, keep: tuple[str, ...] = (), **targets) -> DataFrame:
     """Decide how often each document enters the mix.
 
     `docs` has `doc_id`, `source`, `size` and `weight` and is read several
     times, so pass a stored table. Adds `source_size`, `target`, `repeats`
-    (how often the document is taken) and `taken` (words taken). The same
-    rows and seed always give the same mix; an empty table gives an empty
+    (how often the document is taken) and `taken` (words taken), and hands
+    the columns in `keep` through. The same rows and seed always give the same mix; an empty table gives an empty
     one, and documents without words are never needed to reach a target.
     """
-    docs = docs.select("doc_id", "source", "size", "weight")
+    docs = docs.select("doc_id", "source", "size", "weight", *keep)
     sources = stored(source_targets(docs, **targets), "source-targets")
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     buckets = buckets_for(docs.count())

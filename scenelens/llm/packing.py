@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 END_OF_DOCUMENT = 1
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+# Documents whose tokens are in memory at a time.
+CHUNK_DOCS = 256
 
 
 @cache
@@ -49,24 +49,32 @@ def encoding(folder: str | None):
 def token_pieces(docs: DataFrame, window: int = WINDOW, folder: str | None = None) -> DataFrame:
     """Tokenise `text` and cut it into full windows and a rest.
 
-    Every document ends with END_OF_DOCUMENT; a null text is empty. A piece
-    has its place in the document, its length, the CRC-32 of its ids as
-    little-endian 32-bit numbers, and the tokens of the whole document.
+    Every document ends with END_OF_DOCUMENT; a null text is empty. Returns a
+    stored table with `piece`, a number of its own for every piece, `doc_id`,
+    `start` (tokens of the document before it), `length`, `doc_tokens` (tokens
+    of the document) and `ids`, the token ids as little-endian 32-bit numbers.
     """
     ship_package(docs.sparkSession)
+    columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(folder).encode
-        for batch in batches:
+        for chunk in (batch.slice(at, CHUNK_DOCS) for batch in batches for at in range(0, batch.num_rows, CHUNK_DOCS)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+            for doc, text in enumerate(chunk["text"]):
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+                    rows.append((doc, start, len(piece), len(ids), piece.tobytes()))
+            doc, *numbers, ids = zip(*rows, strict=True)
+            own = chunk["doc_id"].take(pa.array(doc))
+            yield pa.RecordBatch.from_arrays([own, *[pa.array(x, pa.int64()) for x in numbers], pa.array(ids, pa.binary())], columns)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    pieces = docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary"
+    )
+    return stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
 
 
 def fillings(bins: int) -> list[tuple[int, ...]]:
@@ -144,8 +152,9 @@ def plan_windows(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add `sequence_id` and `offset`, the place of every piece.
 
-    `pieces` has a `length` of 1 to `window` tokens and is read several
-    times, so pass a stored table. Pieces lie in a sequence without gaps.
+    `pieces` has a `length` of 1 to `window` tokens and a `piece` number that
+    no other row has. It is read several times, so pass a stored table, and is
+    shuffled, so leave out its `ids`. Pieces lie in a sequence without gaps.
     """
     bins = -(-window // BIN_TOKENS)
     pieces = pieces.withColumn("_bin", F.ceil(F.col("length") / BIN_TOKENS).cast("int"))
@@ -162,10 +171,8 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     # At most three slots for each of the few ways to fill a window, however many pieces there are.
     table = pieces.sparkSession.createDataFrame(slots, "_bin int, _from long, _to long, _shift long, _place int")
 
-    spread = F.pmod(F.xxhash64(*pieces.columns), F.lit(buckets_for(int(counts.sum()))))
-    ranked = running_total(
-        pieces.withColumn("_bucket", spread), "_bin", "_bucket", [F.xxhash64(*pieces.columns)], F.lit(1), "_rank"
-    )
+    spread = F.pmod(F.xxhash64("piece"), F.lit(buckets_for(int(counts.sum()))))
+    ranked = running_total(pieces.withColumn("_bucket", spread), "_bin", "_bucket", [F.col("piece")], F.lit(1), "_rank")
     inside = Window.partitionBy("sequence_id").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     return (
         ranked.alias("p")
@@ -180,6 +187,16 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """The pieces of all texts with their token `ids` and their place in windows of tokens."""
+    pieces = token_pieces(docs)
+    places = pack(pieces.select("piece", "length")).select("piece", "sequence_id", "offset")
+    return pieces.join(places, "piece").drop("piece")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in windows of 2048 tokens."""
-    return pack(stored(token_pieces(read_documents(spark, data_dir)), "token-pieces"))
+    """The place of every piece of every document in windows of 2048 tokens, with the checksum of its ids."""
+    pieces = token_pieces(read_documents(spark, data_dir))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelens.llm.tables import read_documents
@@ -132,19 +132,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS)
     """Train on at most `sample` documents whose `quality` label is 0 or 1.
 
     The sample is drawn by a hash of doc_id, so it is the same in every run.
+    Of rows that share a doc_id one text counts, the first by code point.
     Without usable labels every text scores 0.5.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "quality").toPandas()
+    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    rows = known.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality")).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     return train(rows["text"].tolist(), rows["quality"].tolist())
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the chance that a text is good. Null and empty texts get the model's bias."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def quality_score(spark: SparkSession, model: QualityModel, text: str = "text") -> Column:
+    """The chance that the text in a column is good. Null and empty texts get the model's bias."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -152,7 +154,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(shared.value.scores(texts, cache))
 
-    return docs.withColumn("score", scored("text"))
+    return scored(text)
 
 
 def held_out(doc_id="doc_id"):
@@ -169,6 +171,6 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def scored_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Quality score of every document, and whether it passes."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    return score_quality(docs, quality_model(spark, data_dir)).select(
+    return docs.withColumn("score", quality_score(spark, quality_model(spark, data_dir))).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

@@ -177,7 +177,8 @@ def near_duplicates(
     Documents are linked when their fingerprints differ in at most `max_bits`
     bits; `component_id` is the smallest doc_id that can be reached over
     links, the document's own included. Texts without words all have
-    fingerprint 0 and are linked like any others.
+    fingerprint 0 and are linked like any others. `doc_id` may have any type
+    that can be ordered.
     """
     prints = stored(with_fingerprints(docs, words_per_shingle), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")

@@ -27,6 +27,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """Store `df` with `_row`, a number that no other row has.
+
+    It tells rows apart whose ids repeat or are null, and stays the same
+    however often the stored table is read.
+    """
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def buckets_for(rows: int, rows_per_bucket: int = 10_000) -> int:
     """Number of buckets that hold about `rows_per_bucket` rows each."""
     return rows // rows_per_bucket + 1

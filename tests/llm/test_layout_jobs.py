@@ -1,7 +1,6 @@
 """Jobs that arrange rows: mixing, packing, sharding and vector search."""
 
 import os
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -56,9 +55,8 @@ def test_packing_loses_no_token(spark):
 
     texts = [None, "", "hello world", "a <|endoftext|> b", "é　  \n\n x " * 900, "word " * 5000] + ["some words " * i for i in range(1, 60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    pieces = packing.token_pieces(docs).cache()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    placed = packing.pack(pieces).collect()
+    placed = packing.packed_texts(docs).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in placed:
         by_doc[r["doc_id"]].append(r)
@@ -68,7 +66,7 @@ def test_packing_loses_no_token(spark):
         at = 0
         for r in sorted(by_doc[i], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
-            assert r["ids_crc32"] == zlib.crc32(ids[at : at + r["length"]].tobytes())
+            assert r["ids"] == ids[at : at + r["length"]].tobytes()
             at += r["length"]
         assert at == len(ids)
     for own in by_sequence.values():
@@ -78,7 +76,7 @@ def test_packing_loses_no_token(spark):
             at += r["length"]
         assert at <= packing.WINDOW
     assert sorted(by_sequence) == list(range(len(by_sequence)))
-    assert packing.pack(pieces.limit(0)).count() == 0
+    assert packing.packed_texts(docs.limit(0)).count() == 0
 
 
 def test_plan_uses_every_length_once_and_wastes_little():

@@ -179,8 +179,8 @@ def test_quality_is_learned_and_held_out(spark):
     texts = [prose() if i % 2 else " ".join(w + "***" for w in prose().split()) for i in range(300)]
     docs = table(spark, [*texts, *ODD_TEXTS])
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(5, None)], "doc_id long, quality int")
-    scored = rows(quality.score_quality(docs, quality.fit_quality(docs, labels)))
+    scored = rows(docs.withColumn("score", quality.quality_score(spark, quality.fit_quality(docs, labels))))
     assert all((scored[i]["score"] > 0.5) == bool(i % 2) for i in range(200, 300))
     assert all(0 <= row["score"] <= 1 for row in scored.values())
     unlabelled = quality.fit_quality(docs, labels.limit(0))
-    assert rows(quality.score_quality(docs, unlabelled))[0]["score"] == pytest.approx(0.5)
+    assert rows(docs.withColumn("score", quality.quality_score(spark, unlabelled)))[0]["score"] == pytest.approx(0.5)
