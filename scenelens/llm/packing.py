@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +54,8 @@ def token_pieces(docs: DataFrame, window: int = WINDOW, folder: str | None = Non
     Every document ends with END_OF_DOCUMENT; a null text is empty. Returns a
     stored table with `piece`, a number of its own for every piece, `doc_id`,
     `start` (tokens of the document before it), `length`, `doc_tokens` (tokens
-    of the document) and `ids`, the token ids as little-endian 32-bit numbers.
+    of the document) and `ids`, the token ids as little-endian 16-bit numbers,
+    which hold every id of this vocabulary.
     """
     ship_package(docs.sparkSession)
     columns = ["doc_id", "start", "length", "doc_tokens", "ids"]
@@ -62,7 +65,7 @@ def token_pieces(docs: DataFrame, window: int = WINDOW, folder: str | None = Non
         for chunk in (batch.slice(at, CHUNK_DOCS) for batch in batches for at in range(0, batch.num_rows, CHUNK_DOCS)):
             rows = []
             for doc, text in enumerate(chunk["text"]):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], "<u2")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     rows.append((doc, start, len(piece), len(ids), piece.tobytes()))
@@ -196,7 +199,12 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in windows of 2048 tokens, with the checksum of its ids."""
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda own: zlib.crc32(np.frombuffer(own, "<u2").astype("<u4").tobytes()))
+
     pieces = token_pieces(read_documents(spark, data_dir))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    return pack(pieces.withColumn("ids_crc32", checksum("ids")).drop("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )

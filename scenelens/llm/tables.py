@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,12 +29,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """Store `df` with `_row`, a number that no other row has.
+    """Add `_row`, a name that no other row has, to a table.
 
     It tells rows apart whose ids repeat or are null, and stays the same
-    however often the stored table is read.
+    however often the table is read: it is the row's place in its Parquet
+    file. Rows that don't come from files are stored first.
     """
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    try:
+        return df.withColumn("_row", place)
+    except AnalysisException:  # no file, so no place in it
+        return stored(df, "numbered-rows").withColumn("_row", place)
 
 
 def buckets_for(rows: int, rows_per_bucket: int = 10_000) -> int:

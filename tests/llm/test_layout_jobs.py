@@ -66,7 +66,7 @@ def test_packing_loses_no_token(spark):
         at = 0
         for r in sorted(by_doc[i], key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
-            assert r["ids"] == ids[at : at + r["length"]].tobytes()
+            assert r["ids"] == ids[at : at + r["length"]].astype("<u2").tobytes()
             at += r["length"]
         assert at == len(ids)
     for own in by_sequence.values():

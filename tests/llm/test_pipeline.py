@@ -84,7 +84,7 @@ def test_windows_hold_all_tokens(spark):
     found = corpus_pipeline.packed_windows(spark, documents(spark, texts), "").collect()
     length = defaultdict(int)
     for r in found:
-        assert len(r["ids"]) == 4 * r["length"]
+        assert len(r["ids"]) == 2 * r["length"]
         length[r["doc_id"]] += r["length"]
     assert length.keys() == {1, 2, None, 2**60 + 1}
     assert length[2] == length[None] == 1 and length[1] == sum({r["doc_tokens"] for r in found if r["doc_id"] == 1})
