@@ -38,6 +38,43 @@ def test_licences_ignore_case_marks_and_spelling(spark):
     assert licences.scan_licences(table(spark, [])).count() == 0
 
 
+def test_whole_licences_are_known_however_they_are_laid_out(spark):
+    long = dict(sorted((x for x in licences.known_licences() if len(x[1]) > 5000), key=lambda x: len(x[1])))
+    assert len(long) == 14
+    holder = "Copyright (c) 2020, Someone\nAll rights reserved.\n\n"
+    texts = [(name, text) for name, text in long.items()]
+    reflow = lambda x: x if "Copyright (C)" in x else " ".join(x.split())
+    texts += [(name, "\n\n".join(map(reflow, re.split(r"\n\s*\n", long[name])))) for name in ("Apache-2.0", "CC0-1.0", "MPL-2.0")]
+    texts += [(name, f"{title}\n\n{holder}{text}") for name, text in (("BSD-2-Clause", licences.BSD_2), ("BSD-3-Clause", licences.BSD_3)) for title in licences.BSD_TITLES[name]]
+    texts += [
+        ("BSD-3-Clause", holder + licences.BSD_3.replace("the copyright holder nor", "Example Inc. nor")),
+        ("Apache-2.0", long["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+        ("GPL-2.0-only", long["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        ("GPL-3.0-only", long["GPL-3.0-only"].partition("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS\n"),
+        (None, long["GPL-3.0-only"][:9000]),
+    ]
+    found = rows(licences.scan_licences(table(spark, [text for _, text in texts])))
+    wrong = [(i, name, found[i]["licence"]) for i, (name, _) in enumerate(texts) if found[i]["licence"] != name]
+    assert not wrong
+
+
+def test_file_headers_are_notices(spark):
+    gnu = """the terms of the GNU {} as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# It comes without any warranty.
+import this"""
+    texts = {
+        "Apache-2.0": "# Copyright 2020 Someone\n#\n# " + licences.APACHE_HEADER.replace("\n", "\n# ") + "\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\nimport this",
+        "GPL-3.0-or-later": "# Copyright (C) 2020 Someone\n#\n# This program is free software: you can redistribute it and/or modify\n# it under " + gnu.format("General Public License", 3),
+        "LGPL-2.1-or-later": "# Thing is free software; you can redistribute it and/or\n# modify it under " + gnu.format("Lesser General Public License", 2.1),
+        "MPL-2.0": "/* " + licences.MPL_2_HEADER.replace("\n", "\n * ") + " */\n\nint x;",
+    }
+    found = rows(licences.scan_licences(table(spark, list(texts.values()))))
+    assert [found[i]["notices"] for i in range(len(texts))] == [[name] for name in texts]
+
+
 # Made-up addresses and numbers; the card number is a public test number.
 PRIVATE_TEXTS = [
     "a@b.c_d@e.f and x.y+z@mail.example.org.",
