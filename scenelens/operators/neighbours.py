@@ -10,7 +10,9 @@ and largest member length m, every member u satisfies
 an upper bound on the cosine of anything in that cell.
 
 * Approximate search compares each query with the members of its
-  `probes` nearest cells only.
+  `probes` nearest cells, and of all others that are at most `REACH` times
+  as far away as the nearest. Many cells that lie in one cluster of the
+  data are about equally far from a query, so it reads them all.
 * Exact search does that first, takes the k-th best cosine found, and then
   also compares the query with every other cell whose bound reaches it, so
   no better (or tying) candidate is missed.
@@ -41,6 +43,8 @@ from scenelens.session import cut_lineage, ship_package
 # candidates on, cells and their members both grow with the square root.
 ROWS_PER_CELL = 256
 CELLS_PER_ROOT = 4
+# Distance, as a multiple of that to the nearest cell, up to which approximate search reads cells.
+REACH = 1.06
 # Largest number of candidates the cell centres are fitted on. All
 # candidates are assigned to cells and compared; only the k-means fit
 # itself sees a seeded sample of them.
@@ -70,7 +74,7 @@ class CellModel:
         self.max_len = max_len
 
     def ranked_cells(self, u_col: str, nearest: int | None = None) -> F.Column:
-        """array<struct<cell, ub>> for a query, nearest cell first; all cells or the `nearest`."""
+        """array<struct<cell, ub>> for a query, nearest cell first; all cells, or the `nearest` and those within reach."""
         centres, radius, max_len = self.centres, self.radius, self.max_len
         ship_package()
 
@@ -91,7 +95,9 @@ class CellModel:
                 dist = np.sqrt(((centres - u) ** 2).sum(axis=1))
                 gap = np.maximum(0.0, dist - radius)
                 ub = (u @ u + max_len**2 - gap**2) / 2.0
-                order = np.argsort(dist, kind="stable")[:nearest]
+                order = np.argsort(dist, kind="stable")
+                if nearest is not None:
+                    order = order[: max(nearest, np.count_nonzero(dist <= REACH * dist[order[0]]))]
                 out.append(
                     [{"cell": int(j), "ub": float(ub[j])} for j in order]
                 )
@@ -266,7 +272,7 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     def compare(query_cells):
         return _compare_blocks(query_cells, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
 
-    first = q.select(*query_keys, "_qu", F.explode(F.slice("_cells", 1, probes)).alias("_c")).select(
+    first = q.select(*query_keys, "_qu", F.explode(F.slice("_cells", 1, probes) if exact else F.col("_cells")).alias("_c")).select(
         *query_keys, "_qu", F.col("_c.cell").alias("_cell")
     )
     ranked = _top(compare(first), query_keys, candidate_keys, k)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from scenelens.functions import vectors as V
 from scenelens.operators.centroids import CentroidModel, centroid_comparison
-from scenelens.operators.neighbours import top_k_cosine
+from scenelens.operators.neighbours import exact_top_k_cosine, top_k_cosine
 
 
 def _cos(a, b, eps=1e-6):
@@ -167,3 +167,15 @@ def test_archive_reports_brute_force(spark, sf001):
         a = ordered[r.label_a][r.rank_a - 1]
         b = ordered[r.label_b][r.rank_b - 1]
         assert r.cosine == pytest.approx(_cos(vec[a], vec[b]))
+
+
+def test_approximate_search_keeps_its_recall_with_many_cells(spark):
+    random = np.random.default_rng(3)
+    means = random.normal(size=(4, 128))
+    vectors = lambda n: [(i, (means[i % 4] + 0.7 * random.normal(size=128)).tolist()) for i in range(n)]
+    queries = spark.createDataFrame(vectors(80), "q long, embedding array<double>")
+    candidates = spark.createDataFrame(vectors(1500), "c long, _cv array<double>")
+    sides = (queries, candidates, 10, ["q"], ["c"], "embedding", "_cv")
+    near = {(r["q"], r["c"]) for r in top_k_cosine(*sides, exact=False, probes=3, n_cells=52).collect()}
+    exact = {(r["q"], r["c"]) for r in exact_top_k_cosine(*sides).collect()}
+    assert len(near & exact) >= 0.9 * len(exact)
