@@ -27,15 +27,12 @@ PATTERNS = {
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"\p{L}\p{N}"
 
-# Characters on either side of a value that count as near it.
-NEAR = 80
-MIN_WORD = 4
-# Different surroundings in which a word must accompany a value, so that copies of one text prove nothing.
+# Different texts in which a word must accompany a value, so that copies of one text prove nothing.
 MIN_CONTEXTS = 5
 # Shares of a value's information above which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.97
 
-HIT = "array<struct<kind: string, at: int, value: string, gap: int, ahead: string, behind: string>>"
+HIT = "array<struct<kind: string, at: int, value: string, gap: int>>"
 
 
 def _digits(value: Column) -> Column:
@@ -43,19 +40,15 @@ def _digits(value: Column) -> Column:
 
 
 def _hits(text: Column, kind: str, pattern: Column, possible: Column) -> Column:
-    """Every match with the length and the ends of the text before it; the last entry has the rest of the text."""
+    """Every match with the length of the text before it; the last entry has that of the rest of the text."""
     pairs = F.zip_with(
         F.regexp_extract_all(text, pattern, F.lit(0)),
         F.split(text, pattern, -1),
-        lambda value, gap: F.struct(
-            value.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(NEAR)).alias("ahead"), F.left(gap, F.lit(NEAR)).alias("behind")
-        ),
+        lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")),
     )
     hits = F.transform(
         pairs,
-        lambda x, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("at"), x["value"].alias("value"), x["gap"].alias("gap"), x["ahead"].alias("ahead"), x["behind"].alias("behind")
-        ),
+        lambda x, i: F.struct(F.lit(kind).alias("kind"), i.alias("at"), x["value"].alias("value"), x["gap"].alias("gap")),
     )
     hits = F.filter(hits, lambda x: x["value"].isNotNull() | (x["at"] > 0))
     return F.coalesce(F.when(possible, hits), F.array().cast(HIT))
@@ -67,7 +60,7 @@ def _placed(hits: DataFrame) -> DataFrame:
     before = own.rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.col("gap") + F.length("value")).over(before), F.lit(0)) + F.col("gap")
     return (
-        hits.withColumns({"start": start.cast("int"), "behind": F.lead("behind").over(own)})
+        hits.withColumn("start", start.cast("int"))
         .withColumn("end", F.col("start") + F.length("value"))
         .where("kind is null or value is not null")
         .drop("at", "gap")
@@ -103,29 +96,43 @@ def revealing_words(values: DataFrame, docs: DataFrame) -> DataFrame:
     The information that word w gives about value v is log(p(v, w) / (p(v) p(w))),
     and what there is to know is -log p(v), with p the share of documents.
     """
-    around = F.concat_ws(
-        " ",  # a word that the edge may have cut in two doesn't count
-        F.when(F.length("ahead") == NEAR, F.regexp_replace("ahead", f"^[{WORD}]+", "")).otherwise(F.col("ahead")),
-        F.when(F.length("behind") == NEAR, F.regexp_replace("behind", f"[{WORD}]+$", "")).otherwise(F.col("behind")),
-    )
     entity = F.when(F.col("kind") == "email", F.lower("value")).when(F.col("kind") == "ip", F.col("value")).otherwise(_digits(F.col("value")))
-    near = values.where("valid").select("doc_id", entity.alias("entity"), F.lower(around).alias("around"))
+    held = values.where("valid").select("doc_id", "_text", "start", "end", entity.alias("entity"))
     n_docs = docs.count()
-    known = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
-    share = lambda n_word: 1 + F.log(F.col("together") / F.greatest(n_word, F.col("together"))) / known
-    near = near.withColumn("word", F.explode(F.array_distinct(F.split("around", f"[^{WORD}]+"))))
-    n_entity = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity")).where(F.col("n_entity") < n_docs)
-    near = near.where(F.length("word") >= MIN_WORD)
-    # Documents with the word near any value are a part of all that hold it. Where even
+    # No word can accompany a value in more texts than hold the value.
+    n_entity = (
+        held.groupBy("entity")
+        .agg(F.count_distinct("_text").alias("n_texts"), F.count_distinct("doc_id").alias("n_entity"))
+        .where((F.col("n_texts") >= MIN_CONTEXTS) & (F.col("n_entity") < n_docs))
+        .drop("n_texts")
+    )
+    text_key = ["doc_id", "_text"]
+    entities = held.join(n_entity, "entity").groupBy(text_key).agg(F.collect_set(F.struct("entity", "n_entity")).alias("entities"))
+    places = held.groupBy(text_key).agg(F.sort_array(F.collect_set(F.struct("start", "end", F.lit("removed").alias("kind")))).alias("places"))
+    frequent = stored(entities.join(places, text_key), "frequent-values")
+    if frequent.isEmpty():
+        return docs.sparkSession.createDataFrame([], "word string, disclosure double")
+    # The words of the values themselves accompany nothing.
+    words = F.array_distinct(F.split(F.lower(redact(F.col("text"), F.col("places"))), f"[^{WORD}]+"))
+    holders = docs.withColumn("_text", F.xxhash64("text")).join(frequent, text_key).select(*text_key, "entities", words.alias("words"))
+    near = stored(holders, "value-holders").select(*text_key, "entities", F.explode("words").alias("word")).where("word != ''")
+    # Documents with the word and any frequent value are a part of all that hold it. Where even
     # their number makes the word too common, there is no need to count the rest.
-    n_near = near.groupBy("word").agg(F.count_distinct("doc_id").alias("n_near"))
+    n_near = (
+        near.groupBy("word")
+        .agg(F.count_distinct("_text").alias("n_texts"), F.count_distinct("doc_id").alias("n_near"))
+        .where(F.col("n_texts") >= MIN_CONTEXTS)
+        .drop("n_texts")
+    )
+    known = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
+    share = lambda n_word, together=F.col("together"): 1 + F.log(together / F.greatest(n_word, together)) / known
     pairs = (
-        near.groupBy("entity", "word")
-        .agg(F.count_distinct(F.xxhash64("around")).alias("contexts"), F.count_distinct("doc_id").alias("together"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-        .join(n_entity, "entity")
-        .join(n_near, "word")
-        .where(share(F.col("n_near")) >= GENERALISE)
+        near.join(n_near, "word")
+        .select(*text_key, "word", "n_near", F.inline("entities"))
+        .where(share(F.col("n_near"), F.least("n_near", "n_entity")) >= GENERALISE)
+        .groupBy("entity", "n_entity", "word", "n_near")
+        .agg(F.count_distinct("_text").alias("contexts"), F.count_distinct("doc_id").alias("together"))
+        .where((F.col("contexts") >= MIN_CONTEXTS) & (share(F.col("n_near")) >= GENERALISE))
         .drop("n_near")
     )
     pairs = stored(pairs, "word-pairs")

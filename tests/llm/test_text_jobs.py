@@ -123,11 +123,21 @@ def test_words_that_reveal_a_value_are_taken_out(spark):
     texts = [f"note {i} by Zebulon zeb@example.org about item{i} today" for i in range(8)]
     texts += [f"plain note {i} about something today" for i in range(200)]
     clean = rows(private_data.sanitise(table(spark, texts)))
-    assert clean[3]["text"] == "note 3 by  [email] about item3 today"
+    assert clean[3]["text"] == "note 3   [email] about item3 today"
     assert clean[100]["text"] == texts[100]
     assert clean[3]["spans"] == "clash"
 
 
+def test_short_names_far_from_a_value_are_taken_out(spark):
+    # Made-up letters: the name opens them, the number closes them.
+    filler = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    texts = [f"dear Kim {filler(i)} call +1 234 567 8901" for i in range(8)]
+    texts += [f"dear all {filler(i)} call later" for i in range(8, 200)]
+    clean = rows(private_data.sanitise(table(spark, texts)))
+    assert clean[3]["text"] == f"dear  {filler(3)} call [phone]"
+    assert clean[100]["text"] == texts[100]
+
+
 def test_repeated_lines_stay_in_the_last_document(spark):
     line = "This line is long enough to count as one that repeats"
     texts = [f"  {line.upper()}\t\nown line {i} " + "x" * (i % 3) for i in range(9)]
