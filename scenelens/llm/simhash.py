@@ -5,7 +5,8 @@ filtering. The 64 bits form a ring of segments. If two fingerprints differ in
 at most d bits, some run of consecutive segments starts with an equal segment
 and never holds more differences than its share of d, however far it is
 followed. So they agree in whole segments at a few known places of that run,
-and only fingerprints that do are compared in full.
+and only fingerprints that do are compared in full. With the sizes set here,
+these places are all choices of three segments, as in pigeonhole filtering.
 """
 
 from __future__ import annotations
