@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scenelens.operators import models as M
 from scenelens.operators.labels import fit_indexer
-from scenelens.plans.frame_reports import embed_frames, frame_ground_truth
+from scenelens.plans.frame_reports import embed_frames, frame_ground_truth, image_centroids
 from scenelens.plans.image_reports import _image_features, train_image_forest
 from scenelens.session import cut_lineage, run_dir
 from scenelens.sources.tables import read_table
@@ -65,7 +65,7 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = save_image_forest(spark, data_dir, out)
     table = posixpath.join(out, "predictions")
     SF.classify_stream(_frame_stream(spark, data_dir), model_path, table, posixpath.join(out, "checkpoint"))
-    return spark.read.parquet(table)
+    return SF.read_predictions(spark, table)
 
 
 def classify_frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def classify_frame_stream_one_vs_rest(spark: SparkSession, data_dir: str) -> Dat
     SF.classify_stream_by_batch(
         _frame_stream(spark, data_dir), model_path, root, posixpath.join(out, "checkpoint")
     )
-    return spark.read.parquet(root).select("frame_id", "source_id", M.PREDICTED)
+    return SF.read_predictions(spark, root).select("frame_id", "source_id", M.PREDICTED)
 
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,15 @@ def camera_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return SF.latest_counts(spark, root)
 
 
+def camera_class_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each camera had which class in view, from the frame stream labelled by the nearest centroid."""
+    out = run_dir(spark, "camera_class_events")
+    SF.track_class_events(
+        _frame_stream(spark, data_dir), image_centroids(spark, data_dir), out, posixpath.join(out, "checkpoint")
+    )
+    return SF.read_class_events(spark, out)
+
+
 def archive_stream_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the archive table as a stream and return the resulting feature table."""
     out = run_dir(spark, "archive_stream_import")

@@ -1,14 +1,20 @@
 """Stream sources and restart-safe sinks.
 
-Every micro-batch is written to its own folder named by batch id, in
-overwrite mode: when a batch is replayed after a failure it replaces its
-own earlier output instead of adding to it. Readers take the union of the
-batch folders.
+Frames land in tables with one folder per capture date. A batch looks only into
+the folders of its own dates and adds the frames that are missing there, so a
+batch that is replayed after a failure adds nothing twice. Summaries of a date
+are computed anew from its landed frames whenever a batch touches it.
+
+Other streams write every micro-batch to its own folder named by batch id, in
+overwrite mode: a replayed batch replaces its own earlier output. Readers take
+the union of the batch folders.
 """
 
 from __future__ import annotations
 
+import datetime
 import posixpath
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +23,9 @@ from pyspark.sql import types as T
 from scenelens.sources.tables import SCHEMAS
 
 BATCH_COLUMN = "batch_id"
+CAPTURE_DATE = "capture_date"
+# The folder in which Spark keeps the rows of a null partition value.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -50,6 +59,56 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(root)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def read_landed(spark: SparkSession, root: str, schema: str, dates: Iterable[datetime.date | None] | None = None) -> DataFrame:
+    """The frames landed below `root`, of the given capture dates only or of all.
+
+    Only the folders of these dates are listed. Null stands for frames without
+    a capture time. Where nothing has landed yet there are no rows.
+    """
+    schema = f"{schema}, {CAPTURE_DATE} date"
+    paths = [root] if dates is None else [posixpath.join(root, f"{CAPTURE_DATE}={date or NO_DATE}") for date in dates]
+    paths = [path for path in paths if _exists(spark, path)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
+def land_new(batch: DataFrame, root: str, then: Callable[[DataFrame], DataFrame] = lambda new: new) -> list[datetime.date | None]:
+    """Add the frames of a batch that `root` lacks, one row per frame_id, and return the batch's capture dates.
+
+    Copies of a frame share its capture time, so only these dates are looked
+    up. `then` is applied to the new frames before they are written.
+    """
+    batch = batch.dropDuplicates(["frame_id"]).withColumn(CAPTURE_DATE, F.to_date("captured_at"))
+    dates = [row[0] for row in batch.select(CAPTURE_DATE).distinct().collect()]  # one per day
+    landed = read_landed(batch.sparkSession, root, "frame_id long", dates)
+    new = then(batch.join(landed.select("frame_id"), "frame_id", "left_anti"))
+    new.hint("rebalance", CAPTURE_DATE).write.mode("append").partitionBy(CAPTURE_DATE).parquet(root)
+    return dates
+
+
+def replace_dates(rows: DataFrame, root: str) -> None:
+    """Write rows by capture date; dates that they hold lose their earlier rows, others stay."""
+    by_date = rows.hint("rebalance", CAPTURE_DATE).write.mode("overwrite").partitionBy(CAPTURE_DATE)
+    by_date.option("partitionOverwriteMode", "dynamic").parquet(root)
+
+
+def compact_dates(spark: SparkSession, root: str, before: datetime.date) -> None:
+    """Rewrite the many small files that batches leave for a capture date as few large ones.
+
+    Takes all dates before `before`. Run it while no stream writes to `root`:
+    Spark swaps the folder of a date when its new files are complete, and until
+    then keeps these in a hidden folder below `root`.
+    """
+    landed = spark.read.parquet(root)
+    replace_dates(landed.where(F.col(CAPTURE_DATE) < F.lit(before)), root)
+
+
 def run_until_caught_up(query) -> None:
     """Wait for an `availableNow` query and surface its failure, if any."""
     query.awaitTermination()

@@ -5,6 +5,7 @@ way files arrive; restarting from the checkpoint must neither lose nor
 repeat frames.
 """
 
+import datetime
 import os
 import posixpath
 
@@ -13,10 +14,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from scenelens.operators import models as M
+from scenelens.operators.centroids import CentroidModel
 from scenelens.plans.frame_reports import embed_frames
 from scenelens.plans.image_reports import _image_features, train_image_forest
 from scenelens.sources.tables import SCHEMAS, read_table
 from scenelens.streaming import frames as SF
+from scenelens.streaming import sinks
 from scenelens.streaming.sinks import read_table_stream
 
 
@@ -140,6 +143,83 @@ def test_hourly_counts_match_batch(spark, sf001, frame_parts, saved_forest, tmp_
     assert got == expected
 
 
+def small_frames(spark, rows, folder):
+    """A frame file of made-up 2x2 frames: (frame_id, source_id, captured_at or None, grey level)."""
+    image = lambda level: ("made-up", 2, 2, 1, 0, bytearray([level] * 4))
+    frames = [(i, source, "clip", i, at, at, image(level)) for i, source, at, level in rows]
+    spark.createDataFrame(frames, SCHEMAS["video_frames"]).coalesce(1).write.mode("append").parquet(folder)
+    return read_table_stream(spark, folder, "*.parquet", schema=SCHEMAS["video_frames"], max_files=1)
+
+
+def moment(day, second=0):
+    return datetime.datetime(2026, 5, day) + datetime.timedelta(seconds=second)
+
+
+def test_undated_frames_land_once(spark, sf001, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = [(i, 1, None if i % 2 else moment(1), 9) for i in range(20)]
+    sources = spark.createDataFrame([(1,)], "source_id long")
+    for _ in range(2):  # the same frames are delivered twice
+        SF.ingest_frames(small_frames(spark, rows, landing), sources, out, ck)
+    landed = SF.read_landed_frames(spark, out)
+    assert sorted(r["frame_id"] for r in landed.collect()) == list(range(20))
+    assert SF.read_quarantined_frames(spark, out).count() == 0
+
+
+def test_streams_of_empty_tables_give_empty_tables(spark, tmp_path, saved_forest):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    stream = small_frames(spark, [], landing)
+    SF.ingest_frames(stream, spark.createDataFrame([], "source_id long"), out, str(tmp_path / "ck1"))
+    SF.classify_stream(stream, saved_forest, out + "/predictions", str(tmp_path / "ck2"))
+    SF.hourly_class_counts(stream, saved_forest, out, str(tmp_path / "ck3"))
+    assert SF.read_landed_frames(spark, out).count() == 0
+    assert SF.read_predictions(spark, out + "/predictions").count() == 0
+    assert SF.latest_counts(spark, out).count() == 0
+
+
+def test_a_batch_reads_only_its_own_dates(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    sources = spark.createDataFrame([(1,)], "source_id long")
+    SF.ingest_frames(small_frames(spark, [(i, 1, moment(1 + i), 9) for i in range(9)], landing), sources, out, ck)
+    dates = [moment(3).date(), None, moment(30).date()]
+    found = sinks.read_landed(spark, out + "/frames", "frame_id long", dates)
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"capture_date=2026-05-03"}
+    assert [r["frame_id"] for r in found.collect()] == [2]
+
+
+def test_compaction_keeps_every_frame(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    sources = spark.createDataFrame([(1,)], "source_id long")
+    for part in range(4):
+        rows = [(10 * part + i, 1, moment(1 + i % 2) if i else None, 9) for i in range(6)]
+        SF.ingest_frames(small_frames(spark, rows, landing), sources, out, ck)
+    before = sorted(SF.read_landed_frames(spark, out).collect(), key=lambda r: r["frame_id"])
+    files = lambda day: len(sinks.read_landed(spark, out + "/frames", "frame_id long", [moment(day).date()]).inputFiles())
+    assert (files(1), files(2)) == (4, 4)
+    sinks.compact_dates(spark, out + "/frames", moment(2).date())
+    assert (files(1), files(2)) == (1, 4)
+    assert sorted(SF.read_landed_frames(spark, out).collect(), key=lambda r: r["frame_id"]) == before
+
+
+def test_late_frames_correct_events(spark, tmp_path):
+    centroids = CentroidModel(["dark", "light"], np.array([[-2.0] * 12, [2.0] * 12]), [1, 1])
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    midnight = 86_400
+    first = [(1, 1, moment(1, 0), 0), (2, 1, moment(1, 9), 0), (3, 1, moment(1, 19), 0), (4, 1, moment(1, 5), 255)]
+    first += [(5, 1, moment(1, midnight - 4), 0), (6, 1, moment(1, midnight + 5), 0), (7, 2, moment(1, 3), 0), (8, 1, None, 0)]
+    late = [(9, 1, moment(1, 14), 0), (2, 1, moment(1, 9), 0)]  # joins two events; the other is a repeat
+
+    def events(rows):
+        SF.track_class_events(small_frames(spark, rows, landing), centroids, out, ck)
+        found = SF.read_class_events(spark, out).collect()
+        return sorted((r["source_id"], r["label"], r["started_at"], r["ended_at"], r["n_frames"]) for r in found)
+
+    over_midnight = (1, "dark", moment(1, midnight - 4), moment(2, 5), 2)
+    others = [over_midnight, (1, "light", moment(1, 5), moment(1, 5), 1), (2, "dark", moment(1, 3), moment(1, 3), 1)]
+    assert events(first) == [(1, "dark", moment(1), moment(1, 9), 2), (1, "dark", moment(1, 19), moment(1, 19), 1), *others]
+    assert events(late) == [(1, "dark", moment(1), moment(1, 19), 4), *others]
+
+
 def test_archive_stream_equals_batch_import(spark, sf001, tmp_path):
     from scenelens.plans.archive_reports import _archives
     from scenelens.sources import archives as A
