@@ -13,6 +13,7 @@ import struct
 import zipfile
 import zlib
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 
@@ -53,29 +54,45 @@ def _dtype_name(dtype: np.dtype) -> str:
     return "object" if dtype.hasobject else dtype.name
 
 
-def _read_member(name: str, raw: bytes, load: bool) -> Member:
-    f = io.BytesIO(raw)
+def read_header(f: BinaryIO) -> tuple[tuple, bool, np.dtype]:
+    """Shape, whether columns come first, and element type of an array; `f` then stands at its data."""
     version = np.lib.format.read_magic(f)
     if version == (1, 0):
-        shape, fortran, dtype = np.lib.format.read_array_header_1_0(f)
-    else:
-        shape, fortran, dtype = np.lib.format.read_array_header_2_0(f)
-    label = name[:-4] if name.endswith(".npy") else name
-    dname = _dtype_name(dtype)
+        return np.lib.format.read_array_header_1_0(f)
+    return np.lib.format.read_array_header_2_0(f)
+
+
+def header_status(shape: tuple, dtype: np.dtype) -> str:
+    """Whether an array of this form can be imported."""
     if dtype.hasobject:
         # Object arrays are pickles; their payload is never touched.
-        return Member(label, dname, shape, PICKLED)
-    size = int(np.prod(shape)) if len(shape) else 1
-    if size == 0:
-        return Member(label, dname, shape, EMPTY)
-    if len(shape) != 2 or dtype.kind != "f" or dtype.itemsize not in (4, 8):
-        return Member(label, dname, shape, NOT_2D)
+        return PICKLED
+    if 0 in shape:
+        return EMPTY
+    return OK if len(shape) == 2 and dtype.kind == "f" and dtype.itemsize in (4, 8) else NOT_2D
+
+
+def _read_member(name: str, raw: bytes, load: bool) -> Member:
+    f = io.BytesIO(raw)
+    shape, _, dtype = read_header(f)
+    label, dname = name.removesuffix(".npy"), _dtype_name(dtype)
+    status = header_status(shape, dtype)
+    if status != OK:
+        return Member(label, dname, shape, status)
     # Reading the payload also proves the member is complete.
     f.seek(0)
     matrix = np.lib.format.read_array(f, allow_pickle=False)
     return Member(label, dname, shape, OK, matrix if load else None)
 
 
+def read_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, load: bool = True) -> Member:
+    """One member of an open archive, listed as unreadable if it is damaged."""
+    try:
+        return _read_member(info.filename, archive.read(info), load)
+    except DAMAGED:
+        return Member(info.filename.removesuffix(".npy"), None, None, UNREADABLE)
+
+
 def read_archive(content: bytes | None, load: bool = True) -> list[Member] | None:
     """Parse one archive; None when it cannot be opened.
 
@@ -85,15 +102,7 @@ def read_archive(content: bytes | None, load: bool = True) -> list[Member] | Non
         return None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            members = []
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                try:
-                    members.append(_read_member(info.filename, zf.read(info), load))
-                except DAMAGED:
-                    members.append(Member(info.filename.removesuffix(".npy"), None, None, UNREADABLE))
-            return members
+            return [read_member(zf, info, load) for info in zf.infolist() if not info.is_dir()]
     except DAMAGED:
         return None
 

@@ -24,6 +24,7 @@ from scenelens.operators.labels import decoder, fit_indexer, label_dictionary
 from scenelens.operators.neighbours import exact_top_k_cosine, top_k_cosine
 from scenelens.session import cut_lineage, run_dir
 from scenelens.sources import archives as A
+from scenelens.sources.archive_files import folder_scan
 from scenelens.sources.tables import read_table
 
 KEY = ["archive", "label", "position"]
@@ -72,27 +73,36 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def import_archives(spark: SparkSession, archive_df: DataFrame, out_dir: str,
-                    width: int = A.EMBEDDING_WIDTH) -> DataFrame:
-    """Import archives in one pass over their bytes and return the feature table.
+def store_import(scan: DataFrame, out_dir: str) -> DataFrame:
+    """Store both outcomes of an archive import in one pass and return the feature table.
 
-    The scan's rows are written once, partitioned by outcome and label:
+    The rows are written once, partitioned by outcome and label:
     `out_dir/table/outcome=valid` is the feature table (partitioned by
     label), `out_dir/table/outcome=quarantine` holds what was set aside with
     archive, member, position and reason. Earlier contents are replaced.
     """
     table = posixpath.join(out_dir, "table")
-    scanned = A.archive_scan(archive_df, width).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    )
-    scanned.select("archive", "position", "embedding", "reason", "outcome", "label").write.mode(
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    scan.select("archive", "position", "embedding", "reason", outcome.alias("outcome"), "label").write.mode(
         "overwrite"
     ).partitionBy("outcome", "label").parquet(table)
     # Without a valid vector there is no `outcome=valid` folder, so the whole table is read and filtered.
-    stored = spark.read.schema(T.StructType([*FEATURE_SCHEMA, T.StructField("outcome", T.StringType())])).parquet(table)
+    schema = T.StructType([*FEATURE_SCHEMA, T.StructField("outcome", T.StringType())])
+    stored = scan.sparkSession.read.schema(schema).parquet(table)
     return stored.where("outcome = 'valid'").select("archive", "label", "position", "embedding")
 
 
+def import_archives(spark: SparkSession, archive_df: DataFrame, out_dir: str,
+                    width: int = A.EMBEDDING_WIDTH) -> DataFrame:
+    """Import a table of archives in one pass over their bytes and return the feature table."""
+    return store_import(A.archive_scan(archive_df, width), out_dir)
+
+
+def import_archive_folder(spark: SparkSession, folder: str, out_dir: str, width: int = A.EMBEDDING_WIDTH) -> DataFrame:
+    """Import the archive files below a folder and return the feature table."""
+    return store_import(folder_scan(spark, folder, width), out_dir)
+
+
 def feature_table_path(out_dir: str) -> str:
     """Where :func:`import_archives` keeps the feature table."""
     return posixpath.join(out_dir, "table", "outcome=valid")

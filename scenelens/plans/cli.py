@@ -1,16 +1,21 @@
 """Command line for the jobs that store results.
 
     python -m scenelens.plans.cli import-archives  --tables DIR --out DIR
+    python -m scenelens.plans.cli import-archives  --files DIR --out DIR
     python -m scenelens.plans.cli extract-features --tables DIR --out DIR
     python -m scenelens.plans.cli train-compare    --tables DIR --out DIR
     python -m scenelens.plans.cli extract-photos   --tables DIR --out DIR --files DIR --network FILE
     python -m scenelens.plans.cli classify-photos  --out DIR --files DIR --network FILE --model DIR
     python -m scenelens.plans.cli classify-stills  --tables DIR --out DIR --files DIR --network FILE --model DIR [--once]
     python -m scenelens.plans.cli ingest-frames    --tables DIR --out DIR [--frames DIR] [--once]
+    python -m scenelens.plans.cli compact-frames   --out DIR --before DATE
     python -m scenelens.plans.cli classify-frames  --tables DIR --out DIR --model DIR [--frames DIR] [--once]
 
 `--tables` is the folder holding the input Parquet tables, `--out` the
-(shared) folder the job writes below. Photo commands read JPEG and PNG
+(shared) folder the job writes below. `import-archives` reads the archive
+table, or the `.npz` files below `--files`. `compact-frames` merges the small
+files that `ingest-frames` leaves below the same `--out`; stop the stream
+meanwhile. Photo commands read JPEG and PNG
 files below `--files` and embed them with the ONNX network in `--network`;
 `extract-photos` also saves a classifier in `OUT/classifier`, which the
 others take as `--model`. Stream commands read frame files
@@ -23,16 +28,26 @@ spark-submit or run with a local Spark installation.
 from __future__ import annotations
 
 import argparse
+import datetime
 import posixpath
 
 from pyspark.sql import SparkSession
 
 
-def _import_archives(spark: SparkSession, tables: str, out: str) -> None:
-    from scenelens.plans.archive_reports import _archives, feature_table_path, import_archives
+def _import_archives(spark: SparkSession, args) -> None:
+    from scenelens.plans.archive_reports import _archives, feature_table_path, import_archive_folder, import_archives
 
-    stored = import_archives(spark, _archives(spark, tables), out)
-    print(f"feature table: {stored.count()} vectors in {feature_table_path(out)}")
+    if args.files:
+        stored = import_archive_folder(spark, args.files, args.out)
+    else:
+        stored = import_archives(spark, _archives(spark, args.tables), args.out)
+    print(f"feature table: {stored.count()} vectors in {feature_table_path(args.out)}")
+
+
+def _compact_frames(spark: SparkSession, args) -> None:
+    from scenelens.streaming.sinks import compact_dates
+
+    compact_dates(spark, posixpath.join(args.out, "frames"), datetime.date.fromisoformat(args.before))
 
 
 def _extract_features(spark: SparkSession, tables: str, out: str) -> None:
@@ -113,12 +128,13 @@ def _classify_stills(spark: SparkSession, args) -> None:
 
 
 COMMANDS = {
-    "import-archives": _import_archives,
     "extract-features": _extract_features,
     "train-compare": _train_compare,
 }
 # Commands that take further options, with the ones they need.
 OPTION_COMMANDS = {
+    "import-archives": (_import_archives, ("tables|files",)),
+    "compact-frames": (_compact_frames, ("before",)),
     "extract-photos": (_extract_photos, ("tables", "files", "network")),
     "classify-photos": (_classify_photos, ("files", "network", "model")),
     "classify-stills": (_classify_stills, ("tables", "files", "network", "model")),
@@ -135,14 +151,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder the job writes below")
     parser.add_argument("--frames", help="folder that frame files land in (stream commands)")
     parser.add_argument("--model", help="folder of a saved classifier")
-    parser.add_argument("--files", help="folder of photos or stills")
+    parser.add_argument("--files", help="folder of archives, photos or stills")
+    parser.add_argument("--before", help="date before which landed frames are compacted, as YYYY-MM-DD")
     parser.add_argument("--network", help="ONNX file of the network that embeds photos")
     parser.add_argument("--once", action="store_true", help="stop when caught up (stream commands)")
     args = parser.parse_args(argv)
     needed = OPTION_COMMANDS[args.command][1] if args.command in OPTION_COMMANDS else ("tables",)
     for option in needed:
-        if not getattr(args, option):
-            parser.error(f"{args.command} needs --{option}")
+        if not any(getattr(args, name) for name in option.split("|")):
+            parser.error(f"{args.command} needs --{option.replace('|', ' or --')}")
     spark = SparkSession.builder.appName(f"scenelens {args.command}").getOrCreate()
     try:
         if args.command in COMMANDS:

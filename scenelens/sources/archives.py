@@ -9,6 +9,8 @@ their header and never loaded.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,7 @@ MEMBER_SCHEMA = T.StructType(
     ]
 )
 
+# Rows of matrices; a member or archive that can't be imported has one row with its status.
 ROW_SCHEMA = T.StructType(
     [
         T.StructField("archive", T.StringType()),
@@ -41,6 +44,7 @@ ROW_SCHEMA = T.StructType(
         T.StructField("n_values", T.IntegerType()),
         T.StructField("finite", T.BooleanType()),
         T.StructField("zero", T.BooleanType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 
@@ -53,6 +57,7 @@ _ROW_ARROW = pa.schema(
         ("n_values", pa.int32()),
         ("finite", pa.bool_()),
         ("zero", pa.bool_()),
+        ("status", pa.string()),
     ]
 )
 
@@ -87,36 +92,45 @@ def _list_members(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_MEMBER_ARROW)
 
 
-def _unpack_rows(batches):
+def member_problem(path: str, label: str | None, status: str) -> pa.RecordBatch:
+    """The one row of an archive or member that can't be imported."""
+    row = {name: [None] for name in _ROW_ARROW.names} | {"archive": [path], "label": [label], "status": [status]}
+    return pa.RecordBatch.from_pydict(row, schema=_ROW_ARROW)
+
+
+def matrix_rows(path: str, label: str, matrix: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows of a matrix, which start at row `first` of their member, in batches of bounded size."""
+    for start in range(0, len(matrix), _CHUNK_ROWS):
+        part = np.ascontiguousarray(matrix[start : start + _CHUNK_ROWS], dtype=np.float64)
+        rows, width = part.shape
+        finite, zero = npz.row_checks(part, width)
+        offsets = pa.array(np.arange(0, (rows + 1) * width, width, dtype=np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([path] * rows, pa.string()),
+                pa.array([label] * rows, pa.string()),
+                pa.array(np.arange(first + start, first + start + rows, dtype=np.int64)),
+                pa.ListArray.from_arrays(offsets, pa.array(part.reshape(-1))),
+                pa.array(np.full(rows, width, dtype=np.int32)),
+                pa.array(finite),
+                pa.array(zero),
+                pa.nulls(rows, pa.string()),
+            ],
+            schema=_ROW_ARROW,
+        )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            members = npz.read_archive(contents[i].as_py(), load=True)
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            members = npz.read_archive(content.as_py(), load=True)
+            if members is None:
+                yield member_problem(path, None, npz.UNREADABLE)
             for m in members or []:
-                if m.status != npz.OK:
-                    continue
-                matrix = np.ascontiguousarray(m.matrix, dtype=np.float64)
-                n, width = matrix.shape
-                finite, zero = npz.row_checks(matrix, width)
-                # Bounded output batches keep Arrow offsets and memory small.
-                for start in range(0, n, _CHUNK_ROWS):
-                    stop = min(n, start + _CHUNK_ROWS)
-                    k = stop - start
-                    offsets = pa.array(np.arange(0, (k + 1) * width, width, dtype=np.int32))
-                    values = pa.array(matrix[start:stop].reshape(-1))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([path] * k, pa.string()),
-                            pa.array([m.name] * k, pa.string()),
-                            pa.array(np.arange(start, stop, dtype=np.int64)),
-                            pa.ListArray.from_arrays(offsets, values),
-                            pa.array(np.full(k, width, dtype=np.int32)),
-                            pa.array(finite[start:stop]),
-                            pa.array(zero[start:stop]),
-                        ],
-                        schema=_ROW_ARROW,
-                    )
+                if m.status == npz.OK:
+                    yield from matrix_rows(path, m.name, m.matrix)
+                else:
+                    yield member_problem(path, m.name, m.status)
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
@@ -128,6 +142,11 @@ def archive_members(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(_list_members, MEMBER_SCHEMA)
 
 
+def _unpacked(archives: DataFrame) -> DataFrame:
+    ship_package(archives.sparkSession)
+    return archives.select("path", "content").mapInArrow(_unpack, ROW_SCHEMA)
+
+
 def archive_rows(archives: DataFrame) -> DataFrame:
     """Every row of every importable (two-dimensional float) member.
 
@@ -135,8 +154,7 @@ def archive_rows(archives: DataFrame) -> DataFrame:
     finite (no NaN or infinity), zero (all values 0). Nothing is validated
     or dropped yet; see :func:`valid_vectors` and :func:`archive_quarantine`.
     """
-    ship_package(archives.sparkSession)
-    return archives.select("path", "content").mapInArrow(_unpack_rows, ROW_SCHEMA)
+    return _unpacked(archives).where("status is null").drop("status")
 
 
 def is_valid(width: int = EMBEDDING_WIDTH):
@@ -246,85 +264,19 @@ def archive_stats(archives: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFram
     return archives.select("path", "content").mapInArrow(_stats_fn(width), STATS_SCHEMA)
 
 
-SCAN_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("position", T.LongType()),
-        T.StructField("embedding", T.ArrayType(T.DoubleType())),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-_SCAN_ARROW = pa.schema(
-    [
-        ("archive", pa.string()),
-        ("label", pa.string()),
-        ("position", pa.int64()),
-        ("embedding", pa.list_(pa.float64())),
-        ("reason", pa.string()),
-    ]
-)
-
-
-def _scan_fn(width: int):
-    def _member_row(path, name, reason):
-        return pa.RecordBatch.from_pydict(
-            {"archive": [path], "label": [name], "position": [None], "embedding": [None], "reason": [reason]},
-            schema=_SCAN_ARROW,
-        )
-
-    def _scan(batches):
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                members = npz.read_archive(contents[i].as_py(), load=True)
-                if members is None:
-                    yield _member_row(path, None, npz.UNREADABLE)
-                    continue
-                for m in members:
-                    if m.status != npz.OK:
-                        yield _member_row(path, m.name, m.status)
-                        continue
-                    matrix = np.ascontiguousarray(m.matrix, dtype=np.float64)
-                    n, cols = matrix.shape
-                    finite, _ = npz.row_checks(matrix, cols)
-                    for start in range(0, n, _CHUNK_ROWS):
-                        stop = min(n, start + _CHUNK_ROWS)
-                        part, ok = matrix[start:stop], finite[start:stop]
-                        if cols != width:
-                            ok = np.zeros(stop - start, dtype=bool)
-                        k = stop - start
-                        reasons = [None if good else ("wrong_width" if cols != width else "non_finite") for good in ok]
-                        # Only valid rows carry their values (built straight from the
-                        # matrix buffer); set-aside rows are null and keep the reason.
-                        lengths = np.where(ok, cols, 0).astype(np.int32)
-                        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                        values = pa.array(part[ok].reshape(-1))
-                        embedding = pa.ListArray.from_arrays(
-                            pa.array(offsets), values, mask=pa.array(~ok)
-                        )
-                        yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array([path] * k, pa.string()),
-                                pa.array([m.name] * k, pa.string()),
-                                pa.array(np.arange(start, stop, dtype=np.int64)),
-                                embedding,
-                                pa.array(reasons, pa.string()),
-                            ],
-                            schema=_SCAN_ARROW,
-                        )
-
-    return _scan
-
-
-def archive_scan(archives: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """One pass over the archives giving both outcomes of an import.
+def checked_rows(rows: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
+    """Both outcomes of an import: archive, label, position, embedding, reason.
 
     Valid vectors have a null `reason`; unreadable archives, refused members
     (null position) and invalid vectors (with position, no values) carry
     the reason they are set aside.
     """
-    ship_package(archives.sparkSession)
-    return archives.select("path", "content").mapInArrow(_scan_fn(width), SCAN_SCHEMA)
+    reason = F.coalesce("status", invalid_reason(width))
+    return rows.select(
+        "archive", "label", "position", F.when(reason.isNull(), F.col("embedding")).alias("embedding"), reason.alias("reason")
+    )
+
+
+def archive_scan(archives: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
+    """One pass over a table of archives giving both outcomes of an import (see :func:`checked_rows`)."""
+    return checked_rows(_unpacked(archives), width)
