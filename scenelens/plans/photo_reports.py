@@ -45,7 +45,8 @@ def store_photo_features(spark: SparkSession, folder: str, class_folders: DataFr
     `out_dir/outcome=valid` is the feature table; labelled photos that fail to
     decode are in `out_dir/outcome=rejected` with the reason.
     """
-    _store(labelled_files(read_photos(spark, folder, model), class_folders).drop("folder"), out_dir, "label")
+    labelled = labelled_files(read_photos(spark, folder), class_folders).drop("folder")
+    _store(embedded_photos(labelled, model), out_dir, "label")
     stored = spark.read.schema(PHOTO_SCHEMA).parquet(out_dir).where("outcome = 'valid'")
     return stored.select("path", "label", "width", "height", "embedding")
 
@@ -63,8 +64,8 @@ def classify_photos(spark: SparkSession, folder: str, model, classifier_dir: str
     Nothing is trained. Photos that fail to decode are in
     `out_dir/outcome=rejected` with the reason.
     """
-    photos = read_photos(spark, folder, model).where(F.contains("path", F.lit("/Incoming/")))
-    _store(photos, posixpath.join(out_dir, "photos"))
+    photos = read_photos(spark, folder).where(F.contains("path", F.lit("/Incoming/")))
+    _store(embedded_photos(photos, model), posixpath.join(out_dir, "photos"))
     stored = spark.read.schema("path string, embedding array<double>, outcome string").parquet(
         posixpath.join(out_dir, "photos")
     )
@@ -106,10 +107,10 @@ def classify_stills(spark: SparkSession, folder: str, sources: DataFrame, model,
     classifier = M.load(classifier_dir)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        paths = [literal_path(row["path"]) for row in batch.select("path").collect()]
+        paths = [literal_path(row["path"]) for row in batch.collect()]
         if not paths:
             return
-        stills = still_facts(embedded_photos(batch, paths, model), sources)
+        stills = still_facts(embedded_photos(read_photos(spark, paths), model), sources)
         bad_path = F.when(F.col("captured_at").isNull() | F.col("still_no").isNull(), "bad_path")
         unknown = F.when(F.col("source_id").isNull(), "unknown_camera")
         stills = stills.withColumn("reason", F.coalesce(bad_path, unknown, "reason")).persist()
@@ -124,7 +125,8 @@ def classify_stills(spark: SparkSession, folder: str, sources: DataFrame, model,
         stills.unpersist()
 
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
+    # Only paths are taken from the stream, so the files themselves are read once.
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", posixpath.join(out_dir, "checkpoint"))
     query = (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start()
     if once:

@@ -3,25 +3,22 @@
 Archives are not loaded whole. One pass reads their directories and the headers
 of their members, and divides large matrices into parts; a second one reads the
 parts by their place in the file, so that many tasks share a large archive.
-Files are opened with pyarrow's file systems, which every executor must have
-access to.
 """
 
 from __future__ import annotations
 
 import zipfile
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelens.functions import npz
 from scenelens.session import ship_package
 from scenelens.sources.archives import EMBEDDING_WIDTH, ROW_SCHEMA, checked_rows, matrix_rows, member_problem
+from scenelens.sources.files import open_file
 
 # Bytes of a matrix that are read at a time, and that one task reads in all, about.
 PART_BYTES = 32 << 20
@@ -32,15 +29,6 @@ _PART_ARROW = pa.schema(
 )
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """A file that can be read from any place, by its path as Spark writes it."""
-    scheme, _, rest = path.rpartition(":/")
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem().open_input_file("/" + rest.lstrip("/"))
-    system, inner = fs.FileSystem.from_uri(quote(path, safe=":/@"))
-    return system.open_input_file(inner)
-
-
 def _member_parts(archive: zipfile.ZipFile, info: zipfile.ZipInfo, part_bytes: int) -> Iterator[tuple]:
     """(first row, last row, status) of the parts that a member is read in."""
     if info.file_size <= part_bytes:

@@ -1,19 +1,22 @@
 """Photos in folders: full-size JPEG and PNG files, read and decoded by Spark.
 
-Spark's image source decodes a JPEG that breaks off as far as it goes. Each
-file is therefore also checked for its end; the two results meet by path when
-the pixels are already reduced to an embedding. Spark's file sources skip empty
-files, so these appear neither among the photos nor among the rejected files.
+Spark's image source decodes a JPEG that breaks off as far as it goes. The step
+that embeds a photo therefore looks at the first and last bytes of its file
+too. Spark's file sources skip empty files, so these appear neither among the
+photos nor among the rejected files.
 """
 
 from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelens.operators import embedding as EMB
+from scenelens.session import ship_package
+from scenelens.sources.files import ends_of
 
 # First bytes of a JPEG and a PNG file, and the marker that ends each.
 JPEG, JPEG_END = b"\xff\xd8\xff", b"\xff\xd9"
@@ -22,17 +25,13 @@ PNG, PNG_END = b"\x89PNG\r\n\x1a\n", b"IEND"
 TAIL_BYTES = 1024
 
 
-def file_problem(content: str | Column = "content") -> Column:
-    """'empty', 'not_image' or 'corrupt' (breaks off), or null for a whole JPEG or PNG file."""
-    content = F.col(content) if isinstance(content, str) else content
-    tail = F.substring(content, -TAIL_BYTES, TAIL_BYTES)
-    tail = F.when(F.length(content) > TAIL_BYTES, tail).otherwise(content)
-    jpeg, png = (F.startswith(content, F.lit(start)) for start in (JPEG, PNG))
-    return (
-        F.when(F.coalesce(F.length(content), F.lit(0)) == 0, "empty")
-        .when(~(jpeg | png), "not_image")
-        .when(~F.contains(tail, F.when(jpeg, F.lit(JPEG_END)).otherwise(F.lit(PNG_END))), "corrupt")
-    )
+def file_problem(path: str) -> str | None:
+    """'not_image' or 'corrupt' (breaks off), or null for a whole JPEG or PNG file."""
+    start, tail = ends_of(path, TAIL_BYTES)
+    for mark, end in ((JPEG, JPEG_END), (PNG, PNG_END)):
+        if start.startswith(mark):
+            return None if end in tail else "corrupt"
+    return "not_image"
 
 
 def _plain_path(origin: Column) -> Column:
@@ -41,37 +40,33 @@ def _plain_path(origin: Column) -> Column:
     return F.regexp_replace(decoded, "^file:///", "file:/")
 
 
-def embedded_photos(files: DataFrame, paths: str | list[str], model=None) -> DataFrame:
-    """Embed photos: (path, reason, width, height, embedding).
+def read_photos(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every file of a folder, or of a list of files: path and image. Other files have an image without pixels."""
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(paths)
+    return images.select(_plain_path(F.col("image.origin")).alias("path"), "image")
 
-    `files` are rows of the binary-file source, `paths` the folder or files
-    they come from. `reason` is null for a photo that decodes in full.
-    """
-    images = (
-        files.sparkSession.read.format("image")
-        .option("dropInvalid", True)
-        .option("recursiveFileLookup", True)
-        .load(paths)
-        .select(
-            _plain_path(F.col("image.origin")).alias("path"),
-            F.col("image.width").alias("width"),
-            F.col("image.height").alias("height"),
-            EMB.embed(F.col("image"), model).alias("embedding"),
-        )
-    )
-    checked = files.select("path", file_problem().alias("_problem"))
-    whole = F.col("_problem").isNull()
-    return checked.join(images, "path", "left").select(
-        "path",
-        F.coalesce("_problem", F.when(F.col("embedding").isNull(), "corrupt")).alias("reason"),
-        *[F.when(whole, F.col(c)).alias(c) for c in ("width", "height", "embedding")],
-    )
 
+def embedded_photos(photos: DataFrame, model=None) -> DataFrame:
+    """Embed photos: reason, width, height and embedding in place of the image.
 
-def read_photos(spark: SparkSession, folder: str, model=None) -> DataFrame:
-    """Every file below `folder`, embedded as by :func:`embedded_photos`."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return embedded_photos(files, folder, model)
+    `reason` is null for a photo that decodes in full. All other columns stay.
+    """
+    ship_package(photos.sparkSession)
+
+    @F.pandas_udf("string")
+    def problem(paths: pd.Series) -> pd.Series:
+        return paths.map(file_problem)
+
+    undecoded = F.when(F.col("image.height") < 1, "corrupt")
+    checked = photos.withColumn("reason", F.coalesce(problem("path"), undecoded))
+    whole = F.when(F.col("reason").isNull(), F.col("image"))
+    return checked.select(
+        *[c for c in photos.columns if c != "image"],
+        "reason",
+        whole["width"].alias("width"),
+        whole["height"].alias("height"),
+        EMB.embed(whole, model).alias("embedding"),
+    )
 
 
 def literal_path(path: str) -> str:

@@ -9,6 +9,7 @@ import pytest
 from scenelens.operators.embedding import QuadrantMeans
 from scenelens.plans import cli
 from scenelens.plans import photo_reports as P
+from scenelens.sources.photos import embedded_photos, read_photos
 from tests.builders import encode_png
 
 
@@ -65,6 +66,11 @@ def test_only_whole_labelled_photos_become_features(spark, classifier):
     assert {name(r): r["reason"] for r in rejected} == {"Faces/short.jpg": "corrupt", "Faces/short.png": "corrupt"}
 
 
+def test_each_photo_is_read_in_full_once(spark, photo_folder):
+    plan = embedded_photos(read_photos(spark, str(photo_folder)), QuadrantMeans())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_saved_classifier_scores_new_photos(spark, photo_folder, classifier, tmp_path):
     rows = P.classify_photos(
         spark, str(photo_folder), QuadrantMeans(), str(classifier[1] / "classifier"), str(tmp_path), tag="new"
