@@ -38,6 +38,9 @@ ONE_VS_REST = "one_vs_rest"
 BOOSTED_TREES = "boosted_trees"
 BOOSTED_ONE_VS_REST = "boosted_one_vs_rest"
 
+# Training rows of one partition of a forest.
+ROWS_PER_PARTITION = 10_000
+
 
 def with_features(df: DataFrame, vec_col: str = "embedding", features_col: str = FEATURES) -> DataFrame:
     """Add the MLlib vector column the classifiers read (JVM-side conversion)."""
@@ -60,18 +63,36 @@ def classifier(kind: str, seed: int = DEFAULT_SEED, parallelism: int = 4, **para
             **{**common, "family": "multinomial", "maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8, **params}
         )
     if kind == ONE_VS_REST:
-        base = LogisticRegression(maxIter=10, tol=1e-6, fitIntercept=True, **params)
+        base = LogisticRegression(**{"maxIter": 10, "tol": 1e-6, "fitIntercept": True, **params})
         return OneVsRest(classifier=base, parallelism=parallelism, **common)
     if kind == BOOSTED_TREES:
         return GBTClassifier(**{**common, "maxIter": 10, "seed": seed, **params})
     if kind == BOOSTED_ONE_VS_REST:
-        base = GBTClassifier(maxIter=10, seed=seed, **params)
+        base = GBTClassifier(**{"maxIter": 10, "seed": seed, **params})
         return OneVsRest(classifier=base, parallelism=parallelism, **common)
     raise ValueError(f"unknown classifier kind {kind!r}")
 
 
+def in_fixed_order(train: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of the training rows, placed and ordered by their content alone.
+
+    Trees draw their samples partition by partition, so the same rows in other
+    places would give another forest.
+    """
+    parts = train.count() // ROWS_PER_PARTITION + 1
+    content = F.xxhash64(V.to_array(FEATURES), *[F.col(c) for c in columns if c != FEATURES])
+    return train.select(*columns, content.alias("_content")).repartition(parts, "_content").sortWithinPartitions(
+        "_content", *[c for c in columns if c != FEATURES]
+    ).drop("_content")
+
+
 def fit(train: DataFrame, indexer: StringIndexerModel, kind: str, **params) -> PipelineModel:
-    """Fit index -> classify -> decode on `train` (which needs `features`)."""
+    """Fit index -> classify -> decode on `train` (which needs `features`).
+
+    A forest depends only on its rows and seed, not on how they are partitioned.
+    """
+    if kind == RANDOM_FOREST:
+        train = in_fixed_order(train, FEATURES, indexer.getInputCol())
     stages = [indexer, classifier(kind, **params), decoder(indexer, "prediction", PREDICTED)]
     return Pipeline(stages=stages).fit(train)
 

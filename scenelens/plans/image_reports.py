@@ -12,7 +12,6 @@ import logging
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +21,7 @@ from scenelens.operators import embedding as EMB
 from scenelens.operators import models as M
 from scenelens.operators.centroids import CentroidModel, centroid_comparison
 from scenelens.operators.labels import fit_indexer
-from scenelens.session import cut_lineage, run_dir
+from scenelens.session import cut_lineage, path_exists, run_dir
 from scenelens.sources import images as I
 from scenelens.sources.tables import read_table
 
@@ -338,14 +337,11 @@ def similar_images_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 # ------------------------------------------------- incremental refresh
 
 
-REFRESH_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("modified_at", T.TimestampNTZType()),
-        T.StructField("embedding", T.ArrayType(T.DoubleType())),
-    ]
-)
+REFRESH_SCHEMA = "path string, label string, modified_at timestamp_ntz, embedding array<double>"
+RUN_SCHEMA = "version int, since timestamp_ntz, until timestamp_ntz, n_parts int, parts array<int>"
+# Parts that a refreshed table is divided into by a hash of the path. A run
+# rewrites only those that hold changed paths.
+REFRESH_PARTS = 64
 
 
 def _ntz(moment: datetime.datetime):
@@ -353,52 +349,68 @@ def _ntz(moment: datetime.datetime):
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _refresh_runs(spark: SparkSession, table_dir: str) -> list:
+    """The runs recorded for a refreshed table, one small row each, in order."""
+    runs_dir = posixpath.join(table_dir, "runs")
+    if not path_exists(spark, runs_dir):
+        return []
+    return spark.read.schema(RUN_SCHEMA).parquet(runs_dir).orderBy("version").collect()
+
+
+def read_refreshed(spark: SparkSession, table_dir: str, parts: set[int] | None = None) -> DataFrame:
+    """The table that :func:`refresh_features` keeps, or only the given parts of it."""
+    newest = {part: run["version"] for run in _refresh_runs(spark, table_dir) for part in run["parts"]}
+    folders = [
+        posixpath.join(table_dir, f"version={version}", f"part={part}")
+        for part, version in newest.items()
+        if parts is None or part in parts
+    ]
+    # A part whose last path has left the table has no folder.
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], REFRESH_SCHEMA)
+    return spark.read.schema(REFRESH_SCHEMA).parquet(*folders)
+
+
 def refresh_features(spark: SparkSession, files: DataFrame, class_folders: DataFrame, table_dir: str,
-                     since=None, until=None, model=None) -> str:
+                     since=None, until=None, model=None, n_parts: int = REFRESH_PARTS) -> list[int]:
     """Embed labelled files modified in [since, until) and upsert them by path.
 
-    The table lives in numbered versions below `table_dir`; each run reads
-    the latest version, replaces the rows of changed paths, adds new paths,
-    writes the next version, and records its cut-off in `table_dir/runs`.
-    Without `since`, a run starts at the cut-off the previous run recorded
-    (or at the beginning, on the first run). Returns the new version's folder.
+    The table below `table_dir` is divided into parts by a hash of the path.
+    A run writes the parts that hold changed paths anew, in a folder of its
+    own, and then records itself in `table_dir/runs`; the newest version of
+    each part counts, so a run that breaks off changes nothing. Without
+    `since`, a run starts at the cut-off the previous run recorded (or at the
+    beginning, on the first run). `n_parts` counts on the first run. Returns
+    the parts written. Read the table with :func:`read_refreshed`.
     """
-    runs_dir = posixpath.join(table_dir, "runs")
-    try:
-        runs = spark.read.parquet(runs_dir)
-        last = runs.orderBy(F.col("version").desc()).first()
-        version = last["version"] + 1
-        if since is None:
-            since = last["until"]
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        version = 1
+    runs = _refresh_runs(spark, table_dir)
+    version = runs[-1]["version"] + 1 if runs else 1
+    if runs:
+        n_parts = runs[-1]["n_parts"]
+        since = runs[-1]["until"] if since is None else since
     changed = files
     if since is not None:
         changed = changed.where(F.col("modified_at") >= _ntz(since))
     if until is not None:
         changed = changed.where(F.col("modified_at") < _ntz(until))
+    part = F.pmod(F.xxhash64("path"), F.lit(n_parts)).cast("int").alias("part")
+    parts = sorted(row["part"] for row in changed.select(part).distinct().collect())
     fresh, _ = image_features(changed, class_folders, model)
-    fresh = fresh.select("path", "label", "modified_at", "embedding")
-    if version > 1:
-        current = spark.read.schema(REFRESH_SCHEMA).parquet(posixpath.join(table_dir, f"version={version - 1}"))
-        # Files that can no longer be used leave the table too.
-        kept = current.join(changed.select("path"), "path", "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    out = posixpath.join(table_dir, f"version={version}")
-    merged.write.mode("overwrite").parquet(out)
+    # Files that can no longer be used leave the table too.
+    kept = read_refreshed(spark, table_dir, set(parts)).join(changed.select("path"), "path", "left_anti")
+    merged = kept.unionByName(fresh.select("path", "label", "modified_at", "embedding"))
+    merged.select("*", part).hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(
+        posixpath.join(table_dir, f"version={version}")
+    )
     if until is None:
         # An open-ended run covers everything seen so far: the next run
         # starts after the newest modification time it processed.
         newest = files.agg(F.max("modified_at")).first()[0]
         until = newest + datetime.timedelta(microseconds=1) if newest is not None else since
-    spark.createDataFrame(
-        [(version, since, until)], "version int, since timestamp_ntz, until timestamp_ntz"
-    ).write.mode("append").parquet(runs_dir)
-    return out
+    run = spark.createDataFrame([(version, since, until, n_parts, parts)], RUN_SCHEMA)
+    run.write.mode("append").parquet(posixpath.join(table_dir, "runs"))
+    return parts
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2026-05-01 00:00:00") -> DataFrame:
@@ -409,8 +421,8 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, cutoff: str
     files, folders = _files(spark, data_dir), _folders(spark, data_dir)
     refresh_features(spark, files, folders, table_dir, until=instant)
     # The second run starts where the first recorded its cut-off.
-    last = refresh_features(spark, files, folders, table_dir)
-    return spark.read.schema(REFRESH_SCHEMA).parquet(last)
+    refresh_features(spark, files, folders, table_dir)
+    return read_refreshed(spark, table_dir)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

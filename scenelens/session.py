@@ -32,6 +32,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_dir(spark), "scenelens", job, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scenelens.session import path_exists
 from scenelens.sources.tables import SCHEMAS
 
 BATCH_COLUMN = "batch_id"
@@ -59,11 +60,6 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(root)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-
-
 def read_landed(spark: SparkSession, root: str, schema: str, dates: Iterable[datetime.date | None] | None = None) -> DataFrame:
     """The frames landed below `root`, of the given capture dates only or of all.
 
@@ -72,7 +68,7 @@ def read_landed(spark: SparkSession, root: str, schema: str, dates: Iterable[dat
     """
     schema = f"{schema}, {CAPTURE_DATE} date"
     paths = [root] if dates is None else [posixpath.join(root, f"{CAPTURE_DATE}={date or NO_DATE}") for date in dates]
-    paths = [path for path in paths if _exists(spark, path)]
+    paths = [path for path in paths if path_exists(spark, path)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*paths)

@@ -173,6 +173,23 @@ def test_incremental_refresh_is_independent_of_cutoff(spark, sf001, cutoff):
     assert sorted(refreshed.collect()) == sorted(full.collect())
 
 
+def test_refresh_rewrites_only_parts_with_changed_paths(spark, tmp_path):
+    folders = spark.createDataFrame([("Doors", "door")], "folder string, label string")
+    picture, day = encode_png(np.full((4, 4, 3), 9, np.uint8)), datetime.datetime(2026, 5, 1)
+
+    def refresh(names, when, content=picture):
+        rows = [(f"/share/Doors/{name}.png", when, len(content), bytearray(content)) for name in names]
+        return image_reports.refresh_features(spark, spark.createDataFrame(rows, SCHEMAS["image_files"]), folders, str(tmp_path))
+
+    assert len(refresh(range(100), day)) > 40
+    [changed] = refresh([7], day + datetime.timedelta(1))
+    assert [f.name for f in (tmp_path / "version=2").iterdir() if f.is_dir()] == [f"part={changed}"]
+    refresh([8], day + datetime.timedelta(2), b"no image")  # leaves the table
+    rows = {r["path"]: r["modified_at"] for r in image_reports.read_refreshed(spark, str(tmp_path)).collect()}
+    assert len(rows) == 99 and "/share/Doors/8.png" not in rows
+    assert rows["/share/Doors/7.png"] == day + datetime.timedelta(1) and rows["/share/Doors/9.png"] == day
+
+
 def test_onnx_model_embeds_resized_images(files, tmp_path):
     pytest.importorskip("onnxruntime")
     from tests.builders import global_average_pool_onnx

@@ -6,13 +6,15 @@ prediction is known; accuracy here says nothing about real data.
 """
 
 import posixpath
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from scenelens.operators import dataset as D
 from scenelens.operators import models as M
-from scenelens.plans.model_reports import boosted_binary, prepare, train_and_compare
+from scenelens.operators.labels import fit_indexer
+from scenelens.plans.model_reports import boosted_binary, margins_by_model, prepare, train_and_compare
 
 CLASSES = ["door", "face", "stairs", "pedestrian"]
 
@@ -74,3 +76,33 @@ def test_scoring_without_label_column(planted):
     model = M.fit(train, indexer, M.RANDOM_FOREST)
     unlabelled = test.drop("label")
     assert M.score(model, unlabelled).where(F.col(M.PREDICTED).isNull()).count() == 0
+
+
+def test_forest_does_not_depend_on_partitioning(spark, sf001):
+    rows = spark.read.parquet(posixpath.join(sf001, "embeddings.parquet")).select(
+        F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")
+    )
+    rows = M.with_features(rows)  # labels that can hardly be learned make trees that differ easily
+    forests = [
+        M.classifier_stage(M.fit(shuffled, fit_indexer(rows), M.RANDOM_FOREST)).toDebugString.split("\n", 1)[1]
+        for shuffled in (rows.repartition(5), rows.coalesce(1).orderBy(F.desc("embedding")))
+    ]
+    assert forests[0] == forests[1]
+
+
+def test_one_boosted_model_per_class_learns_planted_signal(planted):
+    small = planted.where("position < 200")
+    train, test, indexer = prepare(small)
+    scored = M.score(M.fit(train, indexer, M.BOOSTED_ONE_VS_REST, maxIter=3), test).select("label", M.PREDICTED).collect()
+    assert {r["label"] for r in scored} == set(CLASSES)
+    assert sum(r["label"] == r[M.PREDICTED] for r in scored) >= 0.8 * len(scored)
+
+
+def test_margins_add_up_per_model(spark):
+    rows = [("a", "door", "door"), ("a", "door", "face"), ("a", "face", "face"), ("b", "door", "face"), ("b", "All", "door")]
+    got = margins_by_model(spark.createDataFrame(rows, "model string, actual string, predicted string")).collect()
+    expected = Counter()
+    for model, actual, predicted in rows:
+        expected.update([(model, actual, predicted), (model, actual, None), (model, None, predicted), (model, None, None)])
+    named = lambda key: tuple(x or "All" for x in key)
+    assert sorted(tuple(r) for r in got) == sorted((*named(key), n) for key, n in expected.items())
