@@ -67,6 +67,16 @@ def _placed(hits: DataFrame) -> DataFrame:
     )
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Add `_text`, a hash of the text, and `_doc`, the id; rows without one are told apart by their texts."""
+    text = F.xxhash64("text")
+    return docs.withColumns({"_text": text, "_doc": F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), text))})
+
+
+# What a document's spans are found by. None of it is ever null.
+TEXT_KEY = ["_doc", "_text"]
+
+
 def protected_values(docs: DataFrame) -> DataFrame:
     """One row per valid protected value, and one without `kind` for rows of `docs` without any match.
 
@@ -76,10 +86,8 @@ def protected_values(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     marks = {"email": text.contains("@"), "ip": text.rlike(PATTERNS["ip"]), "card": text.rlike("[0-9][ -]?[0-9]"), "phone": text.contains("+")}
     hits = F.concat(*[_hits(text, kind, F.lit(pattern), marks[kind]) for kind, pattern in PATTERNS.items()])
-    rows = docs.select(
-        "doc_id", F.xxhash64("text").alias("_text"), F.monotonically_increasing_id().alias("_row"), hits.alias("_hits")
-    )
-    rows = _placed(rows.select("doc_id", "_text", "_row", F.inline_outer("_hits")))
+    rows = _named(docs).select("doc_id", *TEXT_KEY, F.monotonically_increasing_id().alias("_row"), hits.alias("_hits"))
+    rows = _placed(rows.select("doc_id", *TEXT_KEY, "_row", F.inline_outer("_hits")))
     digits = _digits(F.col("value"))
     valid = (
         F.when(F.col("kind") == "ip", F.col("value").rlike(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$"))
@@ -97,42 +105,52 @@ def revealing_words(values: DataFrame, docs: DataFrame) -> DataFrame:
     and what there is to know is -log p(v), with p the share of documents.
     """
     entity = F.when(F.col("kind") == "email", F.lower("value")).when(F.col("kind") == "ip", F.col("value")).otherwise(_digits(F.col("value")))
-    held = values.where("valid").select("doc_id", "_text", "start", "end", entity.alias("entity"))
+    held = values.where("valid").select(*TEXT_KEY, "start", "end", entity.alias("entity"))
     n_docs = docs.count()
     # No word can accompany a value in more texts than hold the value.
+    holders = held.select(*TEXT_KEY, "entity").distinct()
     n_entity = (
-        held.groupBy("entity")
-        .agg(F.count_distinct("_text").alias("n_texts"), F.count_distinct("doc_id").alias("n_entity"))
+        holders.groupBy("entity")
+        .agg(
+            F.count_distinct("_text").alias("n_texts"),
+            F.count_distinct("_doc").alias("n_entity"),
+            F.bit_xor(F.xxhash64(*TEXT_KEY)).alias("_one"),
+            F.bit_xor(F.xxhash64(F.lit(1), *TEXT_KEY)).alias("_two"),
+        )
         .where((F.col("n_texts") >= MIN_CONTEXTS) & (F.col("n_entity") < n_docs))
-        .drop("n_texts")
     )
-    text_key = ["doc_id", "_text"]
-    entities = held.join(n_entity, "entity").groupBy(text_key).agg(F.collect_set(F.struct("entity", "n_entity")).alias("entities"))
-    places = held.groupBy(text_key).agg(F.sort_array(F.collect_set(F.struct("start", "end", F.lit("removed").alias("kind")))).alias("places"))
-    frequent = stored(entities.join(places, text_key), "frequent-values")
+    # Values that stand in the very same documents tell the same about every word, so one speaks for all.
+    n_entity = n_entity.groupBy("n_texts", "n_entity", "_one", "_two").agg(F.min("entity").alias("entity")).select("entity", "n_entity")
+    entities = holders.join(n_entity, "entity").groupBy(TEXT_KEY).agg(F.collect_set(F.struct("entity", "n_entity")).alias("entities"))
+    places = held.groupBy(TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end", F.lit("removed").alias("kind")))).alias("places"))
+    frequent = stored(entities.join(places, TEXT_KEY), "frequent-values")
     if frequent.isEmpty():
         return docs.sparkSession.createDataFrame([], "word string, disclosure double")
     # The words of the values themselves accompany nothing.
     words = F.array_distinct(F.split(F.lower(redact(F.col("text"), F.col("places"))), f"[^{WORD}]+"))
-    holders = docs.withColumn("_text", F.xxhash64("text")).join(frequent, text_key).select(*text_key, "entities", words.alias("words"))
-    near = stored(holders, "value-holders").select(*text_key, "entities", F.explode("words").alias("word")).where("word != ''")
+    texts = _named(docs).join(frequent, TEXT_KEY).select(*TEXT_KEY, "entities", words.alias("words"))
+    near = stored(texts, "value-holders").select(*TEXT_KEY, "entities", F.explode("words").alias("word")).where("word != ''")
     # Documents with the word and any frequent value are a part of all that hold it. Where even
     # their number makes the word too common, there is no need to count the rest.
     n_near = (
         near.groupBy("word")
-        .agg(F.count_distinct("_text").alias("n_texts"), F.count_distinct("doc_id").alias("n_near"))
+        .agg(F.count_distinct("_text").alias("n_texts"), F.count_distinct("_doc").alias("n_near"))
         .where(F.col("n_texts") >= MIN_CONTEXTS)
         .drop("n_texts")
     )
-    known = F.log(F.lit(float(n_docs)) / F.col("n_entity"))
-    share = lambda n_word, together=F.col("together"): 1 + F.log(together / F.greatest(n_word, together)) / known
+
+    def share(n_word: Column, together: Column, n_entity: Column) -> Column:
+        return 1 + F.log(together / F.greatest(n_word, together)) / F.log(F.lit(float(n_docs)) / n_entity)
+
+    possible = F.filter(
+        "entities", lambda e: share(F.col("n_near"), F.least(F.col("n_near"), e["n_entity"]), e["n_entity"]) >= GENERALISE
+    )
     pairs = (
         near.join(n_near, "word")
-        .select(*text_key, "word", "n_near", F.inline("entities"))
-        .where(share(F.col("n_near"), F.least("n_near", "n_entity")) >= GENERALISE)
+        .select(*TEXT_KEY, "word", "n_near", F.inline(possible))
         .groupBy("entity", "n_entity", "word", "n_near")
-        .agg(F.count_distinct("_text").alias("contexts"), F.count_distinct("doc_id").alias("together"))
-        .where((F.col("contexts") >= MIN_CONTEXTS) & (share(F.col("n_near")) >= GENERALISE))
+        .agg(F.count_distinct("_text").alias("contexts"), F.count_distinct("_doc").alias("together"))
+        .where((F.col("contexts") >= MIN_CONTEXTS) & (share(F.col("n_near"), F.col("together"), F.col("n_entity")) >= GENERALISE))
         .drop("n_near")
     )
     pairs = stored(pairs, "word-pairs")
@@ -146,29 +164,29 @@ def revealing_words(values: DataFrame, docs: DataFrame) -> DataFrame:
     return (
         pairs.join(n_word, "word")
         .groupBy("word")
-        .agg(F.max(share(F.col("n_word"))).alias("disclosure"))
+        .agg(F.max(share(F.col("n_word"), F.col("together"), F.col("n_entity"))).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE)
     )
 
 
 def word_spans(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """Where the revealing words stand: `doc_id`, `_text`, `start`, `end` and `kind`."""
+    """Where the revealing words stand: `_doc`, `_text`, `start`, `end` and `kind`."""
     words = stored(words, "revealing-words")
     if words.isEmpty():
-        return docs.sparkSession.createDataFrame([], "doc_id long, _text long, start int, end int, kind string")
-    found = (
-        docs.select("doc_id", F.xxhash64("text").alias("_text"), F.explode(F.array_distinct(F.split(F.lower("text"), f"[^{WORD}]+"))).alias("word"))
-        .join(words, "word")
+        return docs.sparkSession.createDataFrame([], "_doc string, _text long, start int, end int, kind string")
+    texts = _named(docs).dropDuplicates(TEXT_KEY)
+    holders = (
+        texts.select(*TEXT_KEY, F.explode(F.array_distinct(F.split(F.lower("text"), f"[^{WORD}]+"))).alias("word"))
+        .join(words, "word", "left_semi")
+        .select(TEXT_KEY)
         .distinct()
     )
-    text = F.lower("text")
-    texts = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    rows = texts.join(found, ["doc_id", "_text"]).withColumn("_row", F.xxhash64("doc_id", "_text", "word"))
-    pattern = F.concat(F.lit(f"(?<![{WORD}])"), F.col("word"), F.lit(f"(?![{WORD}])"))
-    hits = _hits(text, "word", pattern, F.lit(True))
-    placed = _placed(rows.select("doc_id", "_text", "_row", "disclosure", F.inline(hits)))
+    # All words of these texts are placed in one pass, however many of them reveal something.
+    hits = _hits(F.lower("text"), "word", F.lit(f"[{WORD}]+"), F.lit(True))
+    rows = texts.join(holders, TEXT_KEY, "left_semi").select(*TEXT_KEY, F.xxhash64(*TEXT_KEY).alias("_row"), F.inline(hits))
+    placed = _placed(rows).join(words, F.col("value") == F.col("word"))
     kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised")
-    return placed.select("doc_id", "_text", "start", "end", kind.alias("kind"))
+    return placed.select(*TEXT_KEY, "start", "end", kind.alias("kind"))
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -185,12 +203,12 @@ def find_private(docs: DataFrame) -> DataFrame:
     order = F.array_position(F.array(*map(F.lit, [*PATTERNS, "generalised", "removed"])), F.col("kind")).cast("int")
     span = F.struct("start", order.alias("order"), "end", "kind")
     base = values.groupBy("_row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("_text").alias("_text"), F.sort_array(F.collect_list(F.when(F.col("valid"), span))).alias("_base")
+        *[F.first(c).alias(c) for c in ("doc_id", *TEXT_KEY)], F.sort_array(F.collect_list(F.when(F.col("valid"), span))).alias("_base")
     )
-    words = word_spans(docs, revealing_words(values, docs)).groupBy("doc_id", "_text").agg(F.collect_list(span).alias("_words"))
-    both = base.join(words, ["doc_id", "_text"], "left")
+    words = word_spans(docs, revealing_words(values, docs)).groupBy(TEXT_KEY).agg(F.collect_list(span).alias("_words"))
+    both = base.join(words, TEXT_KEY, "left")
     apart = F.filter("_words", lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
-    return both.select("doc_id", "_text", F.sort_array(F.concat("_base", F.coalesce(apart, F.array()))).alias("spans"))
+    return both.select("doc_id", *TEXT_KEY, F.sort_array(F.concat("_base", F.coalesce(apart, F.array()))).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -211,8 +229,8 @@ def redact(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """`docs` with personal data and revealing words taken out of `text`; null texts stay null."""
-    spans = find_private(docs).dropDuplicates(["doc_id", "_text"]).withColumnRenamed("spans", "_spans")
-    joined = docs.withColumn("_text", F.xxhash64("text")).join(spans, ["doc_id", "_text"], "left")
+    spans = find_private(docs).dropDuplicates(TEXT_KEY).select(*TEXT_KEY, F.col("spans").alias("_spans"))
+    joined = _named(docs).join(spans, TEXT_KEY, "left")
     clean = F.when(F.size("_spans") > 0, redact(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
     return joined.select(*[clean.alias("text") if name == "text" else F.col(name) for name in docs.columns])
 

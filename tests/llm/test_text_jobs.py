@@ -128,6 +128,25 @@ def test_words_that_reveal_a_value_are_taken_out(spark):
     assert clean[3]["spans"] == "clash"
 
 
+def test_documents_without_an_id_are_redacted(spark):
+    # Made-up notes; half of them have no id, and two have equal texts.
+    texts = [f"note {i} by Zebulon zeb@example.org about item{i} today" for i in range(8)]
+    rows = [(i if i % 2 else None, text) for i, text in enumerate(texts)] + [(None, texts[1]), (None, None), (None, "plain")]
+    rows += [(i, f"plain note {i} about something today") for i in range(100, 300)]
+    clean = private_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100 or doc_id is null")
+    want = [f"note {i}   [email] about item{i} today" for i in [*range(8), 1]] + [None, "plain"]
+    assert sorted((r["text"] for r in clean.collect()), key=str) == sorted(want, key=str)
+
+
+def test_many_frequent_values_in_one_text_make_few_pairs(spark):
+    # Made-up directories: six editions with 1,000 addresses and as many names.
+    page = " ".join(f"name{i} n{i}@example.org" for i in range(1000))
+    texts = [f"edition {i} {page}" for i in range(6)] + [f"plain note {i} about something" for i in range(200)]
+    clean = rows(private_data.sanitise(table(spark, texts)))
+    assert "name7 " not in clean[3]["text"] and "@" not in clean[3]["text"]
+    assert clean[100]["text"] == texts[100]
+
+
 def test_short_names_far_from_a_value_are_taken_out(spark):
     # Made-up letters: the name opens them, the number closes them.
     filler = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
@@ -213,6 +232,20 @@ def test_close_fingerprints_are_all_connected(spark, monkeypatch):
     assert sorted(map(sorted, ours.values())) == sorted(map(sorted, theirs.values()))
 
 
+def test_chains_reject_candidates_but_no_close_pair():
+    random = np.random.default_rng(3)
+    flips = lambda n: sum(1 << int(f) for f in random.choice(64, n, replace=False))
+    close = np.array([flips(i % 5) for i in range(5000)], np.uint64)
+    assert simhash.has_chain(close, 4).all() and simhash.are_close(close, 4).all()
+    # Candidates agree in four whole segments that a chain may have equal, but differ anywhere else.
+    masks = simhash.segment_masks(simhash.SEGMENTS)
+    places = simhash.chain_places(simhash.SEGMENTS, 4, simhash.EQUAL_SEGMENTS)
+    assert len(places) == 45  # of 126 choices of four segments
+    far = np.array([flips(20) & ~sum(masks[i] for i in places[k % 45]) for k in range(5000)], np.uint64)
+    assert (~simhash.has_chain(far, 4)).mean() > 0.5
+    assert (simhash.are_close(far, 4) == (np.bitwise_count(far) <= 4)).all()
+
+
 def test_near_duplicates_report_every_row(spark):
     found = rows(simhash.near_duplicates(table(spark, ODD_TEXTS)))
     assert [found[i]["component_id"] for i in (0, 1, 2)] == [0, 0, 0]
