@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,17 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelens.llm.tables import stored
-from scenelens.llm.vectors import best_of_tile, first_of_rows, merge_top, one_per_id
+from scenelens.llm.vectors import HITS, best_of_tile, merge_top, tile_hits, usable, with_row
 from scenelens.session import ship_package
 
-# Vectors per list that the centres are fitted on. With as many lists as the root of
-# the table's rows, the sample is 40 times that root.
+# There are as many lists as the root of the table's rows, but no more than this. The centres are
+# fitted on a sample of so many vectors per list, 160,000 at most.
+MOST_LISTS = 4096
 SAMPLE_PER_LIST = 40
 # Lists of a vector at most, and how much farther, squared, than the nearest they may be.
 COPIES = 2
 BORDER = 1.15
 # How much farther than the nearest list, squared, a query reads.
 REACH = 1.32
+# Entries that a query reads at least, which makes the search of small tables exact.
+LEAST_READ = 1024
 # Links of a centre to its nearest ones, and to random ones that keep the graph together.
 NEAR_LINKS, FAR_LINKS = 16, 4
 # Rows of the index that one task searches at a time, and queries whose scores are in memory.
@@ -141,22 +145,29 @@ def directed(queries: np.ndarray) -> np.ndarray:
 def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """About the k vectors with the highest inner product for every query.
 
-    `vectors` has `id` (long) and `vector` (array of double), all of one
-    width and none zero, one row per id; it is read several times.
+    `vectors` has `id` (long) and `vector` (array of double), none zero.
     `is_query` is a condition on it. Returns `query_id`, `rank`, `vec_id`
     and `score`, the exact inner product. A query doesn't find itself and
-    ties go to the smaller id. Every vector is indexed; only the centres
-    come from a sample.
+    ties go to the smaller id. Rows that share an id are found, and answered,
+    each by itself. Every vector is indexed; only the centres come from a
+    sample. Vectors of different widths are not compared: each width, of which
+    there are few, has an index of its own.
     """
     ship_package(vectors.sparkSession)
+    vectors = with_row(vectors, "search-vectors")
+    widths = [row[0] for row in vectors.select(F.size("vector")).distinct().collect()]
+    found = [_search(vectors.where(F.size("vector") == width), is_query, k) for width in sorted(widths)]
+    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found) if found else empty
+
+
+def _search(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
+    """Search vectors of one width."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     rows, longest = vectors.agg(F.count("*"), F.max(length)).first()
-    empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    if not rows:
-        return empty
-    lists = int(rows**0.5) + 1
+    lists = min(int(rows**0.5) + 1, MOST_LISTS)
     share = min(1.0, SAMPLE_PER_LIST * lists / rows)
-    drawn = vectors.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) <= share * (1 << 30)).orderBy("id").toPandas()
+    drawn = vectors.where(F.pmod(F.xxhash64("row", F.lit(1)), F.lit(1 << 30)) <= share * (1 << 30)).orderBy("row").toPandas()
     if drawn.empty:  # by chance, in a tiny table
         drawn = vectors.limit(1).toPandas()
     graph = vectors.sparkSession.sparkContext.broadcast(CentreGraph.fit(levelled(np.stack(drawn["vector"]), longest), lists))
@@ -170,7 +181,7 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> Data
                 row, copy = np.nonzero(kept)
                 yield part.iloc[row].assign(list=near[row, copy])
 
-    index = stored(vectors.mapInPandas(listed, "id long, vector array<double>, list int"), "posting-lists")
+    index = stored(vectors.mapInPandas(listed, "id long, vector array<double>, row long, list int"), "posting-lists")
     # One row per list. Lists are dealt to groups of about GROUP_ROWS rows; a larger list is split.
     sizes = np.zeros(lists, np.int64)
     for row in index.groupBy("list").count().collect():
@@ -182,22 +193,22 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> Data
         for batch in batches:
             for at in range(0, len(batch), TILE_QUERIES):
                 part = batch.iloc[at : at + TILE_QUERIES]
-                reach = graph.value.within(directed(np.stack(part["vector"])), REACH, sizes, COPIES * (k + 1))
+                reach = graph.value.within(directed(np.stack(part["vector"])), REACH, sizes, max(LEAST_READ, COPIES * (k + 1)))
                 out = []
-                for query_id, query, own in zip(part["id"], part["vector"], reach, strict=True):
+                for query_id, row, query, own in zip(part["id"], part["row"], part["vector"], reach, strict=True):
                     groups = np.concatenate([np.arange(first[x], first[x] + parts[x]) for x in own])
                     owners = np.repeat(own, parts[own])
-                    out += [(int(g), query_id, query, owners[groups == g]) for g in np.unique(groups)]
-                yield pd.DataFrame(out, columns=["group", "query_id", "query", "lists"])
+                    out += [(int(g), query_id, row, query, owners[groups == g]) for g in np.unique(groups)]
+                yield pd.DataFrame(out, columns=["group", "query_id", "query_row", "query", "lists"])
 
     def searched(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "part": [], "vec_id": []}, dtype="int64").assign(score=0.0)]
+        out = [pd.DataFrame()]
         if len(asked) and len(held):
             held = held.sort_values("list")
-            own, ids, owner = np.stack(held["vector"]), held["id"].to_numpy(), held["list"].to_numpy()
+            own, owner = np.stack(held["vector"]), held["list"].to_numpy()
             for at in range(0, len(asked), TILE_QUERIES):
                 part = asked.iloc[at : at + TILE_QUERIES]
-                queries, query_ids = np.stack(part["query"]), part["query_id"].to_numpy()
+                queries = np.stack(part["query"])
                 reads = np.repeat(np.arange(len(part)), part["lists"].map(len))
                 wanted = np.concatenate(part["lists"].to_list())
                 scores = np.full((len(part), len(own)), -np.inf)
@@ -208,36 +219,23 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> Data
                 # A vector may be in COPIES lists, and one hit may be the query itself. Products of a
                 # matrix can differ in their last bits, so near ties are scored again, each alike.
                 rows, columns = best_of_tile(scores, COPIES * (k + 1), 1e-9 * longest**2)
-                other = query_ids[rows] != ids[columns]
-                rows, columns = rows[other], columns[other]
-                found = (queries[rows] * own[columns]).sum(1)
-                best = first_of_rows(rows, ids[columns], found, k)
-                out.append(
-                    pd.DataFrame(
-                        {"query_id": query_ids[rows[best]], "part": key[0], "vec_id": ids[columns[best]], "score": found[best]}
-                    )
-                )
+                out.append(tile_hits(part, held, rows, columns, (queries[rows] * own[columns]).sum(1), key[0], k))
         return pd.concat(out)
 
     table = [(x, int(first[x]), int(parts[x])) for x in range(lists)]
     table = vectors.sparkSession.createDataFrame(table, "list int, first long, parts long")
     dealt = index.join(F.broadcast(table), "list").select(  # as many rows as lists, the root of the table's
-        (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).alias("group"), "id", "vector", "list"
+        (F.col("first") + F.pmod(F.xxhash64("row"), F.col("parts"))).alias("group"), "id", "row", "vector", "list"
     )
-    queries = vectors.where(is_query).mapInPandas(asked, "group long, query_id long, query array<double>, lists array<int>")
+    queries = vectors.where(is_query).mapInPandas(asked, "group long, query_id long, query_row long, query array<double>, lists array<int>")
     found = queries.groupBy("group").cogroup(dealt.groupBy("group")).applyInPandas(
-        searched, "query_id long, part long, vec_id long, score double"
+        searched, HITS.format("double")
     )
     return merge_top(found, int((first + parts).max()), k)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the 20 nearest of every twentieth embedding among all others.
-
-    Zero vectors take no part, nor do vectors that aren't as wide as most.
-    """
-    rows = one_per_id(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding")
+    """About the 20 nearest of every twentieth embedding among all others; zero vectors take no part."""
+    rows = usable(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding")
     rows = rows.select("id", F.col("vector").cast("array<double>").alias("vector")).where(F.exists("vector", lambda x: x != 0))
-    rows = stored(rows, "search-vectors")
-    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    return approximate_top_k(rows.where(F.size("vector") == (widths["width"] if widths else 0)), F.col("id") % 20 == 0)
+    return approximate_top_k(rows, F.col("id") % 20 == 0)

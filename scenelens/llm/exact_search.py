@@ -11,8 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelens.llm.tables import stored
-from scenelens.llm.vectors import best_of_tile, first_of_rows, merge_top, one_per_id
+from scenelens.llm.vectors import HITS, best_of_tile, merge_top, tile_hits, usable, with_row
 from scenelens.session import ship_package
 
 SHARD_ROWS = 8192
@@ -34,55 +33,49 @@ def integer_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 def exact_top_k(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     """The k vectors with the highest inner product for every query.
 
-    `vectors` has `id` (long) and `vector` (array of long), one row per id,
-    and is read several times; `is_query` is a condition on it. Returns
-    `query_id`, `rank` from 1, `vec_id` and `score`. A query doesn't find
-    itself, ties go to the smaller id, and only vectors of equal width are
-    compared. With fewer than k other vectors all are returned.
+    `vectors` has `id` (long) and `vector` (array of long); `is_query` is a
+    condition on it. Returns `query_id`, `rank` from 1, `vec_id` and `score`.
+    A query doesn't find itself, ties go to the smaller id, and only vectors of
+    equal width are compared. Rows that share an id are found, and answered,
+    each by itself. With fewer than k other vectors all are returned.
     """
     ship_package(vectors.sparkSession)
+    vectors = with_row(vectors, "scaled-vectors")
     queries = vectors.where(is_query)
     shards, blocks = vectors.count() // SHARD_ROWS + 1, queries.count() // BLOCK_QUERIES + 1
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))
     dealt = vectors.select(
         F.size("vector").alias("width"),
-        F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"),
         F.explode(every(blocks)).alias("block"),
         "id",
+        "row",
         "vector",
     )
     asked = queries.select(
         F.size("vector").alias("width"),
         F.explode(every(shards)).alias("shard"),
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block"),
         F.col("id").alias("query_id"),
+        F.col("row").alias("query_row"),
         F.col("vector").alias("query"),
     )
 
     def tile(key: tuple, asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query_id": [], "part": [], "vec_id": [], "score": []}, dtype="int64")]
+        out = [pd.DataFrame()]
         if len(asked) and len(held):
-            own, ids = np.stack(held["vector"]), held["id"].to_numpy()
+            own = np.stack(held["vector"])
             for at in range(0, len(asked), TILE_QUERIES):
                 part = asked.iloc[at : at + TILE_QUERIES]
-                query_ids = part["query_id"].to_numpy()
                 scores = integer_products(np.stack(part["query"]), own)
                 # One more than needed, as a query may find itself.
                 rows, columns = best_of_tile(scores, k + 1)
-                other = query_ids[rows] != ids[columns]
-                rows, columns = rows[other], columns[other]
-                found = scores[rows, columns]
-                best = first_of_rows(rows, ids[columns], found, k)
-                out.append(
-                    pd.DataFrame(
-                        {"query_id": query_ids[rows[best]], "part": key[1], "vec_id": ids[columns[best]], "score": found[best]}
-                    )
-                )
+                out.append(tile_hits(part, held, rows, columns, scores[rows, columns], key[1], k))
         return pd.concat(out)
 
     groups = ["width", "shard", "block"]
     found = asked.groupBy(*groups).cogroup(dealt.groupBy(*groups)).applyInPandas(
-        tile, "query_id long, part long, vec_id long, score long"
+        tile, HITS.format("long")
     )
     return merge_top(found, shards, k)
 
@@ -100,6 +93,5 @@ def scaled(vector, factor: int = 64):
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others, on scaled whole numbers."""
-    rows = one_per_id(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding")
-    vectors = stored(rows.select("id", scaled(F.col("vector")).alias("vector")), "scaled-vectors")
-    return exact_top_k(vectors, F.col("id") % 20 == 0)
+    rows = usable(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding")
+    return exact_top_k(rows.select("id", scaled(F.col("vector")).alias("vector")), F.col("id") % 20 == 0)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from scenelens.llm import approximate_search, exact_search, mixing, packing, sharding
-from scenelens.llm.vectors import one_per_id
+from scenelens.llm.vectors import usable
 
 
 def test_sources_come_near_their_targets(spark):
@@ -43,6 +43,17 @@ def test_sources_come_near_their_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_buckets_hold_even_numbers_whatever_the_weights(spark, monkeypatch):
+    docs = spark.range(400_000).selectExpr(
+        "if(id % 3 = 0, null, id) doc_id", "'s' source", "1 + id % 977 size", "if(id % 20 = 0, 0.05D, 0.7D + id % 30 / 100) weight"
+    )
+    held = []
+    monkeypatch.setattr(mixing, "running_total", lambda df, *_: held.append(df) or df.withColumn("_ahead", F.lit(0)))
+    mixing.mix_sources(docs)
+    sizes = sorted(r["count"] for r in held[0].groupBy("_bucket").count().collect())
+    assert len(sizes) == 41 and sizes[-1] < 2 * sizes[len(sizes) // 2]
+
+
 def test_heavy_documents_are_taken_first(spark):
     docs = spark.range(4000).selectExpr("id doc_id", "if(id < 2000, 'a', 'b') source", "1L size", "if(id % 2 = 0, 1.0D, 0.1D) weight")
     found = mixing.mix_sources(docs, share=0.3).where("repeats > 0").groupBy((F.col("doc_id") % 2).alias("odd")).count()
@@ -157,7 +168,43 @@ def test_approximate_search_finds_most(spark):
     assert approximate_search.approximate_top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_both_searches_find_every_width_and_repeated_id(spark, tmp_path):
+    random = np.random.default_rng(9)
+    table = [(i, random.normal(size=8 if i % 3 else 4).astype("float32").tolist()) for i in range(400)]
+    table += [(i, random.normal(size=4).astype("float32").tolist()) for i in (40, 40, 41, 41)] + [(41, table[40][1])] * 2
+    spark.createDataFrame(table, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    def brute(scale):
+        vectors = [scale(np.array(v, float)) for _, v in table]
+        found = []
+        for q, (query_id, _) in enumerate(table):
+            if query_id % 20 == 0:
+                others = [r for r in range(len(table)) if r != q and len(vectors[r]) == len(vectors[q])]
+                found.append((query_id, sorted((-(vectors[q] @ vectors[r]).round(9), table[r][0]) for r in others)[:20]))
+        return found
+
+    def answers(rows):
+        out = defaultdict(list)
+        for r in rows.collect():
+            out[r["query_id"]].append((r["rank"], -round(r["score"], 9), r["vec_id"]))
+        return out
+
+    exact = answers(exact_search.exact_neighbours(spark, str(tmp_path)))
+    near = answers(approximate_search.approximate_neighbours(spark, str(tmp_path)))
+    want = brute(lambda v: np.floor(64 * v))
+    assert exact == {i: o for i, o in exact.items() if i in dict(want)} and sum(map(len, exact.values())) == 20 * len(want)
+    for query_id in exact:
+        expected = [(rank, *hit) for own_id, hits in want if own_id == query_id for rank, hit in enumerate(hits, 1)]
+        assert sorted(exact[query_id]) == sorted(expected)
+    hits = total = 0
+    for query_id, expected in brute(lambda v: v):
+        found = Counter((score, vec_id) for _, score, vec_id in near[query_id])
+        hits += sum((found & Counter((float(s), i) for s, i in expected)).values())
+        total += 20
+    assert sum(map(len, near.values())) == total and hits >= 0.9 * total
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, [1.0]), (1, [0.5]), (2, None), (3, [None]), (4, [float("nan")]), (5, [float("inf")]), (None, [1.0]), (6, [])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    assert sorted((r["id"], r["vector"]) for r in one_per_id(df, "vec_id", "embedding").collect()) == [(1, [0.5]), (6, [])]
+    assert sorted((r["id"], r["vector"]) for r in usable(df, "vec_id", "embedding").collect()) == [(1, [0.5]), (1, [1.0]), (6, [])]
