@@ -15,6 +15,8 @@ from scenelens.llm.tables import SPACE, buckets_for, read_documents, running_tot
 
 # Weights that the sources take in turn, in order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# Quality weights whose logarithms are less than this apart may count as one where only numbers are estimated.
+WEIGHT_STEP = 0.05
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ def measured(docs: DataFrame) -> DataFrame:
 def source_targets(
     docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = SOURCE_WEIGHTS
 ) -> DataFrame:
-    """One row per source: `source_no`, `source_size`, `mean_weight` and `target` words.
+    """One row per source: `source_no`, `source_size`, `target` words, and `weights`, the
+    quality weights that occur, about 5% apart, with their shares of the rows.
 
     The sources share `share` times all words by weight. No target exceeds
     `most` times its source's size; what is above goes to the other sources
@@ -45,8 +48,15 @@ def source_targets(
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     sources = (
-        docs.groupBy("source")
-        .agg(F.sum("size").alias("source_size"), F.avg("weight").alias("mean_weight"))
+        docs.groupBy("source", F.floor(F.log("weight") / WEIGHT_STEP))
+        .agg(F.sum("size").alias("_size"), F.avg("weight").alias("weight"), F.count("*").alias("_rows"))
+        .groupBy("source")
+        .agg(
+            F.sum("_size").alias("source_size"),
+            F.sum("_rows").alias("_all"),
+            F.sort_array(F.collect_list(F.struct("weight", F.col("_rows").alias("share")))).alias("weights"),
+        )
+        .withColumn("weights", F.transform("weights", lambda x: x.withField("share", x["share"] / F.col("_all"))))
         .withColumn("source_no", F.row_number().over(by_name))
         .withColumn("_w", F.get(F.array(*map(F.lit, weights)), F.pmod(F.col("source_no") - 1, F.lit(len(weights)))))
         .withColumn("_most", F.col("source_size") * most)
@@ -62,7 +72,7 @@ def source_targets(
         sources.withColumn("_level", (budget - full) / sharing)
         .withColumn("_level", F.max("_level").over(everything))
         .withColumn("target", F.least(F.col("_most").cast("double"), F.col("_level") * F.col("_w")))
-        .select("source", "source_no", "source_size", "mean_weight", "target")
+        .select("source", "source_no", "source_size", "weights", "target")
     )
 
 
@@ -72,20 +82,26 @@ def mix_sources(docs: DataFrame, seed: int = 7, keep: tuple[str, ...] = (), **ta
     `docs` has `doc_id`, `source`, `size` and `weight` and is read several
     times, so pass a stored table. Adds `source_size`, `target`, `repeats`
     (how often the document is taken) and `taken` (words taken), and hands
-    the columns in `keep` through. The same rows and seed always give the same mix; an empty table gives an empty
-    one, and documents without words are never needed to reach a target.
+    the columns in `keep` through. The same rows and seed always give the same
+    mix; an empty table gives an empty one, and documents without words are
+    never needed to reach a target.
     """
     docs = docs.select("doc_id", "source", "size", "weight", *keep)
     sources = stored(source_targets(docs, **targets), "source-targets")
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    # Rows without an id are told apart by what else is known of them.
+    unnamed = F.xxhash64("size", "weight", *keep, F.lit(seed))
+    name = F.when(F.col("doc_id").isNull(), unnamed).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    uniform = (F.pmod(name, F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     buckets = buckets_for(docs.count())
+    # The share of a source's keys that are expected beyond this one, given the source's weights.
+    beyond = F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["share"] * F.exp(-F.col("_key") * x["weight"]))
     keyed = (
         docs.withColumnRenamed("source", "_source")
         .join(sources, F.col("_source").eqNullSafe(F.col("source")))
         .drop("_source")
         .withColumn("_key", -F.log(uniform) / F.col("weight"))
-        # Keys below a bucket's end come first; the buckets of a source hold about equal numbers.
-        .withColumn("_bucket", F.floor((1 - F.exp(-F.col("_key") * F.col("mean_weight"))) * buckets))
+        # Smaller keys are in earlier buckets, and the buckets of a source hold about equal numbers.
+        .withColumn("_bucket", F.floor((1 - beyond) * buckets))
     )
     order = [F.col("_key"), F.col("doc_id"), F.col("size")]
     ahead = running_total(keyed, "source_no", "_bucket", order, F.col("size"), "_ahead")
@@ -95,7 +111,7 @@ def mix_sources(docs: DataFrame, seed: int = 7, keep: tuple[str, ...] = (), **ta
     return (
         ahead.withColumn("repeats", F.when(F.col("size") > 0, epochs + extra).otherwise(0).cast("int"))
         .withColumn("taken", F.col("repeats") * F.col("size"))
-        .drop("_key", "_bucket", "_ahead", "source_no", "mean_weight")
+        .drop("_key", "_bucket", "_ahead", "source_no", "weights")
     )
 
 
