@@ -3,8 +3,9 @@
 What is known of every line lies in levelled sorted runs. A batch of
 documents is merge-joined against the runs: lines that no run holds are kept
 by this batch, all others were seen before. The batch then adds its own run,
-and a level that is full is merged into one run of the next. A line can so be
-followed over any number of batches without sorting earlier ones again.
+and a level that is full is merged into one run of the next, so a new batch meets
+few runs however many came before. Spark doesn't know that a run it reads back
+is sorted, so joining it sorts it again.
 """
 
 from __future__ import annotations

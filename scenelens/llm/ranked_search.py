@@ -35,6 +35,8 @@ LEAF_ROWS = 32
 TREE_CELLS = 4_000_000
 # Bounds are raised by this share, far more than floating-point sums can be off.
 SAFETY = 1e-9
+# Documents that one task searches.
+TASK_ROWS = 20_000
 # Lists of one query that are merged at a time.
 MERGE_PARTS = 256
 
@@ -196,7 +198,9 @@ def _search_block(docs: DataFrame, items: list, id_type: DataType, k: int) -> Da
     schema = pa.schema(
         [("item_no", pa.int32()), ("item_id", to_arrow_type(id_type)), ("doc_id", to_arrow_type(doc_type)), ("score", pa.int64())]
     )
-    found = counted.where("size(words) > 0").mapInArrow(
+    # The counts are small, so few files hold those of many documents; searching them takes longer.
+    spread = counted.where("size(words) > 0").repartition(n_docs // TASK_ROWS + 1, "doc_id", "length", "words")
+    found = spread.mapInArrow(
         searched, f"item_no int, item_id {id_type.simpleString()}, doc_id {doc_type.simpleString()}, score long"
     )
     order = [F.desc("score"), F.asc_nulls_last("doc_id")]

@@ -4,9 +4,9 @@ Fingerprints that differ in at most a few bits are found by pigeonring
 filtering. The 64 bits form a ring of segments. If two fingerprints differ in
 at most d bits, some run of consecutive segments starts with an equal segment
 and never holds more differences than its share of d, however far it is
-followed. So they agree in whole segments at a few known places of that run,
-and only fingerprints that do are compared in full. With the sizes set here,
-these places are all choices of three segments, as in pigeonhole filtering.
+followed. So they agree in whole segments at a few known places of that run.
+Only fingerprints that do are candidates, and only candidates with such a run
+are compared in full.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from scenelens.session import ship_package
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
-SEGMENTS = 7
-EQUAL_SEGMENTS = 3
+SEGMENTS = 9
+EQUAL_SEGMENTS = 4
+# Consecutive segments whose differences are summed up before a candidate is compared in full.
+CHAIN = 6
 # Fingerprints of one bucket that are compared in one task at a time.
 BLOCK = 2048
 
@@ -96,6 +98,27 @@ def segment_masks(segments: int) -> list[int]:
     return [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
 
 
+def has_chain(differences: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether CHAIN consecutive segments keep within the budget of every length, from any start.
+
+    `differences` has the differing bits of pairs. Pairs that differ in up to
+    `max_bits` bits always have such a chain.
+    """
+    counts = np.bitwise_count(differences[:, None] & np.array(segment_masks(SEGMENTS), np.uint64)).astype(np.int64)
+    sums = np.cumsum(np.hstack([np.zeros((len(counts), 1), np.int64), counts, counts[:, : CHAIN - 1]]), axis=1)
+    within = np.ones((len(counts), SEGMENTS), bool)
+    for length in range(1, CHAIN + 1):
+        within &= sums[:, length : length + SEGMENTS] - sums[:, :SEGMENTS] <= length * max_bits // SEGMENTS
+    return within.any(1)
+
+
+def are_close(differences: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether pairs differ in up to `max_bits` bits; those without a chain are not compared in full."""
+    close = has_chain(differences, max_bits)
+    close[close] = np.bitwise_count(differences[close]) <= max_bits
+    return close
+
+
 def forest(bits: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links within `bits` that connect all that can be reached over close pairs.
 
@@ -106,7 +129,7 @@ def forest(bits: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         reached, waiting = [waiting[0]], waiting[1:]
         while reached and len(waiting):
             at = reached.pop()
-            close = np.bitwise_count(bits[waiting] ^ bits[at]) <= max_bits
+            close = are_close(bits[waiting] ^ bits[at], max_bits)
             links += [(at, other) for other in waiting[close]]
             reached += waiting[close].tolist()
             waiting = waiting[~close]
@@ -149,7 +172,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             sizes = np.diff(starts, append=len(rows))
             bits = rows[:, 1].astype(np.uint64)
             twos = starts[sizes == 2]
-            twos = twos[np.bitwise_count(bits[twos] ^ bits[twos + 1]) <= max_bits]
+            twos = twos[are_close(bits[twos] ^ bits[twos + 1], max_bits)]
             pairs = [np.stack([twos, twos + 1], axis=1)]
             for start, size in zip(starts[sizes > 2], sizes[sizes > 2], strict=True):
                 if links := forest(bits[start : start + size], max_bits):
