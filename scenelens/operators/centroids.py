@@ -74,8 +74,11 @@ class CentroidModel:
         return F.array(*[F.lit(x) for x in self.labels])
 
     def nearest(self, vec_col: str = "embedding") -> Column:
-        """struct(predicted_label, distance): least rounded squared distance,
-        ties to the smaller label."""
+        """struct(predicted_label, distance, margin): least rounded squared distance,
+        ties to the smaller label.
+
+        `margin` is how much farther the next class is; it is null if there is none.
+        """
         labels, matrix = list(self.labels), self.matrix
         ship_package()
 
@@ -84,6 +87,7 @@ class CentroidModel:
                 [
                     T.StructField("predicted_label", T.StringType()),
                     T.StructField("distance", T.DoubleType()),
+                    T.StructField("margin", T.DoubleType()),
                 ]
             )
         )
@@ -94,10 +98,13 @@ class CentroidModel:
                 d[:, j] = ((x - matrix[j]) ** 2).sum(axis=1)
             d = np.round(d, DISTANCE_DECIMALS)
             best = np.argmin(d, axis=1)
+            least = np.sort(d, axis=1)
+            margin = np.round(least[:, 1] - least[:, 0], DISTANCE_DECIMALS) if len(labels) > 1 else None
             return pd.DataFrame(
                 {
                     "predicted_label": [labels[i] for i in best],
                     "distance": d[np.arange(len(x)), best],
+                    "margin": margin,
                 }
             )
 

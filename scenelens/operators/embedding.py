@@ -145,8 +145,14 @@ def embed(image: Column, model=None) -> Column:
     return _embed(image)
 
 
+def picture_id(rgb: np.ndarray) -> str:
+    """MD5 digest of an RGB image's size and pixels: equal for files that show the same picture."""
+    height, width = rgb.shape[:2]
+    return hashlib.md5(f"{width}x{height}:".encode() + rgb.tobytes()).hexdigest()
+
+
 def embed_files(files: DataFrame, model=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decode and embed image files in one step: (path, reason, width, height, embedding, *keep).
+    """Decode and embed image files in one step: (path, reason, width, height, picture_id, embedding, *keep).
 
     No pixels leave the step. `reason` is null for a decodable image, else as
     in :func:`scenelens.sources.images.decode_files`. Columns named in `keep`
@@ -155,7 +161,13 @@ def embed_files(files: DataFrame, model=None, keep: tuple[str, ...] = ()) -> Dat
     ship_package(files.sparkSession)
     model = model if model is not None else QuadrantMeans()
     result = pa.schema(
-        [("reason", pa.string()), ("width", pa.int32()), ("height", pa.int32()), ("embedding", pa.list_(pa.float64()))]
+        [
+            ("reason", pa.string()),
+            ("width", pa.int32()),
+            ("height", pa.int32()),
+            ("picture_id", pa.string()),
+            ("embedding", pa.list_(pa.float64())),
+        ]
     )
 
     def _run(batches):
@@ -165,12 +177,16 @@ def embed_files(files: DataFrame, model=None, keep: tuple[str, ...] = ()) -> Dat
             def decoded():
                 for content in batch.column("content"):
                     reason, pixels = png.classify(content.as_py())
-                    height, width = (None, None) if pixels is None else pixels.shape[:2]
-                    facts.append((reason, width, height))
-                    yield None if pixels is None else P.three_channels(pixels)
+                    if pixels is None:
+                        facts.append((reason, None, None, None))
+                        yield None
+                        continue
+                    rgb = P.three_channels(pixels)
+                    facts.append((reason, rgb.shape[1], rgb.shape[0], picture_id(rgb)))
+                    yield rgb
 
             vectors = embedded(decoded(), model)
-            columns = [pa.array(c, f.type) for c, f in zip([*zip(*facts)] or [()] * 3, result)]
+            columns = [pa.array(c, f.type) for c, f in zip([*zip(*facts)] or [()] * 4, result)]
             columns.append(pa.array(vectors, result.field("embedding").type))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("path"), *columns, *[batch.column(c) for c in keep]], ["path", *result.names, *keep]
@@ -182,6 +198,7 @@ def embed_files(files: DataFrame, model=None, keep: tuple[str, ...] = ()) -> Dat
             T.StructField("reason", T.StringType()),
             T.StructField("width", T.IntegerType()),
             T.StructField("height", T.IntegerType()),
+            T.StructField("picture_id", T.StringType()),
             T.StructField("embedding", T.ArrayType(T.DoubleType())),
             *[files.schema[c] for c in keep],
         ]

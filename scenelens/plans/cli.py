@@ -3,6 +3,7 @@
     python -m scenelens.plans.cli import-archives  --tables DIR --out DIR
     python -m scenelens.plans.cli import-archives  --files DIR --out DIR
     python -m scenelens.plans.cli extract-features --tables DIR --out DIR
+    python -m scenelens.plans.cli build-training-set --tables DIR --out DIR
     python -m scenelens.plans.cli train-compare    --tables DIR --out DIR
     python -m scenelens.plans.cli extract-photos   --tables DIR --out DIR --files DIR --network FILE
     python -m scenelens.plans.cli classify-photos  --out DIR --files DIR --network FILE --model DIR
@@ -57,6 +58,14 @@ def _extract_features(spark: SparkSession, tables: str, out: str) -> None:
     print(f"image features: {stored.count()} images in {posixpath.join(out, 'features')}")
 
 
+def _build_training_set(spark: SparkSession, tables: str, out: str) -> None:
+    from scenelens.plans.curation_reports import store_training_set
+    from scenelens.sources.tables import read_table
+
+    stored = store_training_set(read_table(spark, tables, "image_files"), read_table(spark, tables, "class_folders"), out)
+    print(f"training set: {stored.count()} pictures in {posixpath.join(out, 'pictures')}")
+
+
 def _train_compare(spark: SparkSession, tables: str, out: str) -> None:
     from scenelens.plans.model_reports import train_compare_from_archives
 
@@ -129,6 +138,7 @@ def _classify_stills(spark: SparkSession, args) -> None:
 
 COMMANDS = {
     "extract-features": _extract_features,
+    "build-training-set": _build_training_set,
     "train-compare": _train_compare,
 }
 # Commands that take further options, with the ones they need.

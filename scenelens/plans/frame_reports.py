@@ -128,7 +128,7 @@ def image_centroids(spark: SparkSession, data_dir: str, model=None) -> CentroidM
 def label_frames(frames: DataFrame, centroids: CentroidModel) -> DataFrame:
     """Frames with an embedding labelled by the nearest class centroid."""
     return frames.withColumn("_p", centroids.nearest("embedding")).select(
-        "frame_id", "source_id", "clip_id", "_p.predicted_label", "_p.distance"
+        "frame_id", "source_id", "clip_id", "_p.predicted_label", "_p.distance", "_p.margin"
     )
 
 
@@ -214,6 +214,24 @@ def frame_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return ground_truth(_reviews(spark, data_dir), _class_folders(spark, data_dir))
 
 
+def review_queue(labelled: DataFrame, truth: DataFrame, per_camera: int = 5) -> DataFrame:
+    """The frames to review next: per camera those with the least margin, at most one of each clip.
+
+    Frames with a reviewed class in `truth` need no further review.
+    """
+    open_frames = labelled.join(truth.select("frame_id"), "frame_id", "left_anti").where("margin is not null")
+    # Frames of a clip look alike, so one speaks for all. The least one is found before rows are shuffled.
+    least = open_frames.groupBy("source_id", "clip_id").agg(F.min(F.struct("margin", "frame_id", "predicted_label")).alias("_f"))
+    clips = least.select("source_id", "clip_id", "_f.*")
+    return D.first_per_group(clips, "source_id", ["margin", "frame_id"], per_camera)
+
+
+def frame_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per camera, the five unreviewed frames from different clips that the classifier is least sure of."""
+    queue = review_queue(_frame_labels(spark, data_dir), frame_ground_truth(spark, data_dir))
+    return queue.select("source_id", "rank", "frame_id", "clip_id", "predicted_label", "margin")
+
+
 def frame_review_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix of frame labels against reviewed classes."""
     truth = frame_ground_truth(spark, data_dir).select("frame_id", F.col("label").alias("actual"))

@@ -20,6 +20,8 @@ from scenelens.operators import models as M
 from scenelens.operators.labels import fit_indexer
 from scenelens.plans.archive_reports import KEY, split_archive_vectors
 from scenelens.session import cut_lineage, run_dir
+from scenelens.sources.archives import valid_vectors
+from scenelens.sources.tables import read_table
 
 MODEL_KINDS = (M.RANDOM_FOREST, M.LOGISTIC_REGRESSION, M.ONE_VS_REST)
 
@@ -288,3 +290,48 @@ def tune_logistic(split: DataFrame, out_dir: str, penalties=PENALTIES, l1_shares
 def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated accuracy of each penalty setting; the best model is saved and tested."""
     return tune_logistic(split_archive_vectors(spark, data_dir), run_dir(spark, "tune_logistic_regression"))
+
+
+def retraining_by_month(vectors: DataFrame) -> DataFrame:
+    """How a forest trained once and one trained anew do on each later month.
+
+    `vectors` has `month`, `label` and `embedding`. One forest is fitted on the
+    earliest month alone, and for every later month another one on all months
+    before it. Both score all vectors of that month; labels that training lacks
+    count as wrong. Fits run month by month, of which there are few.
+    """
+    data = cut_lineage(M.with_features(vectors).select("month", "label", M.FEATURES))
+    sizes = {row["month"]: row["count"] for row in data.groupBy("month").count().collect()}
+    months = sorted(sizes)
+
+    def fitted(train: DataFrame):
+        return M.fit(train, fit_indexer(train), M.RANDOM_FOREST)
+
+    def accuracy(model, test: DataFrame) -> float:
+        scored = M.score(model, test.withColumnRenamed("label", "actual"), with_probability=False)
+        return scored.agg(F.avg((F.col(M.PREDICTED) == F.col("actual")).cast("int"))).first()[0]
+
+    report, first = [], None
+    for i, month in enumerate(months[1:], 1):
+        test = data.where(F.col("month") == F.lit(month))
+        retrained = fitted(data.where(F.col("month") < F.lit(month)))
+        first = first or retrained  # before the second month there is only the first
+        n_train = sum(sizes[m] for m in months[:i])
+        report.append((month, n_train, sizes[month], accuracy(first, test), accuracy(retrained, test)))
+    return vectors.sparkSession.createDataFrame(
+        report, "month date, n_train long, n_test long, first_accuracy double, retrained_accuracy double"
+    )
+
+
+def first_copies(archives: DataFrame) -> DataFrame:
+    """Archives without those whose content another one had earlier; ties go to the smallest path."""
+    content = F.sha2("content", 256)
+    firsts = archives.groupBy(content).agg(F.min(F.struct("written_at", "path")).alias("_first"))
+    return archives.join(firsts.select("_first.path"), "path", "left_semi")
+
+
+def retraining_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month of new archives, the accuracy of the first forest and of one trained on all earlier months."""
+    archives = first_copies(read_table(spark, data_dir, "feature_archives"))
+    dated = archives.select(F.col("path").alias("archive"), F.trunc(F.to_date("written_at"), "month").alias("month"))
+    return retraining_by_month(valid_vectors(archives).join(dated, "archive"))
