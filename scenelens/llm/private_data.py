@@ -175,15 +175,16 @@ def word_spans(docs: DataFrame, words: DataFrame) -> DataFrame:
     if words.isEmpty():
         return docs.sparkSession.createDataFrame([], "_doc string, _text long, start int, end int, kind string")
     texts = _named(docs).dropDuplicates(TEXT_KEY)
-    holders = (
+    held = (
         texts.select(*TEXT_KEY, F.explode(F.array_distinct(F.split(F.lower("text"), f"[^{WORD}]+"))).alias("word"))
         .join(words, "word", "left_semi")
-        .select(TEXT_KEY)
-        .distinct()
+        .groupBy(TEXT_KEY)
+        .agg(F.array_join(F.collect_set("word"), "|").alias("_words"))
     )
-    # All words of these texts are placed in one pass, however many of them reveal something.
-    hits = _hits(F.lower("text"), "word", F.lit(f"[{WORD}]+"), F.lit(True))
-    rows = texts.join(holders, TEXT_KEY, "left_semi").select(*TEXT_KEY, F.xxhash64(*TEXT_KEY).alias("_row"), F.inline(hits))
+    # One pattern finds all revealing words of a text in one pass, however many there are.
+    pattern = F.concat(F.lit(f"(?<![{WORD}])(?:"), F.col("_words"), F.lit(f")(?![{WORD}])"))
+    hits = _hits(F.lower("text"), "word", pattern, F.lit(True))
+    rows = texts.join(held, TEXT_KEY).select(*TEXT_KEY, F.xxhash64(*TEXT_KEY).alias("_row"), F.inline(hits))
     placed = _placed(rows).join(words, F.col("value") == F.col("word"))
     kind = F.when(F.col("disclosure") >= REMOVE, "removed").otherwise("generalised")
     return placed.select(*TEXT_KEY, "start", "end", kind.alias("kind"))
