@@ -155,11 +155,12 @@ def revealing_words(values: DataFrame, docs: DataFrame) -> DataFrame:
     )
     pairs = stored(pairs, "word-pairs")
     words = pairs.select("word").distinct()
+    # Counted before the join, since common words are among the candidates.
     n_word = (
         docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), f"[^{WORD}]+"))).alias("word"))
-        .join(words, "word", "left_semi")
         .groupBy("word")
         .agg(F.count("*").alias("n_word"))
+        .join(words, "word", "left_semi")
     )
     return (
         pairs.join(n_word, "word")
