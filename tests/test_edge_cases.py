@@ -7,8 +7,7 @@ import pytest
 from scenelens.operators import evaluation, models
 from scenelens.operators.labels import fit_indexer
 from scenelens.sources.frames import lag_seconds
-from scenelens.streaming.frames import unseen
-from scenelens.streaming.sinks import write_batch
+from scenelens.streaming.sinks import land_new, read_landed
 
 
 def test_labels_that_differ_in_case_have_their_own_cells(spark):
@@ -41,12 +40,10 @@ def test_frames_are_new_once_in_any_order(spark, tmp_path, replayed):
     root = str(tmp_path / "frames")
     day = lambda i: datetime.datetime(2026, 5, 1 + i, 12)
     batches = [[(1, day(3)), (2, day(0)), (2, day(0))], [(2, day(0)), (3, day(0))], [(1, day(3)), (4, day(1))]]
-    seen = []
-    for number, rows in enumerate(batches):
+    for number, rows in enumerate(batches, 1):
         df = spark.createDataFrame(rows, "frame_id long, captured_at timestamp_ntz")
         for _ in range(1 + replayed):
-            new = unseen(df, root, number)
-            ids = [r.frame_id for r in new.collect()]
-            write_batch(new, root, number, ["capture_date"])
-        seen += ids
-    assert sorted(seen) == [1, 2, 3, 4]
+            dates = land_new(df, root)
+        assert set(dates) == {at.date() for _, at in rows}
+        landed = [r.frame_id for r in read_landed(spark, root, "frame_id long").collect()]
+        assert sorted(landed) == sorted({frame_id for batch in batches[:number] for frame_id, _ in batch})
