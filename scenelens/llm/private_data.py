@@ -154,13 +154,11 @@ def revealing_words(values: DataFrame, docs: DataFrame) -> DataFrame:
         .drop("n_near")
     )
     pairs = stored(pairs, "word-pairs")
-    words = pairs.select("word").distinct()
-    # Counted before the join, since common words are among the candidates.
+    # Counted before they are joined with the candidates, since common words are among these.
     n_word = (
         docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), f"[^{WORD}]+"))).alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("n_word"))
-        .join(words, "word", "left_semi")
     )
     return (
         pairs.join(n_word, "word")
