@@ -145,17 +145,42 @@ VARYING_PARTS = {
     r"\bhttps\b": "http",
     rf"\b(?:51 franklin|59 temple|675 mass)\b{_ANY}{{1,80}}?\busa\b": "",
     r"\bhttp fsf org\b": "",
-    r"(?m)^\s?[\p{L}\p{N}][\p{L}\p{N}\x20]{0,80}? is free software you can\b": "this program is free software you can",
     rf"\bneither the names? of{_ANY}{{1,120}}?nor the names of (?:its|their|any) contributors\b": "neither the name of the copyright holder nor the names of its contributors",
     rf"\bsoftware is provided by{_ANY}{{1,120}}?as is\b": "software is provided by the copyright holders as is",
     rf"\bin no event shall{_ANY}{{1,120}}?be liable\b": "in no event shall the copyright holders be liable",
 }
+# Headers name the program that they license, at the start of a line.
+FREE_SOFTWARE = r"\bis\s+free\s+software\s+you\s+can\b"
+PROGRAM_NAMES = {
+    rf"\bthis\s+library\s+{FREE_SOFTWARE}": "this program is free software you can",
+    rf"(?m)^\s?[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}\x20]{{0,80}}?(?<!this\s{{1,9}}program)\s+{FREE_SOFTWARE}": "this program is free software you can",
+}
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\)\s|©|all rights reserved)[^\n]*$"
-# In a list with a (b), the mark (c) is no copyright sign unless a year or that word follows.
-LIST_MARK_C = r"(?m)^[ \t]*\(c\)[ \t]+(?!copyright|[0-9]{4})"
-LIST_MARK = r"(?m)^[ \t]*(?:[0-9]{1,2}[.)]|\([a-z0-9]\)|[*•-])[ \t]+"
+# Words that licence terms open with, so a copyright notice ends before them even within a line.
+OPENINGS = [
+    "all rights reserved",
+    "everyone is permitted",
+    "gnomovision comes with",
+    "licensed under",
+    "permission is",
+    "permission to use",
+    "redistribution and use",
+    "released under",
+    "the contents of this file",
+    "this library is",
+    "this program",
+    "this software is",
+    "this source code form",
+    "this work is",
+]
+_MARK = r"(?:copyright\s*(?:\(c\)|©|[0-9]{4}|[<\[{])|\(c\)\s+[0-9]{4}|©)"
+# A notice and its holder, over several lines of a paragraph if need be.
+COPYRIGHT_NOTICE = rf"{_MARK}(?:(?!\n[^\p{{L}}\p{{N}}]{{0,80}}\n)[\s\S]){{0,300}}?(?:\n[^\p{{L}}\p{{N}}]{{0,80}})?(?=\b(?:{'|'.join(OPENINGS).replace(' ', '[^a-z0-9]+')})\b)"
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}\n]*{_MARK}[^\n]*$"
+RIGHTS_RESERVED = r"\ball[^a-z0-9]+rights[^a-z0-9]+reserved\b"
+# "2." or "(a)" before a word, wherever it stands in a line; in "version 2." it is no list mark.
+LIST_MARK = r"(?=[0-9(])(?<![\p{L}\p{N}.,(-])(?:[0-9]{1,2}[.)]|\([a-z0-9]\))(?=\s)(?<!version[^\p{L}\p{N}]{1,40}[0-9]{1,2}[.)])"
 
 
 def _replaced(text: Column, parts: dict[str, str]) -> Column:
@@ -171,14 +196,16 @@ def _where(text: Column, condition: Callable[[Column], Column], change: Callable
 
 def canonical(text: Column) -> Column:
     """Lower-case words of a text separated by single spaces, its line breaks kept."""
-    text = _where(F.lower(text), lambda x: x.contains("(b)"), lambda x: F.regexp_replace(x, LIST_MARK_C, ""))
-    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
+    # Terms that follow a notice are a paragraph of their own.
+    notices = {COPYRIGHT_NOTICE: "\n\n", COPYRIGHT_LINE: "", RIGHTS_RESERVED: ""}
+    text = _where(F.lower(text), lambda x: F.greatest(*[x.contains(sign) for sign in ("copyright", "(c)", "©", "reserved")]), lambda x: _replaced(x, notices))
     text = F.regexp_replace(text, LIST_MARK, "")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     by_length = sorted(EQUIVALENT_SPELLINGS, key=len, reverse=True)
     spellings = {rf"\b{spelling.replace(' ', '[ \n]+')}\b": EQUIVALENT_SPELLINGS[spelling] for spelling in by_length}
     # Few texts hold any of these words, so most skip the replacements.
     text = _where(text, lambda x: x.rlike("|".join(spellings)), lambda x: _replaced(x, spellings))
+    text = _where(text, lambda x: x.rlike(FREE_SOFTWARE), lambda x: _replaced(x, PROGRAM_NAMES))
     parts = {pattern.replace(" ", r"\s+"): part for pattern, part in VARYING_PARTS.items()}
     return _where(text, lambda x: x.contains("licen") | x.contains("as is"), lambda x: _replaced(x, parts))
 

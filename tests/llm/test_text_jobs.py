@@ -2,10 +2,12 @@
 
 import hashlib
 import re
+import textwrap
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from scenelens.llm import line_dedup, licences, private_data, quality, simhash
@@ -58,6 +60,41 @@ def test_whole_licences_are_known_however_they_are_laid_out(spark):
     assert not wrong
 
 
+def plain_words(text):
+    """Canonical words of a text by the same patterns, applied one after another without Spark."""
+    text = text.lower()
+    for pattern in (licences.COPYRIGHT_NOTICE, licences.COPYRIGHT_LINE, licences.RIGHTS_RESERVED, licences.LIST_MARK):
+        text = regex.sub(pattern, "\n\n" if pattern == licences.COPYRIGHT_NOTICE else "", text)
+    text = regex.sub(r"[^\p{L}\p{N}\n]+", " ", text)
+    for spelling in sorted(licences.EQUIVALENT_SPELLINGS, key=len, reverse=True):
+        text = regex.sub(rf"\b{spelling}\b".replace(" ", r"\s+"), licences.EQUIVALENT_SPELLINGS[spelling], text)
+    for pattern, part in (licences.PROGRAM_NAMES | licences.VARYING_PARTS).items():
+        text = regex.sub(pattern.replace(" ", r"\s+"), part, text)
+    return " ".join(text.split())
+
+
+def test_whole_licences_are_known_at_any_line_width(spark):
+    long = dict(sorted((x for x in licences.known_licences() if len(x[1]) > 5000), key=lambda x: len(x[1])))
+    copies = []
+    for name, text in long.items():
+        paragraphs = [" ".join(part.split()) for part in re.split(r"\n\s*\n", text)]
+        copies += [(name, "\n\n".join(textwrap.fill(part, width) for part in paragraphs)) for width in (60, 72, 100)]
+        copies.append((name, textwrap.fill(" ".join(paragraphs), 80)))
+    assert len(copies) == 56
+    docs = table(spark, [text for _, text in copies])
+    found = rows(licences.scan_licences(docs))
+    assert [found[i]["licence"] for i in range(len(copies))] == [name for name, _ in copies]
+    digests = rows(docs.select("doc_id", licences.digest(licences.canonical(docs.text)).alias("digest")))
+    for i, (_, text) in enumerate(copies):
+        assert digests[i]["digest"] == hashlib.md5(plain_words(text).encode()).hexdigest()
+
+
+def test_versions_are_no_list_marks(spark):
+    texts = [f"Licensed under the GNU General Public License,\nversion {version}. " for version in (2, 3)]
+    found = rows(licences.scan_licences(table(spark, texts)))
+    assert [found[i]["licence"] for i in range(2)] == ["GPL-2.0-only", "GPL-3.0-only"]
+
+
 def test_file_headers_are_notices(spark):
     gnu = """the terms of the GNU {} as published by
 # the Free Software Foundation, either version {} of the License, or
