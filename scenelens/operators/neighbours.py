@@ -32,7 +32,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,8 @@ ROWS_PER_CELL = 256
 CELLS_PER_ROOT = 4
 # Distance, as a multiple of that to the nearest cell, up to which approximate search reads cells.
 REACH = 1.06
+# Candidates compared by whole vectors after a search by codes, as a multiple of k.
+SPARE = 1.5
 # Largest number of candidates the cell centres are fitted on. All
 # candidates are assigned to cells and compared; only the k-means fit
 # itself sees a seeded sample of them.
@@ -165,6 +167,29 @@ def _top(pairs: DataFrame, query_keys: Sequence[str], order_keys: Sequence[str],
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+def _codes(vec_col: str) -> Column:
+    """Short code of each vector: one byte per element, after the size of a step as a 32-bit float."""
+    ship_package()
+
+    @F.pandas_udf("binary")
+    def encode(vectors: pd.Series) -> pd.Series:
+        codes = []
+        for vector in vectors:
+            step = np.float32(np.abs(vector).max(initial=0) / 127) or np.float32(1)
+            codes.append(step.tobytes() + np.rint(vector / step).clip(-127, 127).astype(np.int8).tobytes())
+        return pd.Series(codes)
+
+    return encode(F.col(vec_col))
+
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    """One row per vector, from arrays or from the codes of `_codes`."""
+    if not isinstance(vectors.iloc[0], bytes):
+        return np.stack(vectors.to_numpy())
+    raw = np.frombuffer(b"".join(vectors), np.uint8).reshape(len(vectors), -1)
+    return raw[:, 4:].view(np.int8) * raw[:, :4].copy().view(np.float32)
+
+
 def _block_fn(k: int, query_keys: list[str], candidate_keys: list[str], payload: list[str]):
     out_cols = list(query_keys) + list(payload) + ["cosine"]
 
@@ -172,8 +197,7 @@ def _block_fn(k: int, query_keys: list[str], candidate_keys: list[str], payload:
         if len(q) == 0 or len(m) == 0:
             return pd.DataFrame({c: [] for c in out_cols})
         m = m.sort_values(candidate_keys, kind="stable").reset_index(drop=True)
-        qm = np.stack(q["_qu"].to_numpy())
-        mm = np.stack(m["_u"].to_numpy())
+        qm, mm = _matrix(q["_qu"]), _matrix(m["_u"])
         scores = qm @ mm.T
         take = min(k, len(m))
         rows, picks = [], []
@@ -314,3 +338,31 @@ def exact_top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_
     payload = [c for c in cand.columns if c not in ("_u", "_cell")]
     found = _compare_blocks(q, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
     return _top(found, query_keys, candidate_keys, k).select(*query_keys, "rank", *payload, "cosine")
+
+
+def coded_top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys: Sequence[str],
+                       candidate_keys: Sequence[str], vec_col: str = "embedding",
+                       candidate_vec_col: str | None = None, block_rows: int = 2048) -> DataFrame:
+    """Nearly the result of :func:`exact_top_k_cosine`, found by short codes of the vectors.
+
+    A first pass compares codes of one byte per element, so blocks move an
+    eighth of the bytes. The `SPARE` x k best of each query are then compared
+    by their whole vectors: every cosine returned is exact, and a neighbour
+    is missed only if rounding puts that many others before it. Rows that
+    repeat a key are queries or candidates of their own.
+    """
+    candidate_vec_col = candidate_vec_col or vec_col
+    one_cell = F.lit(0).alias("_cell")
+    scaled = _with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col)
+    cand = cut_lineage(scaled.withColumns({"_c": F.monotonically_increasing_id(), "_code": _codes("_u")}))
+    scaled = _with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").drop(vec_col)
+    q = cut_lineage(scaled.withColumns({"_q": F.monotonically_increasing_id(), "_code": _codes("_qu")}))
+
+    order, pool = [*candidate_keys, "_c"], math.ceil(SPARE * k)
+    found = _compare_blocks(q.select("_q", F.col("_code").alias("_qu"), one_cell),
+                            cand.select(*order, F.col("_code").alias("_u"), one_cell),
+                            pool, ["_q"], order, order, block_rows, block_rows)
+    pairs = _top(found, ["_q"], order, pool).select("_q", "_c")
+    pairs = pairs.join(cand.drop("_code"), "_c").join(q.drop("_code"), "_q").withColumn("cosine", V.dot("_qu", "_u"))
+    payload = [c for c in cand.columns if c not in ("_u", "_c", "_code")]
+    return _top(pairs.drop("_u", "_qu"), ["_q"], order, k).select(*query_keys, "rank", *payload, "cosine")

@@ -21,7 +21,7 @@ from scenelens.operators import evaluation as E
 from scenelens.operators.bounded import broadcast_if_small
 from scenelens.operators.centroids import CentroidModel, centroid_comparison, centroid_long, centroid_table
 from scenelens.operators.labels import decoder, fit_indexer, label_dictionary
-from scenelens.operators.neighbours import exact_top_k_cosine, top_k_cosine
+from scenelens.operators.neighbours import coded_top_k_cosine, exact_top_k_cosine
 from scenelens.session import cut_lineage, run_dir
 from scenelens.sources import archives as A
 from scenelens.sources.archive_files import folder_scan
@@ -426,11 +426,11 @@ def _search_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return side("test", QUERY_KEY, "embedding"), side("train", MATCH_KEY, "_cv")
 
 
-def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 10, probes: int = 3) -> DataFrame:
+def approx_similar_images(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every test vector, about the k training vectors of highest cosine,
-    comparing each query only with its nearest cells of training vectors."""
+    found by short codes of the vectors. The cosines are exact."""
     queries, candidates = _search_sides(spark, data_dir)
-    return top_k_cosine(queries, candidates, k, QUERY_KEY, MATCH_KEY, "embedding", "_cv", exact=False, probes=probes)
+    return coded_top_k_cosine(queries, candidates, k, QUERY_KEY, MATCH_KEY, "embedding", "_cv")
 
 
 def exact_similar_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

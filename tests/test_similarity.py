@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from scenelens.functions import vectors as V
 from scenelens.operators.centroids import CentroidModel, centroid_comparison
-from scenelens.operators.neighbours import exact_top_k_cosine, top_k_cosine
+from scenelens.operators.neighbours import coded_top_k_cosine, exact_top_k_cosine, top_k_cosine
 
 
 def _cos(a, b, eps=1e-6):
@@ -179,3 +179,22 @@ def test_approximate_search_keeps_its_recall_with_many_cells(spark):
     near = {(r["q"], r["c"]) for r in top_k_cosine(*sides, exact=False, probes=3, n_cells=52).collect()}
     exact = {(r["q"], r["c"]) for r in exact_top_k_cosine(*sides).collect()}
     assert len(near & exact) >= 0.9 * len(exact)
+
+
+def test_search_by_codes_finds_most_with_exact_cosines(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(600, 32)) * rng.choice([1e-3, 1, 1e3], size=(600, 1))
+    vectors[:2] = 0  # zero vectors have cosine 0 with all
+    vectors[300:305] = vectors[10]  # copies tie
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    queries = spark.createDataFrame(rows[:100] + rows[20:21], "q long, embedding array<double>")
+    candidates = spark.createDataFrame(rows, "c long, embedding array<double>")
+    found = coded_top_k_cosine(queries, candidates, 10, ["q"], ["c"], block_rows=64).collect()
+    assert len(found) == 1010
+    unit = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    cosines = unit @ unit.T
+    assert all(row.cosine == pytest.approx(cosines[row.q, row.c], abs=1e-9) for row in found)
+    best = {(q, int(c)) for q in range(2, 100) for c in np.lexsort((range(600), -np.round(cosines[q], 12)))[:10]}
+    assert len(best & {(row.q, row.c) for row in found}) >= 0.98 * len(best)
+    assert [row.c for row in sorted(found, key=lambda row: row.rank) if row.q == 10][:6] == [10, 300, 301, 302, 303, 304]
+    assert coded_top_k_cosine(queries, candidates.limit(0), 10, ["q"], ["c"]).count() == 0
