@@ -2,18 +2,19 @@
 
 The shard of a row follows from its key and the number of shards alone, with
 no ring table to keep. Appending a shard moves only the rows that the new
-shard takes, about one in `shards + 1`.
+shard takes, about one in `shards + 1`. Whole rows are written, each shard into
+a folder of its own.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scenelens.llm.tables import buckets_for, read_documents, running_total, stored
-from scenelens.session import ship_package
+from scenelens.llm.tables import read_documents
+from scenelens.session import run_dir, ship_package
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -43,34 +44,46 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Add `shard`, `slot` and `grown_shard` to every row.
+def write_shards(docs: DataFrame, shards: int, path: str, key: str = "doc_id") -> DataFrame:
+    """Write all rows of `docs` below `path`, one folder per shard, and read them back.
 
-    `slot` numbers the rows of a shard from 0 without gaps; `grown_shard` is
-    the shard that the row has once another one is appended: its present one
-    or the new one. Rows with equal keys go to one shard. `docs` is read
-    twice; an empty table gives an empty one.
+    Rows with equal keys go to one shard, and so do those with a null key.
+    Spark splits a large shard over several files, even one that holds a
+    single key, and each file is sorted by key. Three columns are added, in
+    place of any that `docs` has under these names: `shard`; `grown_shard`,
+    the row's shard once another one is appended, which is its present one or
+    the new one; and `slot`, which numbers the rows of a shard from 0 without
+    gaps. An empty table gives an empty one.
     """
     ship_package(docs.sparkSession)
-    placed = docs.withColumns(
-        {"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), shards + 1)}
-    )
-    placed = stored(placed, "shards")
-    # A key may repeat often, so the row's other columns help to spread it.
-    spread = F.xxhash64(*[c for c in docs.columns])
-    placed = placed.withColumn("_bucket", F.pmod(spread, F.lit(buckets_for(placed.count()))))
-    return running_total(placed, "shard", "_bucket", [F.col(key)], F.lit(1), "slot").drop("_bucket")
+    shard = {"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), shards + 1)}
+    placed = docs.withColumns(shard).hint("rebalance", "shard").sortWithinPartitions("shard", key).drop("slot")
+    placed.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(placed.schema).parquet(path)
+    return with_slots(written).select(*placed.columns, "slot")
+
+
+def with_slots(rows: DataFrame) -> DataFrame:
+    """Number the rows of every written shard: a row's slot is its place in its
+    file, after the rows of the shard's earlier files."""
+    file = rows.metadataColumn("_metadata")
+    rows = rows.withColumns({"_file": file["file_name"], "_place": file["row_index"]})
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "_file").agg(F.count("*").alias("_rows"))
+    files = files.select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(files, ["shard", "_file"]).withColumn("slot", F.col("_before") + F.col("_place"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard, slot and next shard of every document over eight shards, with
-    the size and checksum of its text (a null text counts as empty)."""
+    """Write all documents into eight shards, and return where each one lies,
+    with the size and checksum of its text there (a null text counts as empty)."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_documents(spark, data_dir).select(
+    return write_shards(read_documents(spark, data_dir), 8, run_dir(spark, "sharded-documents")).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
-    )
-    return assign_shards(docs, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
     )

@@ -117,14 +117,19 @@ def test_new_shard_only_takes_rows():
         assert np.bincount(now, minlength=shards).min() > 0.7 * len(keys) / shards
 
 
-def test_slots_have_no_gaps(spark):
-    docs = spark.createDataFrame([(None, 1), (7, 1), (7, 1), *[(i, 2) for i in range(500)]], "doc_id long, shard int")
-    slots = defaultdict(list)
-    for r in sharding.assign_shards(docs, 4).collect():
-        slots[r["shard"]].append(r["slot"])
-    assert sum(map(len, slots.values())) == 503
-    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
-    assert sharding.assign_shards(docs.limit(0), 4).count() == 0
+def test_shards_hold_whole_rows_without_gaps(spark, tmp_path):
+    table = [(None, "no id", 1, 5), (7, None, 1, 5), (7, None, 1, 5), *[(i, f"text {i} " * (i % 50), 2, 6) for i in range(500)]]
+    docs = spark.createDataFrame(table, "doc_id long, text string, shard int, slot int")
+    written = sharding.write_shards(docs, 4, f"{tmp_path}/shards")
+    shards = defaultdict(list)
+    for r in written.collect():
+        shards[r["shard"]].append(r)
+    assert sorted(shards) == [0, 1, 2, 3]
+    assert all(spark.read.parquet(f"{tmp_path}/shards/shard={i}").count() == len(own) for i, own in shards.items())
+    assert Counter((r["doc_id"], r["text"]) for own in shards.values() for r in own) == Counter(row[:2] for row in table)
+    assert all(sorted(r["slot"] for r in own) == list(range(len(own))) for own in shards.values())
+    assert all(r["grown_shard"] in (r["shard"], 4) for own in shards.values() for r in own)
+    assert sharding.write_shards(docs.limit(0), 4, f"{tmp_path}/none").count() == 0
 
 
 def brute_force(vectors, query, k):
