@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scenelens.llm.tables import read_documents
+from scenelens.llm.tables import read_documents, stored
+from scenelens.operators.bounded import broadcast_if_small
 from scenelens.session import run_dir, ship_package
 
 
@@ -65,12 +66,14 @@ def write_shards(docs: DataFrame, shards: int, path: str, key: str = "doc_id") -
 
 def with_slots(rows: DataFrame) -> DataFrame:
     """Number the rows of every written shard: a row's slot is its place in its
-    file, after the rows of the shard's earlier files."""
+    file, after the rows of the shard's earlier files. The list of files is sent to
+    the rows if it is small, so that whole rows needn't be shuffled for it."""
     file = rows.metadataColumn("_metadata")
     rows = rows.withColumns({"_file": file["file_name"], "_place": file["row_index"]})
     earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("shard", "_file").agg(F.count("*").alias("_rows"))
     files = files.select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    files = broadcast_if_small(stored(files, "shard-files"))
     return rows.join(files, ["shard", "_file"]).withColumn("slot", F.col("_before") + F.col("_place"))
 
 
