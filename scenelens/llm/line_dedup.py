@@ -107,7 +107,8 @@ def drop_repeated_lines(
         batch = lines if above is None else lines.where(F.col("doc_id") < above)
         runs.add(batch if at_least is None else batch.where(F.col("doc_id") >= at_least))
 
-    repeated = runs.totals().where(F.col("n_docs") >= min_docs)
+    # Stored, so that Spark knows its size: it broadcasts few lines, and splits a very common one over tasks.
+    repeated = stored(runs.totals().where(F.col("n_docs") >= min_docs), "repeated-lines")
     dropped = (
         lines.join(repeated, "digest")
         .where("doc_id != keeper")
