@@ -154,9 +154,10 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
     shared = keys.groupBy("place", "key").count().where("count > 1")
     parts = F.ceil(F.col("count") / BLOCK).cast("int")
+    # Spark takes the keys for as few rows as the fingerprints and would broadcast them, so the join is named.
     # Part p meets every part q: the pair (least, greatest) names the comparison.
     members = (
-        keys.join(shared, ["place", "key"])
+        keys.join(shared.hint("merge"), ["place", "key"])
         .withColumn("_parts", parts)
         .withColumn("_part", F.pmod(F.xxhash64("bits"), F.col("_parts")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))

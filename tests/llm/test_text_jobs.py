@@ -269,6 +269,13 @@ def test_close_fingerprints_are_all_connected(spark, monkeypatch):
     assert sorted(map(sorted, ours.values())) == sorted(map(sorted, theirs.values()))
 
 
+def test_segment_keys_are_never_broadcast(spark):
+    # 45 keys per fingerprint: Spark would take them for a table as small as the fingerprints.
+    links = simhash.close_links(spark.range(100).select(F.xxhash64("id").alias("bits")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_chains_reject_candidates_but_no_close_pair():
     random = np.random.default_rng(3)
     flips = lambda n: sum(1 << int(f) for f in random.choice(64, n, replace=False))
