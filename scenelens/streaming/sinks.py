@@ -33,15 +33,19 @@ def read_table_stream(spark: SparkSession, folder: str, name: str | None = None,
                       schema: T.StructType | None = None, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a folder with a declared schema.
 
-    `name` picks one table's files (`<name>.parquet`, or any file matching
-    it as a glob) from a folder that holds several.
+    `name` picks one table from a folder that holds several: `<name>.parquet`,
+    which is a file or a folder of part files. A name with a `*` picks all
+    files that match it.
     """
     reader = spark.readStream.schema(schema or SCHEMAS[name])
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet" if "*" not in name else name)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if name is None:
+        return reader.parquet(folder)
+    if "*" in name:
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    # Spark streams a single file only if its path is a pattern; the braces make it one.
+    return reader.parquet(posixpath.join(folder, f"{{{name}.parquet}}"))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:

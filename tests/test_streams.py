@@ -10,6 +10,7 @@ import os
 import posixpath
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,6 +22,7 @@ from scenelens.sources.tables import SCHEMAS, read_table
 from scenelens.streaming import frames as SF
 from scenelens.streaming import sinks
 from scenelens.streaming.sinks import read_table_stream
+from tests.builders import npz_bytes
 
 
 @pytest.fixture(scope="module")
@@ -239,3 +241,17 @@ def test_archive_stream_equals_batch_import(spark, sf001, tmp_path):
         for r in A.valid_vectors(_archives(spark, sf001)).collect()
     )
     assert got == expected
+
+
+@pytest.mark.parametrize("parts", [["feature_archives.parquet"], ["feature_archives.parquet/a.parquet", "feature_archives.parquet/b.parquet"]])
+def test_archive_table_streams_as_file_or_folder(spark, tmp_path, parts):
+    from scenelens.plans.stream_reports import archive_stream_import
+
+    rows = [(f"run/{i}.npz", None, 1, npz_bytes({"door": np.full((2, 512), i, np.float32)})) for i in range(len(parts))]
+    for part, row in zip([*parts, "other.parquet"], [*rows, rows[0]]):
+        (tmp_path / part).parent.mkdir(exist_ok=True)
+        columns = dict(zip(SCHEMAS["feature_archives"].names, ([value] for value in row)))
+        columns["written_at"] = pa.array([None], pa.timestamp("us"))
+        pq.write_table(pa.table(columns), tmp_path / part)
+    got = archive_stream_import(spark, str(tmp_path)).select("archive", "position").collect()
+    assert sorted(map(tuple, got)) == [(row[0], position) for row in rows for position in (0, 1)]
