@@ -41,7 +41,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     rows = numbered(docs)
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id")
     firsts = near_duplicates(rows.select(key, "text")).where("doc_id = component_id").select("doc_id._row")
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    # Row names take far more memory than their compressed files, so Spark must not broadcast them.
+    return rows.join(firsts.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

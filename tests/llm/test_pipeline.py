@@ -1,5 +1,6 @@
 """The stages that turn documents into training windows, on small rows made up for the tests."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -65,6 +66,12 @@ def test_one_document_of_each_group_stays(spark, random):
     assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(3, one), (4, two), (4, three), (None, four), (7, "")])
 
 
+def test_names_of_kept_documents_are_never_broadcast(spark):
+    docs = documents(spark, [(i, f"text number {i}", "a") for i in range(20)])
+    plan = corpus_pipeline.one_of_each_group(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert re.search("SortMergeJoin.*LeftSemi", plan)
+
+
 def test_documents_are_mixed_row_by_row(spark):
     rows = [(i, "five words make one text", "abc"[i % 3]) for i in range(300)]
     rows += [(7, "five words make one text", "b")] * 30 + [(None, "five words make one text", None)] * 30 + [(400, None, "a"), (401, "", "a")]
