@@ -27,17 +27,20 @@ one task. The cell model (centres, radii) holds one row per cell.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scenelens.functions import vectors as V
-from scenelens.session import cut_lineage, ship_package
+from scenelens.session import cut_lineage, run_dir, ship_package
+from scenelens.sources.files import open_file
 
 # Target members per cell when choosing the number of cells. From a million
 # candidates on, cells and their members both grow with the square root.
@@ -47,6 +50,8 @@ CELLS_PER_ROOT = 4
 REACH = 1.06
 # Candidates compared by whole vectors after a search by codes, as a multiple of k.
 SPARE = 1.5
+# Queries that a task compares at a time when every pair is compared.
+QUERY_ROWS = 4096
 # Largest number of candidates the cell centres are fitted on. All
 # candidates are assigned to cells and compared; only the k-means fit
 # itself sees a seeded sample of them.
@@ -167,19 +172,19 @@ def _top(pairs: DataFrame, query_keys: Sequence[str], order_keys: Sequence[str],
     return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-def _codes(vec_col: str) -> Column:
+def _encoded(vectors: pd.Series) -> pd.Series:
     """Short code of each vector: one byte per element, after the size of a step as a 32-bit float."""
-    ship_package()
+    codes = []
+    for vector in vectors:
+        step = np.float32(np.abs(vector).max(initial=0) / 127) or np.float32(1)
+        codes.append(step.tobytes() + np.rint(vector / step).clip(-127, 127).astype(np.int8).tobytes())
+    return pd.Series(codes)
 
-    @F.pandas_udf("binary")
-    def encode(vectors: pd.Series) -> pd.Series:
-        codes = []
-        for vector in vectors:
-            step = np.float32(np.abs(vector).max(initial=0) / 127) or np.float32(1)
-            codes.append(step.tobytes() + np.rint(vector / step).clip(-127, 127).astype(np.int8).tobytes())
-        return pd.Series(codes)
 
-    return encode(F.col(vec_col))
+def _codes(vec_col: str) -> Column:
+    """The codes of :func:`_encoded` as a column."""
+    ship_package()
+    return F.pandas_udf(_encoded, "binary")(F.col(vec_col))
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -321,23 +326,82 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     )
 
 
+def _read_members(files: Sequence[str], column: str, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers and vectors of the stored candidates, `rows` at a time, in order of their numbers."""
+    for path in files:
+        with open_file(path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(rows, columns=["_c", column]):
+                if batch.num_rows:
+                    yield batch["_c"].to_numpy(), _matrix(batch[column].to_pandas())
+
+
+def _search_all(queries: DataFrame, candidates: DataFrame, k: int, query_keys: Sequence[str],
+                candidate_keys: Sequence[str], vec_col: str, candidate_vec_col: str, block_rows: int,
+                coded: bool) -> DataFrame:
+    """Compare every query with every candidate, by codes first if `coded`.
+
+    Candidates are stored once, in order of their keys. Each task holds some
+    queries, reads all candidates block by block and keeps each query's best,
+    so what is shuffled and stored grows with the rows and not with the pairs.
+    """
+    spark = candidates.sparkSession
+    scaled = _with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col)
+    scaled = scaled.orderBy(*candidate_keys).withColumn("_c", F.monotonically_increasing_id())
+    path = run_dir(spark, "search-candidates")
+    (scaled.withColumn("_code", _codes("_u")) if coded else scaled).write.parquet(path)
+    cand = spark.read.parquet(path)
+    files = sorted(unquote(file) for file in cand.inputFiles())  # part files are named in order
+    pool = math.ceil(SPARE * k) if coded else k
+
+    def best(part: pd.DataFrame) -> pd.DataFrame:
+        whole = _matrix(part["_qu"])
+        near = _matrix(_encoded(part["_qu"])) if coded else whole
+        cosines, found = np.full((len(part), pool), -np.inf), np.full((len(part), pool), -1)
+        for numbers, members in _read_members(files, "_code" if coded else "_u", block_rows):
+            scores = near @ members.T
+            # Later candidates have larger keys, so one that ties with the last of the best stays out.
+            better = np.round(scores, RANK_DECIMALS) > np.round(cosines[:, -1:], RANK_DECIMALS)
+            at = np.flatnonzero(better.any(1))
+            every = np.hstack([cosines[at], scores[at]])
+            names = np.hstack([found[at], np.broadcast_to(numbers, (len(at), len(numbers)))])
+            order = np.argsort(-np.round(every, RANK_DECIMALS), axis=1, kind="stable")[:, :pool]
+            cosines[at], found[at] = np.take_along_axis(every, order, 1), np.take_along_axis(names, order, 1)
+        if coded:
+            for numbers, members in _read_members(files, "_u", block_rows):
+                row, place = np.nonzero((found >= numbers[0]) & (found <= numbers[-1]))
+                chosen = members[np.searchsorted(numbers, found[row, place])]
+                cosines[row, place] = np.einsum("ij,ij->i", whole[row], chosen)
+            order = np.lexsort((found, -np.round(cosines, RANK_DECIMALS)), axis=1)[:, :k]
+            cosines, found = np.take_along_axis(cosines, order, 1), np.take_along_axis(found, order, 1)
+        row, place = np.nonzero(found >= 0)
+        keys = part[list(query_keys)].iloc[row].reset_index(drop=True)
+        return keys.assign(rank=place + 1, _c=found[row, place], cosine=cosines[row, place])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), QUERY_ROWS):
+                yield best(batch.iloc[start : start + QUERY_ROWS])
+
+    ship_package(spark)
+    q = _with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").select(*query_keys, "_qu")
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(queries.count() / QUERY_ROWS))
+    found = [T.StructField("rank", T.IntegerType()), T.StructField("_c", T.LongType()), T.StructField("cosine", T.DoubleType())]
+    schema = T.StructType([q.schema[c] for c in query_keys] + found)
+    payload = [c for c in cand.columns if c not in ("_u", "_c", "_code")]
+    pairs = q.repartition(tasks).mapInPandas(search, schema)
+    return pairs.join(cand.select("_c", *payload), "_c").select(*query_keys, "rank", *payload, "cosine")
+
+
 def exact_top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys: Sequence[str],
                        candidate_keys: Sequence[str], vec_col: str = "embedding",
                        candidate_vec_col: str | None = None, block_rows: int = 2048) -> DataFrame:
     """The result of :func:`top_k_cosine` by comparing every query with every candidate.
 
-    Queries and candidates are cut into blocks by a hash of their keys; each
-    pair of blocks is one matrix product that returns each query's best k.
     It needs no clusters in the data, and is the yardstick for searches that
     skip candidates.
     """
-    candidate_vec_col = candidate_vec_col or vec_col
-    one_cell = F.lit(0).alias("_cell")
-    cand = cut_lineage(_with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col).select("*", one_cell))
-    q = cut_lineage(_with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").select(*query_keys, "_qu", one_cell))
-    payload = [c for c in cand.columns if c not in ("_u", "_cell")]
-    found = _compare_blocks(q, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
-    return _top(found, query_keys, candidate_keys, k).select(*query_keys, "rank", *payload, "cosine")
+    return _search_all(queries, candidates, k, query_keys, candidate_keys, vec_col,
+                       candidate_vec_col or vec_col, block_rows, coded=False)
 
 
 def coded_top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys: Sequence[str],
@@ -345,24 +409,11 @@ def coded_top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_
                        candidate_vec_col: str | None = None, block_rows: int = 2048) -> DataFrame:
     """Nearly the result of :func:`exact_top_k_cosine`, found by short codes of the vectors.
 
-    A first pass compares codes of one byte per element, so blocks move an
-    eighth of the bytes. The `SPARE` x k best of each query are then compared
-    by their whole vectors: every cosine returned is exact, and a neighbour
-    is missed only if rounding puts that many others before it. Rows that
-    repeat a key are queries or candidates of their own.
+    A first pass compares codes of one byte per element. The `SPARE` x k best
+    of each query are then compared by their whole vectors: every cosine
+    returned is exact, and a neighbour is missed only if rounding puts that
+    many others before it. Rows that repeat a key are queries or candidates of
+    their own.
     """
-    candidate_vec_col = candidate_vec_col or vec_col
-    one_cell = F.lit(0).alias("_cell")
-    scaled = _with_scaled(candidates, candidate_vec_col, "_u").drop(candidate_vec_col)
-    cand = cut_lineage(scaled.withColumns({"_c": F.monotonically_increasing_id(), "_code": _codes("_u")}))
-    scaled = _with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").drop(vec_col)
-    q = cut_lineage(scaled.withColumns({"_q": F.monotonically_increasing_id(), "_code": _codes("_qu")}))
-
-    order, pool = [*candidate_keys, "_c"], math.ceil(SPARE * k)
-    found = _compare_blocks(q.select("_q", F.col("_code").alias("_qu"), one_cell),
-                            cand.select(*order, F.col("_code").alias("_u"), one_cell),
-                            pool, ["_q"], order, order, block_rows, block_rows)
-    pairs = _top(found, ["_q"], order, pool).select("_q", "_c")
-    pairs = pairs.join(cand.drop("_code"), "_c").join(q.drop("_code"), "_q").withColumn("cosine", V.dot("_qu", "_u"))
-    payload = [c for c in cand.columns if c not in ("_u", "_c", "_code")]
-    return _top(pairs.drop("_u", "_qu"), ["_q"], order, k).select(*query_keys, "rank", *payload, "cosine")
+    return _search_all(queries, candidates, k, query_keys, candidate_keys, vec_col,
+                       candidate_vec_col or vec_col, block_rows, coded=True)

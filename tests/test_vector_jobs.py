@@ -93,3 +93,14 @@ def test_resize_matches_values_worked_out_by_hand():
     grey = np.array([[[0], [100]]], dtype=np.uint8)
     # Outputs sit at -0.25, 0.25, 0.75 and 1.25 of the old pixels; edges repeat.
     assert pixels.resize_bilinear(grey, 1, 4).ravel().tolist() == [0, 25, 75, 100]
+
+
+def test_search_of_all_pairs_shuffles_no_vector_twice(spark):
+    vectors = np.random.default_rng(8).normal(size=(60, 8)).tolist()
+    queries = spark.createDataFrame(list(enumerate(vectors)), "q long, embedding array<double>")
+    candidates = spark.createDataFrame(list(enumerate(vectors)), "c long, embedding array<double>")
+    for search in (exact_top_k_cosine,):
+        found = search(queries, candidates, 3, ["q"], ["c"], block_rows=7)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Generate" not in plan  # which would copy vectors for every block of the other side
+        assert {(row.q, row.c) for row in found.where("rank = 1").collect()} == {(i, i) for i in range(60)}
