@@ -7,7 +7,7 @@ import numpy as np
 
 from scenelens.functions import npz, pixels, png
 from scenelens.operators.embedding import embedded
-from scenelens.operators.neighbours import exact_top_k_cosine
+from scenelens.operators.neighbours import coded_top_k_cosine, exact_top_k_cosine
 from scenelens.plans.archive_reports import leaked_vectors
 from scenelens.plans.model_reports import tune_logistic
 from tests.builders import encode_png, npz_bytes
@@ -99,7 +99,7 @@ def test_search_of_all_pairs_shuffles_no_vector_twice(spark):
     vectors = np.random.default_rng(8).normal(size=(60, 8)).tolist()
     queries = spark.createDataFrame(list(enumerate(vectors)), "q long, embedding array<double>")
     candidates = spark.createDataFrame(list(enumerate(vectors)), "c long, embedding array<double>")
-    for search in (exact_top_k_cosine,):
+    for search in (exact_top_k_cosine, coded_top_k_cosine):
         found = search(queries, candidates, 3, ["q"], ["c"], block_rows=7)
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "Generate" not in plan  # which would copy vectors for every block of the other side
