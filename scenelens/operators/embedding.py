@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,10 @@ from scenelens.functions import png
 from scenelens.session import ship_package
 
 
+# Values of tensors that a task holds before it hands them on (16 MB).
+TENSOR_VALUES = 2 << 20
+
+
 class QuadrantMeans:
     """Stand-in model: per image quadrant, the mean of each channel (12 outputs)."""
 
@@ -206,21 +210,25 @@ def embed_files(files: DataFrame, model=None, keep: tuple[str, ...] = ()) -> Dat
     return files.select("path", "content", *keep).mapInArrow(_run, schema)
 
 
+def tensors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+    """The tensor of each image row, handed on whenever TENSOR_VALUES values are held."""
+    for images in batches:
+        out, held = [], 0
+        for row in zip(images["height"], images["width"], images["nChannels"], images["data"]):
+            values = P.normalised(P.rgb(*map(int, row[:3]), row[3])).reshape(-1) if _valid(row) else None
+            out.append(values)
+            held += 0 if values is None else len(values)
+            if held >= TENSOR_VALUES:
+                yield pd.Series(out, dtype=object)
+                out, held = [], 0
+        if out:
+            yield pd.Series(out, dtype=object)
+
+
 def tensor(image: Column) -> Column:
     """array<double>: the normalised channel-first tensor, no resize."""
     ship_package()
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def _tensor_udf(images: pd.DataFrame) -> pd.Series:
-        out = []
-        for row in zip(images["height"], images["width"], images["nChannels"], images["data"]):
-            if row[3] is None or not _valid(row):
-                out.append(None)
-            else:
-                out.append(P.normalised(P.rgb(*map(int, row[:3]), row[3])).reshape(-1))
-        return pd.Series(out, dtype=object)
-
-    return _tensor_udf(image)
+    return F.pandas_udf(tensors, T.ArrayType(T.DoubleType()))(image)
 
 
 RESIZED = T.StructType(

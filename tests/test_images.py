@@ -4,6 +4,7 @@ import datetime
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -233,3 +234,18 @@ def test_size_profile_brute_force(spark, odd):
         assert (r.n_grey, r.n_colour, r.n_alpha) == tuple(e["channels"].count(c) for c in (1, 3, 4))
         assert r.min_width == (min(e["w"]) if e["w"] else None)
         assert r.max_height == (max(e["h"]) if e["h"] else None)
+
+
+def test_few_pixels_are_held_at_a_time(monkeypatch):
+    import pandas as pd
+
+    image = (2, 3, 3, bytes(range(18)))
+    images = pd.DataFrame([image, (0, 0, 0, None), image, image], columns=["height", "width", "nChannels", "data"])
+    monkeypatch.setattr(EMB, "TENSOR_VALUES", 36)
+    assert [[t is not None and len(t) for t in part] for part in EMB.tensors(iter([images]))] == [[18, False, 18], [18]]
+
+    png = encode_png(np.zeros((2, 2, 3), np.uint8))
+    files = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(40)], "length": [1] * 40, "content": [png] * 40})
+    parts = list(I._decode([files], (), True))
+    assert [part.num_rows for part in parts] == [16, 16, 8]
+    assert [path for part in parts for path in part["path"].to_pylist()] == [str(i) for i in range(40)]
