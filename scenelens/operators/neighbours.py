@@ -50,6 +50,8 @@ CELLS_PER_ROOT = 4
 REACH = 1.06
 # Candidates compared by whole vectors after a search by codes, as a multiple of k.
 SPARE = 1.5
+# Cells chosen for queries that a task holds before it hands them on (4 MB).
+CELLS_HELD = 1 << 20
 # Queries that a task compares at a time when every pair is compared.
 QUERY_ROWS = 4096
 # Largest number of candidates the cell centres are fitted on. All
@@ -80,37 +82,54 @@ class CellModel:
         self.radius = radius
         self.max_len = max_len
 
-    def ranked_cells(self, u_col: str, nearest: int | None = None) -> F.Column:
-        """array<struct<cell, ub>> for a query, nearest cell first; all cells, or the `nearest` and those within reach."""
-        centres, radius, max_len = self.centres, self.radius, self.max_len
+    def chosen_cells(self, choose, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        """What `choose` takes of each query's cells, given their order by distance, distances and cosine bounds.
+
+        The first column holds the query's vector, others go to `choose`. Cells
+        are handed on whenever CELLS_HELD are held, so memory does not grow with
+        queries x cells.
+        """
+        for batch in batches:
+            out, held = [], 0
+            for u, *more in zip(*(batch[c] for c in batch.columns)):
+                dist = np.sqrt(((self.centres - u) ** 2).sum(axis=1))
+                gap = np.maximum(0.0, dist - self.radius)
+                bound = (u @ u + self.max_len**2 - gap**2) / 2.0
+                order = np.argsort(dist, kind="stable").astype(np.int32)
+                # A copy, as a slice would keep the order of all cells in memory.
+                out.append(choose(order, dist, bound, *more).copy())
+                held += len(out[-1])
+                if held >= CELLS_HELD:
+                    yield pd.Series(out, dtype=object)
+                    out, held = [], 0
+            if out:
+                yield pd.Series(out, dtype=object)
+
+    def _cells(self, choose, *columns: str) -> Column:
         ship_package()
 
-        @F.pandas_udf(
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("cell", T.IntegerType()),
-                        T.StructField("ub", T.DoubleType()),
-                    ]
-                )
-            )
-        )
-        def _ranked(vectors: pd.Series) -> pd.Series:
-            out = []
-            for u in vectors:
-                u = np.asarray(u, dtype=np.float64)
-                dist = np.sqrt(((centres - u) ** 2).sum(axis=1))
-                gap = np.maximum(0.0, dist - radius)
-                ub = (u @ u + max_len**2 - gap**2) / 2.0
-                order = np.argsort(dist, kind="stable")
-                if nearest is not None:
-                    order = order[: max(nearest, np.count_nonzero(dist <= REACH * dist[order[0]]))]
-                out.append(
-                    [{"cell": int(j), "ub": float(ub[j])} for j in order]
-                )
-            return pd.Series(out)
-
-        return _ranked(F.col(u_col))
+        def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            return self.chosen_cells(choose, batches)
+
+        return F.pandas_udf(chosen, T.ArrayType(T.IntegerType()))(F.struct(*columns))
+
+    def nearest_cells(self, u_col: str, nearest: int, reach: float | None = None) -> Column:
+        """array<int>: the `nearest` cells of a query and, if given, all at most `reach` times as far away as the nearest."""
+
+        def choose(order, dist, _):
+            within = 0 if reach is None else np.count_nonzero(dist <= reach * dist[order[0]])
+            return order[: max(nearest, within)]
+
+        return self._cells(choose, u_col)
+
+    def other_cells(self, u_col: str, least_col: str, nearest: int) -> Column:
+        """array<int>: cells beyond the `nearest` that may hold a cosine of at least `least_col`; all of them where that is null."""
+
+        def choose(order, _, bound, least):
+            rest = order[nearest:]
+            return rest if pd.isna(least) else rest[bound[rest] + 1e-9 >= least]
+
+        return self._cells(choose, u_col, least_col)
 
 
 def fit_cells(candidates: DataFrame, n_cells: int | None = None,
@@ -296,15 +315,13 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     cand = cut_lineage(cand)
     payload = [c for c in cand.columns if c not in ("_u", "_cell")]
     q = _with_scaled(queries.select(*query_keys, vec_col), vec_col, "_qu").drop(vec_col)
-    q = cut_lineage(q.withColumn("_cells", model.ranked_cells("_qu", None if exact else probes)))
+    q = cut_lineage(q.withColumn("_cells", model.nearest_cells("_qu", probes, None if exact else REACH)))
 
-    def compare(query_cells):
+    def compare(asked):
+        query_cells = asked.select(*query_keys, "_qu", F.explode("_cells").alias("_cell"))
         return _compare_blocks(query_cells, cand, k, query_keys, candidate_keys, payload, block_rows, block_rows)
 
-    first = q.select(*query_keys, "_qu", F.explode(F.slice("_cells", 1, probes) if exact else F.col("_cells")).alias("_c")).select(
-        *query_keys, "_qu", F.col("_c.cell").alias("_cell")
-    )
-    ranked = _top(compare(first), query_keys, candidate_keys, k)
+    ranked = _top(compare(q), query_keys, candidate_keys, k)
     if not exact:
         return ranked.select(*query_keys, "rank", *payload, "cosine")
 
@@ -312,14 +329,11 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int, query_keys:
     kth = found.groupBy(*query_keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("cosine").alias("_min")
     ).select(*query_keys, F.when(F.col("_n") >= k, F.col("_min")).alias("_tau"))
-    rest = (
-        q.join(kth, query_keys, "left")
-        .select(*query_keys, "_qu", "_tau", F.posexplode("_cells").alias("_pos", "_c"))
-        .where(
-            (F.col("_pos") >= probes)
-            & (F.col("_tau").isNull() | (F.col("_c.ub") + F.lit(1e-9) >= F.col("_tau")))
+    # Only cells that a query still needs are stored with it.
+    rest = cut_lineage(
+        q.join(kth, query_keys, "left").select(
+            *query_keys, "_qu", model.other_cells("_qu", "_tau", probes).alias("_cells")
         )
-        .select(*query_keys, "_qu", F.col("_c.cell").alias("_cell"))
     )
     return _top(found.unionByName(compare(rest)), query_keys, candidate_keys, k).select(
         *query_keys, "rank", *payload, "cosine"

@@ -1,12 +1,14 @@
 """Cosine, centroid and top-k search against NumPy brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from scenelens.functions import vectors as V
 from scenelens.operators.centroids import CentroidModel, centroid_comparison
-from scenelens.operators.neighbours import coded_top_k_cosine, exact_top_k_cosine, top_k_cosine
+from scenelens.operators import neighbours
+from scenelens.operators.neighbours import CellModel, coded_top_k_cosine, exact_top_k_cosine, top_k_cosine
 
 
 def _cos(a, b, eps=1e-6):
@@ -198,3 +200,25 @@ def test_search_by_codes_finds_most_with_exact_cosines(spark):
     assert len(best & {(row.q, row.c) for row in found}) >= 0.98 * len(best)
     assert [row.c for row in sorted(found, key=lambda row: row.rank) if row.q == 10][:6] == [10, 300, 301, 302, 303, 304]
     assert coded_top_k_cosine(queries, candidates.limit(0), 10, ["q"], ["c"]).count() == 0
+
+
+def test_cells_of_queries_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(neighbours, "CELLS_HELD", 1000)
+    rng = np.random.default_rng(8)
+    model = CellModel(rng.normal(size=(300, 4)), np.zeros(300), np.ones(300))
+    queries = pd.DataFrame({"u": list(rng.normal(size=(50, 4)))})
+    parts = list(model.chosen_cells(lambda order, *_: order, iter([queries])))
+    assert max(sum(map(len, part)) for part in parts) < 1000 + 300
+    for u, cells in zip(queries["u"], pd.concat(parts), strict=True):
+        assert cells.tolist() == np.argsort(((model.centres - u) ** 2).sum(axis=1)).tolist()
+
+
+def test_queries_are_stored_with_the_cells_they_need(spark):
+    # Centres on a circle: cells without extent, so only the one in the query's direction can hold its cosine.
+    angles = np.arange(64) * 2 * np.pi / 64
+    model = CellModel(np.stack([np.cos(angles), np.sin(angles)], 1), np.zeros(64), np.ones(64))
+    rows = spark.createDataFrame([([1.0, 0.0], 0.99), ([1.0, 0.0], None)], "u array<double>, least double")
+    near, far = zip(*rows.select(model.nearest_cells("u", 2), model.other_cells("u", "least", 2)).collect())
+    assert [len(cells) for cells in near] == [2, 2] and near[0][0] == 0
+    assert sorted([*near[0], *far[0]]) == [0, 1, 63]
+    assert sorted([*near[1], *far[1]]) == list(range(64))
