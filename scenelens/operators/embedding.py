@@ -1,10 +1,11 @@
 """Image preprocessing and batch embedding with a supplied model.
 
 The model is a parameter: any object with `input_size` (None to keep each
-image's own size, or (height, width) to resize first) and a call taking a
-float32 batch of shape (n, 3, h, w) and returning (n, d). It is shipped to
-each Python worker once per task and fed Arrow batches, a few dozen images
-at a time, so memory stays bounded whatever the image count.
+image's own size, or (height, width) to resize first) and a call
+taking a float32 batch of shape (n, 3, h, w) and returning (n, d).
+It is shipped to each Python worker once per task and fed a few images at a
+time, fewer the larger they are, so memory stays bounded whatever the image
+count.
 
 :class:`QuadrantMeans` is a deterministic stand-in that needs no weights.
 :class:`OnnxModel` runs a real network (for example a CNN exported to
@@ -31,6 +32,9 @@ from scenelens.session import ship_package
 
 # Values of tensors that a task holds before it hands them on (16 MB).
 TENSOR_VALUES = 2 << 20
+# Values of preprocessed images from which on they go to the model: a network
+# holds many times as many while it runs.
+MODEL_VALUES = 1 << 19
 
 
 class QuadrantMeans:
@@ -111,8 +115,9 @@ def read_network(networks: DataFrame, name: str, input_size=(224, 224)) -> OnnxM
 def embedded(images: Iterable[np.ndarray | None], model, batch_size: int = 32) -> list[np.ndarray | None]:
     """The model's output for each RGB image, null for a missing one.
 
-    Images are taken one by one, and at most `batch_size` preprocessed ones
-    are held at any time; those of equal size go to the model together.
+    Images are taken one by one, and at most `batch_size` preprocessed ones, or
+    MODEL_VALUES values and one more image, are held at any time; those of equal
+    size go to the model together.
     """
     out: list[np.ndarray | None] = []
     waiting = defaultdict(list)
@@ -129,7 +134,8 @@ def embedded(images: Iterable[np.ndarray | None], model, batch_size: int = 32) -
                 pixels = P.resize_bilinear(pixels, *model.input_size)
             waiting[pixels.shape].append((len(out), P.normalised(pixels)))
         out.append(None)
-        if sum(map(len, waiting.values())) == batch_size:
+        held = [t.size for members in waiting.values() for _, t in members]
+        if len(held) == batch_size or sum(held) >= MODEL_VALUES:
             flush()
     flush()
     return out

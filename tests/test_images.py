@@ -249,3 +249,25 @@ def test_few_pixels_are_held_at_a_time(monkeypatch):
     parts = list(I._decode([files], (), True))
     assert [part.num_rows for part in parts] == [16, 16, 8]
     assert [path for part in parts for path in part["path"].to_pylist()] == [str(i) for i in range(40)]
+
+
+class _Watched:
+    """A model that notes the batches it gets and returns each image's mean."""
+
+    input_size = (224, 224)
+
+    def __init__(self):
+        self.batches = []
+
+    def __call__(self, batch):
+        self.batches.append((batch.dtype, batch.size))
+        return batch.mean(axis=(1, 2, 3), dtype=np.float64)[:, None]
+
+
+def test_models_get_few_large_images_at_a_time():
+    images = [np.full((9, 7, 3), i, np.uint8) for i in range(40)]
+    model = _Watched()
+    vectors = EMB.embedded(iter(images), model)
+    assert max(size for _, size in model.batches) < EMB.MODEL_VALUES + 3 * 224 * 224
+    expected = [np.mean((i / 255 - P.MEAN) / P.STD) for i in range(40)]
+    assert np.ravel(vectors) == pytest.approx(expected, abs=1e-5)
