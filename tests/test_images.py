@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -271,3 +272,15 @@ def test_models_get_few_large_images_at_a_time():
     assert max(size for _, size in model.batches) < EMB.MODEL_VALUES + 3 * 224 * 224
     expected = [np.mean((i / 255 - P.MEAN) / P.STD) for i in range(40)]
     assert np.ravel(vectors) == pytest.approx(expected, abs=1e-5)
+
+
+def test_large_images_are_resized_in_bands():
+    pixels = np.random.default_rng(3).integers(0, 256, (1500, 400, 3)).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        small = P.resize_bilinear(pixels, 20, 30)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * pixels.nbytes  # as floating-point numbers, the whole image takes 8 times its bytes
+    assert np.array_equal(small[:, :, 1:2], P.resize_bilinear(pixels[:, :, 1:2], 20, 30))
