@@ -1,8 +1,8 @@
 """Image preprocessing and batch embedding with a supplied model.
 
 The model is a parameter: any object with `input_size` (None to keep each
-image's own size, or (height, width) to resize first) and a call
-taking a float32 batch of shape (n, 3, h, w) and returning (n, d).
+image's own size, or (height, width) to resize first), `dtype` of the values
+it takes, and a call taking a batch of shape (n, 3, h, w) and returning (n, d).
 It is shipped to each Python worker once per task and fed a few images at a
 time, fewer the larger they are, so memory stays bounded whatever the image
 count.
@@ -41,6 +41,7 @@ class QuadrantMeans:
     """Stand-in model: per image quadrant, the mean of each channel (12 outputs)."""
 
     input_size = None
+    dtype = np.float64
     dimension = 12
 
     def __call__(self, batch: np.ndarray) -> np.ndarray:
@@ -58,6 +59,8 @@ class OnnxModel:
     `model` is the network's file as bytes, or a path that every executor can read.
     """
 
+    dtype = np.float32
+
     def __init__(self, model: str | bytes, output_name: str | None = None, input_size=(224, 224)):
         self.model = model
         self.key = hashlib.sha256(model).hexdigest() if isinstance(model, bytes) else model
@@ -84,7 +87,7 @@ class OnnxModel:
             self._session = _ONNX_SESSIONS[self.key]
         name = self._session.get_inputs()[0].name
         outputs = [self.output_name] if self.output_name else None
-        out = self._session.run(outputs, {name: batch.astype(np.float32)})[0]
+        out = self._session.run(outputs, {name: batch.astype(self.dtype, copy=False)})[0]
         return out.reshape(len(batch), -1)
 
 
@@ -121,6 +124,7 @@ def embedded(images: Iterable[np.ndarray | None], model, batch_size: int = 32) -
     """
     out: list[np.ndarray | None] = []
     waiting = defaultdict(list)
+    dtype = getattr(model, "dtype", np.float64)
 
     def flush():
         for members in waiting.values():
@@ -132,7 +136,7 @@ def embedded(images: Iterable[np.ndarray | None], model, batch_size: int = 32) -
         if pixels is not None:
             if model.input_size is not None:
                 pixels = P.resize_bilinear(pixels, *model.input_size)
-            waiting[pixels.shape].append((len(out), P.normalised(pixels)))
+            waiting[pixels.shape].append((len(out), P.normalised(pixels, dtype)))
         out.append(None)
         held = [t.size for members in waiting.values() for _, t in members]
         if len(held) == batch_size or sum(held) >= MODEL_VALUES:

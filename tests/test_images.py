@@ -256,6 +256,7 @@ class _Watched:
     """A model that notes the batches it gets and returns each image's mean."""
 
     input_size = (224, 224)
+    dtype = np.float32
 
     def __init__(self):
         self.batches = []
@@ -274,6 +275,16 @@ def test_models_get_few_large_images_at_a_time():
     assert np.ravel(vectors) == pytest.approx(expected, abs=1e-5)
 
 
+def test_images_are_normalised_in_the_type_a_model_takes():
+    model = _Watched()
+    EMB.embedded([np.zeros((5, 5, 3), np.uint8)], model)
+    assert model.batches == [(np.float32, 3 * 224 * 224)]
+    pixels = np.arange(256 * 3, dtype=np.uint8).reshape(16, 16, 3)
+    exact = np.transpose((pixels / 255.0 - P.MEAN) / P.STD, (2, 0, 1))
+    assert np.array_equal(P.normalised(pixels), exact)
+    assert np.array_equal(P.normalised(pixels, np.float32), exact.astype(np.float32))
+
+
 def test_large_images_are_resized_in_bands():
     pixels = np.random.default_rng(3).integers(0, 256, (1500, 400, 3)).astype(np.uint8)
     tracemalloc.start()
